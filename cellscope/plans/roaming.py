@@ -110,12 +110,12 @@ ok AS (SELECT * FROM ev WHERE t IS NOT NULL)
 """
 
 _COUNTS = r"""
-  count_if(roamingprocedure = '2') AS attempt_current_lucs,
-  count_if(roamingprocedure = '23') AS attempt_current_lups,
-  count_if(roamingprocedure = '2' AND failure_reason IN ({fails})) AS Total_Failure_current_lucs,
-  count_if(roamingprocedure = '2' AND failure_reason = 'FAIL_TIMEOUT_PROBE') AS TIMEOUT_current_lucs,
-  count_if(roamingprocedure = '23' AND failure_reason IN ({fails})) AS Total_Failure_current_lups,
-  count_if(roamingprocedure = '23' AND failure_reason = 'FAIL_TIMEOUT_PROBE') AS TIMEOUT_current_lups
+  count(*) FILTER (WHERE roamingprocedure = '2') AS attempt_current_lucs,
+  count(*) FILTER (WHERE roamingprocedure = '23') AS attempt_current_lups,
+  count(*) FILTER (WHERE roamingprocedure = '2' AND failure_reason IN ({fails})) AS Total_Failure_current_lucs,
+  count(*) FILTER (WHERE roamingprocedure = '2' AND failure_reason = 'FAIL_TIMEOUT_PROBE') AS TIMEOUT_current_lucs,
+  count(*) FILTER (WHERE roamingprocedure = '23' AND failure_reason IN ({fails})) AS Total_Failure_current_lups,
+  count(*) FILTER (WHERE roamingprocedure = '23' AND failure_reason = 'FAIL_TIMEOUT_PROBE') AS TIMEOUT_current_lups
 """.format(fails=", ".join(f"'{r}'" for r in ops.FAILURE_REASONS))
 
 
