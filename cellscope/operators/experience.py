@@ -81,14 +81,17 @@ def coverage_duration() -> Column:
     return F.col("rsrp_data_good_duration") + F.col("rsrp_data_average_duration") + F.col("rsrp_data_poor_duration")
 
 
-def cell_hours(sessions: DataFrame) -> DataFrame:
-    """Per subscriber, cell, day, hour and environment: six duration and session sums (0 if none)."""
+def cell_hours(sessions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Per subscriber, cell, day, hour and environment: six duration and session sums (0 if none).
+
+    ``extra`` adds grouping columns in front (such as the circle).
+    """
     s = environment_code(sessions)
     if "misc1_split" in s.columns:
         bad_voice = F.get(F.col("misc1_split"), BAD_VOICE_ITEM).try_cast("double")
     else:
         bad_voice = packed_number("misc1", BAD_VOICE_ITEM)
-    return s.groupBy(*ROLLUP_KEYS).agg(
+    return s.groupBy(*extra, *ROLLUP_KEYS).agg(
         sum0(F.col("tot_duration")).alias("total_rrc_duration"),
         sum0(coverage_duration()).alias("total_rrc_duration_rsrp"),
         sum0(F.col("rsrp_data_poor_duration")).alias("bad_rsrp_rrc_duration_rsrp"),
@@ -98,14 +101,22 @@ def cell_hours(sessions: DataFrame) -> DataFrame:
     )
 
 
-def flag_throughput(rollup: DataFrame, throughput: DataFrame, low: float = LOW_KBPS, high: float = HIGH_KBPS) -> DataFrame:
+def flag_throughput(
+    rollup: DataFrame,
+    throughput: DataFrame,
+    low: float = LOW_KBPS,
+    high: float = HIGH_KBPS,
+    keys: Sequence[str] = ("partition_date", "hour", "end_cell_id"),
+) -> DataFrame:
     """Left-join the serving cell's hourly throughput and flag the two low limits.
 
     Missing throughput counts as good. A cell-hour with two ``ne_id`` rows
-    repeats the rollup row, as in the measured data.
+    repeats the rollup row, as in the measured data. Throughput is one row
+    per cell-hour, so it is joined by a shuffle (or a broadcast, when Spark's
+    size check allows) without a hint.
     """
-    tp = throughput.select("partition_date", "hour", "end_cell_id", "ipthruavg_kbps")
-    j = rollup.join(tp, ["partition_date", "hour", "end_cell_id"], "left")
+    tp = throughput.select(*keys, "ipthruavg_kbps")
+    j = rollup.join(tp, list(keys), "left")
     k = F.col("ipthruavg_kbps")
     return j.withColumns(
         {
@@ -196,11 +207,18 @@ def cell_dwell(sessions: DataFrame) -> DataFrame:
     )
 
 
-def most_used_cells(sessions: DataFrame, dimension: DataFrame, group_extra: Sequence[str] = ()) -> DataFrame:
+def most_used_cells(
+    sessions: DataFrame,
+    dimension: DataFrame,
+    group_extra: Sequence[str] = (),
+    dim_keys: Sequence[str] = ("end_cell_id",),
+) -> DataFrame:
     """Each subscriber's most-used cell per environment and day, labelled from the inventory.
 
     Ties go to the lowest ``end_cell_id``; a winner missing from the inventory
-    yields nothing (no runner-up replaces it).
+    yields nothing (no runner-up replaces it). ``group_extra`` adds grouping
+    columns (such as the circle) and ``dim_keys`` the columns joining a
+    winner to its inventory rows.
     """
     keys = [*group_extra, "imsi", "partition_date", "env"]
     dwell = environment_code(sessions).groupBy(*group_extra, "imsi", "end_cell_id", "partition_date", "env").agg(
@@ -209,8 +227,8 @@ def most_used_cells(sessions: DataFrame, dimension: DataFrame, group_extra: Sequ
     winners = top_per_group(
         dwell, keys, [F.col("dwell").desc_nulls_last(), F.col("end_cell_id").asc_nulls_last()], k=1, keep_rank=False
     )
-    dim_cols = [*group_extra, "end_cell_id", "ne_name", "cnum", "band", "jc_sapid"]
-    labelled = winners.join(dimension.select(*dim_cols), [*group_extra, "end_cell_id"])
+    dim = dimension.select(*dim_keys, "ne_name", "cnum", "band", "jc_sapid")
+    labelled = winners.join(dim, list(dim_keys))
     label = F.concat(F.col("ne_name"), F.lit("-"), F.col("cnum"), F.lit("["), F.col("band"), F.lit("]"))
     aggs = []
     for env in ENV_ORDER:

@@ -220,7 +220,7 @@ def cell_dimension_history(spark: SparkSession, data_dir: str, history_table: st
 # reference SQL (DuckDB)
 
 
-def _band_case(expr: str, coarse: bool = False) -> str:
+def band_case_sql(expr: str, coarse: bool = False) -> str:
     whens = " ".join(
         f"WHEN {expr} IN ({', '.join(map(str, ids))}) THEN '{b.split('c')[0] if coarse else b}'"
         for b, ids in fc.BAND_LOCAL_IDS.items()
@@ -228,7 +228,7 @@ def _band_case(expr: str, coarse: bool = False) -> str:
     return f"CASE {whens} ELSE 'unmapped' END"
 
 
-def _cnum_case(expr: str) -> str:
+def cnum_case_sql(expr: str) -> str:
     whens = " ".join(f"WHEN {i} THEN 'cNum{n}'" for i, n in fc.CELL_NUMBERS.items())
     return f"coalesce(CASE {expr} {whens} END, 'NA')"
 
@@ -246,8 +246,8 @@ l AS (
   FROM e
 ),
 dec AS (
-  SELECT *, {_band_case('local_id')} AS band, {_band_case('local_id', True)} AS coarse_band,
-         {_cnum_case('local_id')} AS cnum,
+  SELECT *, {band_case_sql('local_id')} AS band, {band_case_sql('local_id', True)} AS coarse_band,
+         {cnum_case_sql('local_id')} AS cnum,
          CASE WHEN contains(ne_name, '-ENB-') THEN substring(ne_name, 1, 10) || substring(ne_name, 15, 10) || '-MACRO-' || sectorID
               WHEN contains(ne_name, '-ISC-') THEN ne_name || '-ISC-' || sectorID
               WHEN contains(ne_name, '-OSC-') THEN ne_name || '-OSC-' || sectorID
@@ -295,7 +295,7 @@ WHERE TRY_CAST(cell_lat AS DOUBLE) BETWEEN c.lat - {BOX_HALF_WIDTH_DEG} AND c.la
 """
 )
 
-_HOURLY = """
+HOURLY_CTE = """
 h AS (
   SELECT partition_date, substring(event_time, 12, 2) AS hour, ne_name, cnum, ne_id,
          sum(ipthruthpvodlbyte_kbytes) AS kb, sum(ipthruthpdltime_ms) AS ms
@@ -312,7 +312,7 @@ tpp AS (SELECT * FROM tp WHERE ipthruavg_kbps > 0)
 """
 
 HOURLY_CELL_THROUGHPUT_SQL = (
-    "WITH" + _HOURLY.format(where="") + "SELECT partition_date, hour, ne_name, cnum, ne_id, ipthruavg_kbps FROM tpp"
+    "WITH" + HOURLY_CTE.format(where="") + "SELECT partition_date, hour, ne_name, cnum, ne_id, ipthruavg_kbps FROM tpp"
 )
 
 # Parameters: the latest counter day and the circle with the most cells in that day's snapshot.
@@ -341,7 +341,7 @@ _CT_WITH = (
     "WITH"
     + DECODED_CTE
     + ","
-    + _HOURLY.format(where="AND partition_date = (SELECT max(partition_date) FROM cell_counters)")
+    + HOURLY_CTE.format(where="AND partition_date = (SELECT max(partition_date) FROM cell_counters)")
     + _COUNTER_PARAMS
 )
 
@@ -377,7 +377,7 @@ _ALL_WITH = (
     "WITH"
     + DECODED_CTE
     + ","
-    + _HOURLY.format(where="AND partition_date = (SELECT max(partition_date) FROM cell_counters)")
+    + HOURLY_CTE.format(where="AND partition_date = (SELECT max(partition_date) FROM cell_counters)")
     + _ALL_CIRCLES
 )
 
