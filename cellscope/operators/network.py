@@ -97,3 +97,26 @@ def cell_session_load(sessions: DataFrame, cell_bands: DataFrame) -> DataFrame:
         "partition_date", "end_cell_id", "hour", "sessions", "subscribers", "volume_bytes",
         F.coalesce("band", F.lit("unmapped")).alias("band"),
     )
+
+
+def deduplicate_sessions(sessions: DataFrame) -> DataFrame:
+    """One row per ``session_id`` with its number of copies and usability flags.
+
+    Re-delivered copies of a session are identical rows, so any copy's values
+    stand for the session. ``late`` marks sessions whose UTC start day is
+    before their load day.
+    """
+    others = [c for c in sessions.columns if c != "session_id"]
+    dedup = sessions.groupBy("session_id").agg(
+        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
+    )
+    usage = F.col("imsi").isNotNull() & _both_volumes()
+    location = usage
+    for c in ("end_latitude", "end_longitude", "last_cqi", "rsrp"):
+        location = location & F.col(c).isNotNull()
+    return dedup.select(
+        "session_id", *others, "copies",
+        usage.alias("usable_for_usage"),
+        location.alias("usable_for_location"),
+        (utc_day("start_time") < F.col("partition_date")).alias("late"),
+    )
