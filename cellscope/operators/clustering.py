@@ -15,11 +15,13 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.common import complete_rows, top_per_group
 from cellscope.operators.usage import MIB
+from cellscope.session import shared_dir
 
 FEATURES = ["end_latitude", "end_longitude", "usage", "last_cqi", "rsrp"]
 CENTRE_NAMES = [f"centre_{c.replace('end_', '')}" for c in FEATURES]
@@ -190,7 +192,6 @@ def per_group_kmeans(
     seed: int = 1,
     max_iter: int = 20,
     tol: float = 1e-4,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Lloyd's k-means fitted separately for every group, all groups in one job per iteration.
 
@@ -203,6 +204,7 @@ def per_group_kmeans(
 
     Returns one row per (group, cluster): centre coordinates and members.
     """
+    shared_dir(features.sparkSession)
     g = list(group)
     cols = FEATURES
     pts = features.select(*g, *[F.col(c).cast("double").alias(c) for c in cols])
@@ -229,22 +231,26 @@ def per_group_kmeans(
         best = F.array_min(F.transform("cs", dist))["cluster"]
         return joined.withColumn("assigned", best)
 
-    for it in range(max_iter):
-        assigned = assign_step(centres)
-        new = assigned.groupBy(*g, F.col("assigned").alias("cluster")).agg(
+    # Points are scanned once per iteration: keep them (memory, spilling to disk).
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    # Centres are small (k per group); checkpointing them each round cuts the
+    # lineage so a lost executor never replays earlier rounds.
+    centres = centres.checkpoint()
+    for _ in range(max_iter):
+        new = assign_step(centres).groupBy(*g, F.col("assigned").alias("cluster")).agg(
             *[F.avg(c).alias(f"c_{c}") for c in cols], F.count(F.lit(1)).alias("members")
         )
-        if (it + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        moved = new.join(centres, [*g, "cluster"], "left").select(
+        new = new.drop("members").checkpoint()
+        moved = new.alias("n").join(centres.alias("o"), [*g, "cluster"], "left").select(
             F.max(
-                F.sqrt(sum((F.pow(new[f"c_{c}"] - centres[f"c_{c}"], 2) for c in cols), F.lit(0.0)))
+                F.sqrt(sum((F.pow(F.col(f"n.c_{c}") - F.col(f"o.c_{c}"), 2) for c in cols), F.lit(0.0)))
             ).alias("shift")
         ).first()["shift"]
-        centres = new.drop("members")
+        centres = new
         if moved is not None and moved <= tol:
             break
     final = assign_step(centres).groupBy(*g, F.col("assigned").alias("cluster")).agg(
         *[F.avg(c).alias(f"c_{c}") for c in cols], F.count(F.lit(1)).alias("members")
-    )
+    ).checkpoint()
+    pts.unpersist()
     return final.select(*g, "cluster", *[F.col(f"c_{c}").alias(n) for c, n in zip(cols, CENTRE_NAMES)], "members")
