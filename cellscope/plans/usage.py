@@ -265,3 +265,13 @@ def iot_usage_upsert(
 
 
 IOT_USAGE_UPSERT_SQL = "WITH" + ALL_DAYS_USAGE_CTE + "SELECT imsi, total_usage_bytes, circle_lsr, day FROM u"
+
+
+def iot_usage_day_pivot(spark: SparkSession, data_dir: str, days: Iterable[str] | None = None) -> DataFrame:
+    """The circle report in columns per day: devices and GiB for each listed day (default: every day)."""
+    f = Feeds(spark, data_dir)
+    if days is None:
+        # The list of load days is short (one per day); it fixes the pivot columns.
+        days = sorted(r[0] for r in f.radio_sessions.select("partition_date").distinct().collect())
+    usage = ops.device_usage(f.radio_sessions, f.iot_registry, f.circle_registry, None)
+    return ops.usage_day_pivot(usage.where(F.col("day").isin(list(days))), list(days))
