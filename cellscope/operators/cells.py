@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import cells as fc
-from cellscope.sources.tables import inventory_snapshot
 
 INVENTORY_COLUMNS = [
     "ecgi", "cell_id", "sap_id", "service_centre", "enb_name", "jc_sapid", "state",
@@ -53,11 +52,20 @@ def decode(inventory: DataFrame) -> DataFrame:
     return out.withColumn("sectorName", fc.sector_name("ne_name", "sectorID"))
 
 
-def circle_network(circle_registry: DataFrame, circle: str) -> DataFrame:
-    """The one registry row of a circle code (mcc, mnc, slug)."""
-    return circle_registry.where(F.col("circle_code") == F.lit(circle)).select(
-        "circle_code", "circle_slug", "mcc", "mnc"
+def circle_network(circle_registry: DataFrame, circle: str):
+    """The registry row (code, slug, mcc, mnc) of a circle code.
+
+    The registry is a small fixed dimension; the row is read once so the
+    circle's network codes become literal filters on the scans.
+    """
+    row = (
+        circle_registry.where(F.col("circle_code") == F.lit(circle))
+        .select("circle_code", "circle_slug", "mcc", "mnc")
+        .first()
     )
+    if row is None:
+        raise ValueError(f"unknown circle code: {circle}")
+    return row
 
 
 def cell_dimension(inventory: DataFrame, circle_registry: DataFrame, circle: str, day: str) -> DataFrame:
@@ -66,9 +74,10 @@ def cell_dimension(inventory: DataFrame, circle_registry: DataFrame, circle: str
     Keeps the day's snapshot rows whose MNC (ECGI characters 4-6) is the
     circle's; repeated rows stay repeated.
     """
-    snap = inventory.where(F.col("snapshot_date") == F.lit(day.replace("-", "")))
-    net = F.broadcast(circle_network(circle_registry, circle).select("mnc"))
-    snap = snap.join(net, F.substring(snap["ecgi"], 4, 3) == net["mnc"], "left_semi")
+    net = circle_network(circle_registry, circle)
+    snap = inventory.where(
+        (F.col("snapshot_date") == F.lit(day.replace("-", ""))) & (F.substring("ecgi", 4, 3) == F.lit(net["mnc"]))
+    )
     return (
         decode(snap)
         .withColumnsRenamed({"latitude": "cell_lat", "longitude": "cell_long"})
@@ -138,11 +147,7 @@ def cell_throughput(
     """Hourly throughput of one day joined to the circle's decoded inventory."""
     net = circle_network(circle_registry, circle)
     dim = cell_dimension(inventory, circle_registry, circle, day)
-    dim = dim.join(
-        F.broadcast(net.select("mcc", "mnc")),
-        F.col("end_cell_id").startswith(F.concat(F.col("mcc"), F.col("mnc"))),
-        "left_semi",
-    )
+    dim = dim.where(F.col("end_cell_id").startswith(F.lit(net["mcc"] + net["mnc"])))
     return attach_inventory(hourly_throughput(counters, day, qcis), dim)
 
 
