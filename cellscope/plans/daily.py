@@ -24,6 +24,7 @@ from cellscope.sources import sinks
 
 
 def daily_network_run(spark: SparkSession, data_dir: str, day: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Run a day's jobs in order and write their tables; returns the step log."""
     f = Feeds(spark, data_dir)
     day = day or latest_day(f.radio_sessions)
     root = out_dir or output_dir(spark, "daily")

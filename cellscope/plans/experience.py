@@ -38,6 +38,19 @@ def cohort_sessions(
     return out
 
 
+def cohort_hour_slice(
+    spark: SparkSession, data_dir: str, circle: str | None = None, day: str | None = None, hour: str | None = None
+) -> DataFrame:
+    """The cohort's unpacked sessions of one hour (default: the hour with most cohort rows, ties to the earliest)."""
+    f = Feeds(spark, data_dir)
+    _, slug, day = _params(f, circle, day)
+    sessions = ops.cohort_sessions(f.hourly_sessions, f.cohort, slug, day)
+    if hour is None:
+        row = sessions.groupBy("hour").count().orderBy(F.col("count").desc(), F.col("hour")).first()
+        hour = row["hour"] if row is not None else "00"
+    return sessions.where(F.col("hour") == F.lit(hour))
+
+
 def _summary(f: Feeds, circle: str, slug: str, day: str) -> DataFrame:
     sessions = ops.cohort_sessions(f.hourly_sessions, f.cohort, slug, day)
     tp = cell_ops.cell_throughput(f.cell_counters, f.cell_inventory, f.circle_registry, circle, day)
@@ -86,18 +99,22 @@ def duration_cohort(
 
 
 def top_cells_per_subscriber(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each subscriber's most-used cells per day by connected time, across environments."""
     return ops.top_cells(Feeds(spark, data_dir).hourly_sessions, k)
 
 
 def voice_quality_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voice and bad-voice seconds, bad-voice share and subscribers per cell and day."""
     return ops.voice_quality_by_cell(Feeds(spark, data_dir).hourly_sessions)
 
 
 def poor_coverage_cells(spark: SparkSession, data_dir: str, min_coverage_sec: int = 600) -> DataFrame:
+    """Cells ranked by their share of connected time at poor signal, per circle and day."""
     return ops.poor_coverage_cells(Feeds(spark, data_dir).hourly_sessions, min_coverage_sec)
 
 
 def dominant_environment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How subscribers of each circle and day split by their dominant environment."""
     return ops.dominant_environment_share(Feeds(spark, data_dir).hourly_sessions)
 
 
@@ -171,6 +188,15 @@ cs AS (
 
 COHORT_SESSIONS_SQL = "WITH" + _COHORT_PARAMS + "SELECT * FROM cs"
 
+COHORT_HOUR_SLICE_SQL = (
+    "WITH"
+    + _COHORT_PARAMS
+    + """,
+ph AS (SELECT hour FROM cs GROUP BY hour ORDER BY count(*) DESC, hour LIMIT 1)
+SELECT * FROM cs WHERE hour = (SELECT hour FROM ph)
+"""
+)
+
 _ENV_CASE = (
     "CASE environment WHEN 'indoor' THEN 'IND' WHEN 'outdoor stationary' THEN 'ODS' WHEN 'mobile' THEN 'MOB' END"
 )

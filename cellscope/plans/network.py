@@ -17,53 +17,65 @@ from cellscope.sources.tables import circle_day_sessions as select_circle_day
 
 
 def session_cell_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metres from where each session ended to its serving cell in the same day's inventory snapshot."""
     f = Feeds(spark, data_dir)
     return mobility.session_cell_distance(f.radio_sessions, f.cell_inventory)
 
 
 def activity_hour_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's UTC clock hours from start to end."""
     return mobility.activity_hour_spans(Feeds(spark, data_dir).radio_sessions)
 
 
 def merge_active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's sorted set of active clock hours per day."""
     return mobility.merge_active_hours(mobility.activity_hour_spans(Feeds(spark, data_dir).radio_sessions))
 
 
 def hour_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's hourly activity per day as a letter string (0 = A)."""
     return mobility.hour_signatures(Feeds(spark, data_dir).hourly_sessions)
 
 
 def travelling_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber-days with sessions outside the home circle, circles visited and away share."""
     f = Feeds(spark, data_dir)
     return mobility.travelling_subscribers(f.radio_sessions, f.circle_registry)
 
 
 def home_vs_visited_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes per home circle and day, split into traffic at home and while travelling."""
     f = Feeds(spark, data_dir)
     return mobility.home_vs_visited_usage(f.radio_sessions, f.circle_registry)
 
 
 def circle_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, subscribers, bytes and radio quality per serving circle and day."""
     return network.circle_daily_kpis(Feeds(spark, data_dir).radio_sessions)
 
 
 def top_data_subscribers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The heaviest data users per serving circle and day."""
     return network.top_data_subscribers(Feeds(spark, data_dir).radio_sessions, k)
 
 
 def approx_distinct_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct subscribers (HyperLogLog++) and exact sessions per circle and day."""
     return network.approx_distinct_subscribers(Feeds(spark, data_dir).radio_sessions)
 
 
 def late_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions loaded in a later partition than their start day, per circle and partition."""
     return network.late_session_report(Feeds(spark, data_dir).radio_sessions)
 
 
 def signal_quality_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per circle, environment, signal band and channel-quality band, with shares."""
     return network.signal_quality_distribution(Feeds(spark, data_dir).radio_sessions)
 
 
 def cell_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, subscribers and bytes per serving cell and hour, labelled with the cell's band."""
     f = Feeds(spark, data_dir)
     bands = cell_ops.decode(f.cell_inventory).select("snapshot_date", "end_cell_id", "band")
     return network.cell_session_load(f.radio_sessions, bands)
@@ -102,6 +114,7 @@ def hourly_partition_read(spark: SparkSession, data_dir: str, slug: str | None =
 
 
 def cohort_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study cohort's identifiers as a typed subscriber list."""
     from cellscope.operators.experience import cohort_ids
 
     return cohort_ids(Feeds(spark, data_dir).cohort)

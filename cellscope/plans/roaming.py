@@ -70,10 +70,12 @@ def roaming_alerts_backfill(
 
 
 def partner_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts and shares per partner, event day, procedure and failure reason."""
     return ops.failure_breakdown(Feeds(spark, data_dir).roaming_lu_events)
 
 
 def partner_daily_summary(spark: SparkSession, data_dir: str, min_attempts: int = 50) -> DataFrame:
+    """Daily partner scorecard: attempts, failures, timeouts, success rates and the worst CS slot."""
     return ops.daily_summary(Feeds(spark, data_dir).roaming_lu_events, min_attempts)
 
 
@@ -93,6 +95,7 @@ def roaming_events_validate(spark: SparkSession, data_dir: str, quarantine: str
 
 
 def approx_partner_roamers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct inbound roamers per partner and partition."""
     return ops.partner_roamers(Feeds(spark, data_dir).roaming_lu_events)
 
 
