@@ -156,12 +156,15 @@ def registry_load(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     registry rows carrying it and its sorted distinct categories, and the
     rows whose IMSI is invalid, with the raw value.
     """
-    parsed = registry.withColumn("imsi", digits_to_long("IMSI", 15))
-    devices = parsed.where(F.col("imsi").isNotNull()).groupBy("imsi").agg(
+    # Column names resolve case-insensitively: keep the parsed id apart from IMSI.
+    parsed = registry.withColumn("valid_id", digits_to_long("IMSI", 15))
+    devices = parsed.where(F.col("valid_id").isNotNull()).groupBy(F.col("valid_id").alias("imsi")).agg(
         F.count(F.lit(1)).alias("registry_rows"),
         F.array_sort(F.collect_set("device_category")).alias("categories"),
     )
-    rejected = parsed.where(F.col("imsi").isNull()).drop("imsi").withColumnRenamed("IMSI", "raw_imsi")
+    rejected = parsed.where(F.col("valid_id").isNull()).select(
+        F.col("IMSI").alias("raw_imsi"), *[c for c in registry.columns if c != "IMSI"]
+    )
     return devices, rejected
 
 
