@@ -81,12 +81,20 @@ def coverage_duration() -> Column:
     return F.col("rsrp_data_good_duration") + F.col("rsrp_data_average_duration") + F.col("rsrp_data_poor_duration")
 
 
-def cell_hours(sessions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def cell_hours(sessions: DataFrame, extra: Sequence[str] = (), cluster_by: Sequence[str] | None = None) -> DataFrame:
     """Per subscriber, cell, day, hour and environment: six duration and session sums (0 if none).
 
-    ``extra`` adds grouping columns in front (such as the circle).
+    ``extra`` adds grouping columns in front (such as the circle). With
+    ``cluster_by`` (a subset of the keys, such as the cell-hour) rows are
+    hash-partitioned on those columns first: the rollup then needs no shuffle
+    of its own and a following join on the same columns reuses the
+    partitioning. The input is already an hourly rollup, so map-side
+    aggregation would gain little, and a cell-hour's rows are bounded by the
+    cell's capacity, so the partitioning cannot be skewed by one subscriber.
     """
     s = environment_code(sessions)
+    if cluster_by is not None:
+        s = s.repartition(*[F.col(c) for c in cluster_by])
     if "misc1_split" in s.columns:
         bad_voice = F.get(F.col("misc1_split"), BAD_VOICE_ITEM).try_cast("double")
     else:
@@ -181,7 +189,8 @@ def summary_columns() -> list[str]:
 
 def experience_summary(sessions: DataFrame, throughput: DataFrame, slug: str) -> DataFrame:
     """Experience summary of unpacked sessions of one circle (``circle`` = slug)."""
-    flagged = flag_throughput(cell_hours(sessions), throughput)
+    keys = ("partition_date", "hour", "end_cell_id")
+    flagged = flag_throughput(cell_hours(sessions, cluster_by=keys), throughput, keys=keys)
     return summary(flagged).withColumn("circle", F.lit(slug)).select(*summary_columns())
 
 

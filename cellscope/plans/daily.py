@@ -62,7 +62,9 @@ def daily_network_run(spark: SparkSession, data_dir: str, day: str | None = None
     )
     written_tp = written_tp.withColumnRenamed("circle_slug", "circle")
     keys = ("circle", "partition_date", "hour", "end_cell_id")
-    flagged = exp_ops.flag_throughput(exp_ops.cell_hours(hourly, extra=("circle",)), written_tp, keys=keys)
+    flagged = exp_ops.flag_throughput(
+        exp_ops.cell_hours(hourly, extra=("circle",), cluster_by=keys), written_tp, keys=keys
+    )
     summary = exp_ops.summary(flagged, group=("circle", "partition_date", "imsi")).select(*exp_ops.summary_columns())
     write("experience_summary", summary, "experience_summary", ["partition_date", "circle"])
     written_dims = read_back("cell_dimension", ["partition_date", "circle_code"]).where(

@@ -142,7 +142,7 @@ def network_experience_summary(spark: SparkSession, data_dir: str, summary_table
     """
     f = Feeds(spark, data_dir)
     keys = ("circle", "partition_date", "hour", "end_cell_id")
-    rollup = ops.cell_hours(_network_sessions(f), extra=("circle",))
+    rollup = ops.cell_hours(_network_sessions(f), extra=("circle",), cluster_by=keys)
     flagged = ops.flag_throughput(rollup, _network_throughput(f), keys=keys)
     out = ops.summary(flagged, group=("circle", "partition_date", "imsi")).select(*ops.summary_columns())
     sinks.overwrite_partitions(
