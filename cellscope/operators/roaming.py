@@ -256,22 +256,36 @@ def alerts(
 # backfill: every slot of a set of days in one pass
 
 
-def evaluation_counts(events: DataFrame, eval_slots: DataFrame | None = None, days: Iterable[str] | None = None) -> DataFrame:
-    """Slot counts as seen from each evaluation slot's own look-back window.
+def slot_base(events: DataFrame) -> DataFrame:
+    """Counts per (partner, partition, slot, at-the-slot's-first-second), plus the latest event time.
 
-    Returns one row per (partner, evaluation slot ``eval``, slot ``slot``)
-    whose counts equal those a single-slot run at ``eval`` would compute.
-    Restrict the evaluation slots with a set of ``days`` or a DataFrame of
-    ``eval`` seconds (joined, not collected).
+    Counts are additive, so bases of separate batches of events can simply be
+    summed; this is what the live alert stream keeps instead of raw events.
     """
     e = usable_events(events)
-    # Pre-aggregate: one row per partner, partition, slot and "at the slot's first second".
-    base = (
+    return (
         e.withColumn("slot", slot_start("t", SLOT_SECONDS))
         .withColumn("edge", F.col("t") == F.col("slot"))
         .groupBy("plmn_operator", "partition_date", "slot", "edge")
-        .agg(*_count_aggregates())
+        .agg(*_count_aggregates(), F.max("t").alias("max_t"))
     )
+
+
+def evaluation_counts(
+    events: DataFrame | None = None,
+    eval_slots: DataFrame | None = None,
+    days: Iterable[str] | None = None,
+    base: DataFrame | None = None,
+) -> DataFrame:
+    """Slot counts as seen from each evaluation slot's own look-back window.
+
+    Returns one row per (partner, evaluation slot ``eval``, slot ``slot``)
+    whose counts equal those a single-slot run at ``eval`` would compute.
+    Restrict the evaluation slots with a set of ``days`` or a DataFrame of
+    ``eval`` seconds (joined, not collected). ``base`` may replace ``events``
+    with rows of :func:`slot_base`.
+    """
+    base = base if base is not None else slot_base(events)
     # Copy each row to the evaluation slots whose window (eval-3600, eval+900) holds it:
     # eval = slot + 900*j, j = 0..4; at j = 4 only events after the slot's first second count.
     steps = LOOKBACK_SECONDS // SLOT_SECONDS
@@ -291,17 +305,19 @@ def evaluation_counts(events: DataFrame, eval_slots: DataFrame | None = None, da
 
 
 def alerts_history(
-    events: DataFrame,
+    events: DataFrame | None,
     days: Iterable[str] | None = None,
     eval_slots: DataFrame | None = None,
     min_attempts: int = 50,
     strict_history: bool = False,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Roaming alerts for every slot of ``days`` (or of ``eval_slots``), each on its own look-back.
 
     Equal, row for row, to running :func:`alerts` at each slot alone.
+    ``base`` may replace ``events`` with rows of :func:`slot_base`.
     """
-    counts = with_rates(evaluation_counts(events, eval_slots=eval_slots, days=days))
+    counts = with_rates(evaluation_counts(events, eval_slots=eval_slots, days=days, base=base))
     counts = counts.withColumn("slot15", as_timestamp("slot"))
     hist = with_history(counts, partition=("plmn_operator", "eval")).where(F.col("slot") == F.col("eval"))
     return with_flags(hist, min_attempts=min_attempts, strict_history=strict_history).select(*ALERT_COLUMNS)

@@ -158,32 +158,23 @@ def current_device_usage(spark: SparkSession, table: str) -> DataFrame:
 # live roaming alerts
 
 LANDING_SCHEMA = T.StructType(
-    [
-        T.StructField("plmn_operator", T.StringType()),
-        T.StructField("event_time", T.StringType()),
-        T.StructField("priority", T.IntegerType()),
-        T.StructField("roamingprocedure", T.StringType()),
-        T.StructField("failure_reason", T.StringType()),
-        T.StructField("t", T.LongType()),
-        T.StructField(sinks.VERSION, T.LongType()),
-        T.StructField("partition_date", T.StringType()),
-    ]
+    [T.StructField("plmn_operator", T.StringType()), T.StructField("slot", T.LongType()),
+     T.StructField("edge", T.BooleanType())]
+    + [T.StructField(c, T.LongType()) for c in roam.COUNT_COLUMNS]
+    + [T.StructField("max_t", T.LongType()), T.StructField(sinks.VERSION, T.LongType()),
+       T.StructField("partition_date", T.StringType())]
 )
 SLOT_LOG_SCHEMA = T.StructType([T.StructField("eval", T.LongType()), T.StructField(sinks.VERSION, T.LongType())])
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_t", T.LongType()), T.StructField(sinks.VERSION, T.LongType())])
 
 
-def _affected_slots(events: DataFrame) -> DataFrame:
-    """Evaluation slots whose look-back window contains any of ``events`` (which carry ``t``)."""
+def _affected_slots(base: DataFrame) -> DataFrame:
+    """Evaluation slots whose look-back window holds any row of a slot base."""
     steps = roam.LOOKBACK_SECONDS // roam.SLOT_SECONDS
-    base = (
-        events.select("partition_date", "t", slot_start("t", roam.SLOT_SECONDS).alias("slot"))
-        .withColumn("edge", F.col("t") == F.col("slot"))
-        .select("partition_date", "slot", "edge")
-        .distinct()
-    )
     fanned = (
-        base.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        base.select("partition_date", "slot", "edge")
+        .distinct()
+        .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .where((F.col("j") < steps) | ~F.col("edge"))
         .withColumn("eval", F.col("slot") + F.col("j") * roam.SLOT_SECONDS)
     )
@@ -197,8 +188,9 @@ def _affected_slots(events: DataFrame) -> DataFrame:
 class AlertStream:
     """Live roaming alerts that are revised when late events arrive.
 
-    Folders below ``root``: ``landing`` (usable events, one version per
-    micro-batch), ``slots`` (evaluation slots touched per batch),
+    Folders below ``root``: ``landing`` (per-slot counts of the usable
+    events, one version per micro-batch; counts are additive, so the raw
+    events are never kept), ``slots`` (evaluation slots touched per batch),
     ``progress`` (latest event time per batch) and ``alerts`` (the versioned
     alert table, scoped by slot). A slot is evaluated once the stream's
     latest event time has passed its end; a later batch touching it
@@ -224,18 +216,19 @@ class AlertStream:
         landed = self._read("landing", LANDING_SCHEMA).join(
             F.broadcast(needed.withColumnRenamed("d", "partition_date")), "partition_date", "left_semi"
         )
-        alerts = roam.alerts_history(landed, eval_slots=slots, min_attempts=self.min_attempts)
+        alerts = roam.alerts_history(None, eval_slots=slots, min_attempts=self.min_attempts, base=landed)
         scope = slots.select(as_timestamp("eval").alias("slot15"))
         sinks.write_version(alerts, f"{self.root}/alerts", version, scope, ["slot15"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = 2 * batch_id
-        usable = roam.usable_events(batch).select(*[f.name for f in LANDING_SCHEMA.fields if f.name != sinks.VERSION])
-        usable.write.mode("overwrite").partitionBy("partition_date").parquet(
+        base = roam.slot_base(batch)
+        base.write.mode("overwrite").partitionBy("partition_date").parquet(
             f"{self.root}/landing/{sinks.VERSION}={version}"
         )
-        _affected_slots(usable).write.mode("overwrite").parquet(f"{self.root}/slots/{sinks.VERSION}={version}")
-        usable.agg(F.max("t").alias("max_t")).write.mode("overwrite").parquet(
+        landed_now = self._read("landing", LANDING_SCHEMA).where(F.col(sinks.VERSION) == version)
+        _affected_slots(landed_now).write.mode("overwrite").parquet(f"{self.root}/slots/{sinks.VERSION}={version}")
+        landed_now.agg(F.max("max_t").alias("max_t")).write.mode("overwrite").parquet(
             f"{self.root}/progress/{sinks.VERSION}={version}"
         )
         progress = self._read("progress", PROGRESS_SCHEMA)
