@@ -287,3 +287,42 @@ def dimension_history(inventory: DataFrame) -> DataFrame:
         F.max_by("next_snapshot", "snap_no").alias("valid_to"),
     )
     return out.select("ecgi", "attrs.*", "valid_from", "valid_to")
+
+
+HISTORY_COLUMNS = [*INVENTORY_COLUMNS, "valid_from", "valid_to"]
+
+
+def merge_snapshot(history: DataFrame | None, inventory: DataFrame, snapshot_date: str) -> DataFrame:
+    """Merge one snapshot into a versioned cell dimension (slowly changing, type 2).
+
+    Open versions whose cell is unchanged stay open; a changed or vanished
+    cell has its open version closed at ``snapshot_date``; changed, new and
+    returning cells open a version from ``snapshot_date``. Rows are compared
+    on every column (NULL equal to NULL), after dropping repeated rows.
+    """
+    attrs = [c for c in INVENTORY_COLUMNS if c != "ecgi"]
+    snap = (
+        inventory.where(F.col("snapshot_date") == F.lit(snapshot_date))
+        .select(*INVENTORY_COLUMNS)
+        .distinct()
+        .select("ecgi", F.struct(*attrs).alias("n_attrs"))
+    )
+    d = F.lit(snapshot_date)
+    if history is None:
+        return snap.select("ecgi", "n_attrs.*", d.alias("valid_from"), F.lit(None).cast("string").alias("valid_to"))
+    closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
+    open_ = history.where(F.col("valid_to").isNull()).select(
+        "ecgi", F.struct(*attrs).alias("o_attrs"), "valid_from", F.lit(True).alias("was_open")
+    )
+    j = open_.join(snap.withColumn("is_new", F.lit(True)), "ecgi", "full_outer")
+    same = F.col("o_attrs").eqNullSafe(F.col("n_attrs"))
+    kept = j.where(F.col("was_open") & F.col("is_new") & same).select(
+        "ecgi", "o_attrs.*", "valid_from", F.lit(None).cast("string").alias("valid_to")
+    )
+    ended = j.where(F.col("was_open") & (F.col("is_new").isNull() | ~same)).select(
+        "ecgi", "o_attrs.*", "valid_from", d.alias("valid_to")
+    )
+    opened = j.where(F.col("is_new") & (F.col("was_open").isNull() | ~same)).select(
+        "ecgi", "n_attrs.*", d.alias("valid_from"), F.lit(None).cast("string").alias("valid_to")
+    )
+    return closed.unionByName(kept).unionByName(ended).unionByName(opened)

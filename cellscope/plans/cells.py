@@ -205,15 +205,52 @@ def inventory_change_log(spark: SparkSession, data_dir: str, old: str | None = N
 
 
 def cell_dimension_history(spark: SparkSession, data_dir: str, history_table: str | None = None) -> DataFrame:
-    """Versioned cell dimension with validity ranges, rebuilt from every snapshot.
-
-    Rebuilding from the snapshots makes a merge idempotent: loading the same
-    snapshot twice changes nothing. The result replaces the history table.
+    """Versioned cell dimension with validity ranges, merged snapshot by snapshot.
+
+    The table keeps one folder per merged snapshot (``merged_through=<yyyyMMdd>``)
+    holding the whole history after that merge; the latest folder is current.
+    New snapshots are merged in date order on top of the latest state read
+    back from storage (lineage is cut at every merge). Merging a snapshot that
+    is already merged changes nothing; a snapshot older than the latest merged
+    one is merged from the state before it, and the later ones are merged
+    again.
     """
-    hist = ops.dimension_history(Feeds(spark, data_dir).cell_inventory)
-    target = history_table or output_dir(spark, "cell_dimension_history")
-    hist.write.mode("overwrite").parquet(target)
-    return spark.read.schema(hist.schema).parquet(target)
+    inv = Feeds(spark, data_dir).cell_inventory
+    table = history_table or output_dir(spark, "cell_dimension_history")
+    snapshots = sorted(r[0] for r in inv.select("snapshot_date").distinct().collect())
+    merged = _merged_snapshots(spark, table)
+    pending = [d for d in snapshots if d not in merged]
+    if pending:
+        start = min(pending)
+        base = [d for d in merged if d < start]
+        history = _history_state(spark, table, max(base)) if base else None
+        for d in [d for d in snapshots if d >= start]:
+            merged_now = ops.merge_snapshot(history, inv, d)
+            merged_now.write.mode("overwrite").parquet(f"{table}/merged_through={d}")
+            if d not in merged:
+                spark.createDataFrame([(d,)], "snapshot string").write.mode("append").parquet(f"{table}/_log")
+            history = _history_state(spark, table, d)
+    latest = max(snapshots) if snapshots else None
+    if latest is None:
+        raise ValueError("no inventory snapshots")
+    return _history_state(spark, table, latest)
+
+
+def _merged_snapshots(spark: SparkSession, table: str) -> list[str]:
+    """Snapshots recorded as merged in the table's log (written after each merge)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return sorted(r[0] for r in spark.read.schema("snapshot string").parquet(f"{table}/_log").collect())
+    except AnalysisException:
+        return []
+
+
+def _history_state(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ops.HISTORY_COLUMNS])
+    return spark.read.schema(schema).parquet(f"{table}/merged_through={snapshot}")
 
 
 # ---------------------------------------------------------------------------

@@ -118,3 +118,27 @@ def test_throughput_quantiles_rank_error(spark, sf001):
             hi = sum(v <= est for v in vals)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_incremental_merge_equals_rebuild(spark, scratch):
+    from cellscope.plans import cells as jobs
+
+    a = _cell("999701256016", "256016")
+    b = _cell("999701256017", "256017")
+    rows = [a, a, b, dict(a, snapshot_date="20260512", sector="2"), dict(_cell("999701256018", "256018"), snapshot_date="20260512"),
+            dict(a, snapshot_date="20260513", sector="2"), dict(b, snapshot_date="20260513")]
+    inv = inventory(spark, rows)
+    history = None
+    for d in ["20260511", "20260512", "20260513"]:
+        history = cells.merge_snapshot(history, inv, d)
+    rebuilt = cells.dimension_history(inv)
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, rebuilt.select(*cells.HISTORY_COLUMNS).collect()))
+
+    # The job merges only new snapshots; an older snapshot arriving late is merged in order.
+    folder = f"{scratch}/feeds"
+    inv.where("snapshot_date <> '20260512'").write.parquet(f"{folder}/cell_inventory.parquet")
+    table = f"{scratch}/history"
+    jobs.cell_dimension_history(spark, folder, history_table=table)
+    inv.where("snapshot_date = '20260512'").write.mode("append").parquet(f"{folder}/cell_inventory.parquet")
+    late = jobs.cell_dimension_history(spark, folder, history_table=table)
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, rebuilt.select(*cells.HISTORY_COLUMNS).collect()))
