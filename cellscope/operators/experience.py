@@ -84,13 +84,13 @@ def coverage_duration() -> Column:
 def cell_hours(sessions: DataFrame, extra: Sequence[str] = (), cluster_by: Sequence[str] | None = None) -> DataFrame:
     """Per subscriber, cell, day, hour and environment: six duration and session sums (0 if none).
 
-    ``extra`` adds grouping columns in front (such as the circle). With
-    ``cluster_by`` (a subset of the keys, such as the cell-hour) rows are
-    hash-partitioned on those columns first: the rollup then needs no shuffle
-    of its own and a following join on the same columns reuses the
-    partitioning. The input is already an hourly rollup, so map-side
-    aggregation would gain little, and a cell-hour's rows are bounded by the
-    cell's capacity, so the partitioning cannot be skewed by one subscriber.
+    ``extra`` adds grouping columns in front (such as the circle).
+
+    ``cluster_by`` (a subset of the keys, such as the cell-hour) hash-partitions
+    the rows on those columns first, so the rollup and a following join on the
+    same columns share one shuffle. It is off by default: the default plan
+    shuffles twice but keeps the join's input a plain shuffle stage, which
+    adaptive execution can split when one cell-hour is hot.
     """
     s = environment_code(sessions)
     if cluster_by is not None:
@@ -189,8 +189,7 @@ def summary_columns() -> list[str]:
 
 def experience_summary(sessions: DataFrame, throughput: DataFrame, slug: str) -> DataFrame:
     """Experience summary of unpacked sessions of one circle (``circle`` = slug)."""
-    keys = ("partition_date", "hour", "end_cell_id")
-    flagged = flag_throughput(cell_hours(sessions, cluster_by=keys), throughput, keys=keys)
+    flagged = flag_throughput(cell_hours(sessions), throughput)
     return summary(flagged).withColumn("circle", F.lit(slug)).select(*summary_columns())
 
 
