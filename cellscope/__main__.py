@@ -1,11 +1,12 @@
 """Command line: run one job over a folder of feeds.
 
-    spark-submit -m cellscope list
-    spark-submit -m cellscope run roaming_alerts /data/feeds --param current_slot="2026-05-12 08:00:00"
-    python -m cellscope run experience_summary /data/feeds --param circle=DV --output /data/out/summary
+    python -m cellscope list
+    python -m cellscope run roaming_alerts /data/feeds --param current_slot="2026-05-12 08:00:00"
+    spark-submit --py-files cellscope.zip cellscope/__main__.py run experience_summary /data/feeds \\
+        --param circle=DV --output /data/out/summary
 
 Parameters are passed as ``name=value`` text; lists are comma-separated.
-Without ``--output`` the first rows are shown.
+Without ``--output`` the first rows are shown; ``--output`` must name a new folder.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def main(argv=None) -> None:
         kwargs[key] = _value(fn, key, text)
     df = fn(spark, args.data_dir, **kwargs)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.parquet(args.output)
     else:
         df.show(20, truncate=False)
 

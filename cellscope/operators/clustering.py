@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators.common import complete_rows, top_per_group
@@ -98,7 +98,7 @@ def cluster_sessions(
     df = df.cache()
     model = fit_kmeans(df, k=k, seed=seed)
     if model_path is not None:
-        model.write().overwrite().save(model_path)
+        save_model(model, model_path)
     pred = model.transform(df)
     score = silhouette(pred)
     centres = F.broadcast(centres_frame(spark, model).withColumnRenamed("cluster", "prediction"))
@@ -109,6 +109,30 @@ def cluster_sessions(
     return model, out, score
 
 
+def save_model(model: KMeansModel, base: str) -> str:
+    """Save a model as a new version below ``base``; the latest version replaces earlier ones.
+
+    Earlier versions are kept (nothing is deleted); :func:`load_model` reads
+    the latest one, recorded in a small log written after the model.
+    """
+    from cellscope.sources import sinks
+
+    spark = SparkSession.getActiveSession()
+    version = sinks.new_version()
+    path = f"{base}/{sinks.VERSION}={version}"
+    model.write().save(path)
+    spark.createDataFrame([(version, path)], "version long, path string").write.mode("append").parquet(f"{base}/_log")
+    return path
+
+
+def load_model(spark: SparkSession, base: str) -> KMeansModel:
+    """The latest model saved below ``base`` with :func:`save_model`."""
+    row = spark.read.schema("version long, path string").parquet(f"{base}/_log").orderBy(F.col("version").desc()).first()
+    if row is None:
+        raise FileNotFoundError(base)
+    return KMeansModel.load(row["path"])
+
+
 def centre_members(spark, model: KMeansModel, features: DataFrame) -> DataFrame:
     """Centres of a model with the number of feature rows assigned to each."""
     pred = model.transform(assemble(features, FEATURES, model.getFeaturesCol()))

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellscope.functions import cells as fc
 from cellscope.operators import cells as ops
 from cellscope.plans.feeds import Feeds, largest_circle, latest_day, latest_snapshot_day
 from cellscope.session import output_dir
+from cellscope.sources import sinks
 from cellscope.sources.tables import inventory_snapshot
 
 
@@ -207,17 +210,20 @@ def inventory_change_log(spark: SparkSession, data_dir: str, old: str | None = N
 def cell_dimension_history(spark: SparkSession, data_dir: str, history_table: str | None = None) -> DataFrame:
     """Versioned cell dimension with validity ranges, merged snapshot by snapshot.
 
-    The table keeps one folder per merged snapshot (``merged_through=<yyyyMMdd>``)
-    holding the whole history after that merge; the latest folder is current.
-    New snapshots are merged in date order on top of the latest state read
-    back from storage (lineage is cut at every merge). Merging a snapshot that
-    is already merged changes nothing; a snapshot older than the latest merged
-    one is merged from the state before it, and the later ones are merged
-    again.
+    The history table is versioned (see :mod:`cellscope.sources.sinks`): each
+    merge writes the whole history after merging one snapshot, labelled
+    ``merged_through``. New snapshots are merged in date order on top of the
+    latest state read back from storage, which also cuts the lineage at every
+    merge. Merging a snapshot that is already merged changes nothing; a
+    snapshot older than the latest merged one is merged from the state before
+    it, and the later snapshots are merged again.
     """
     inv = Feeds(spark, data_dir).cell_inventory
     table = history_table or output_dir(spark, "cell_dimension_history")
+    # One row per snapshot day: a short list.
     snapshots = sorted(r[0] for r in inv.select("snapshot_date").distinct().collect())
+    if not snapshots:
+        raise ValueError("no inventory snapshots")
     merged = _merged_snapshots(spark, table)
     pending = [d for d in snapshots if d not in merged]
     if pending:
@@ -225,32 +231,28 @@ def cell_dimension_history(spark: SparkSession, data_dir: str, history_table: st
         base = [d for d in merged if d < start]
         history = _history_state(spark, table, max(base)) if base else None
         for d in [d for d in snapshots if d >= start]:
-            merged_now = ops.merge_snapshot(history, inv, d)
-            merged_now.write.mode("overwrite").parquet(f"{table}/merged_through={d}")
-            if d not in merged:
-                spark.createDataFrame([(d,)], "snapshot string").write.mode("append").parquet(f"{table}/_log")
+            state = ops.merge_snapshot(history, inv, d).withColumn("merged_through", F.lit(d))
+            scope = spark.createDataFrame([(d,)], "merged_through string")
+            sinks.write_version(state, table, sinks.new_version(), scope, ["merged_through"])
             history = _history_state(spark, table, d)
-    latest = max(snapshots) if snapshots else None
-    if latest is None:
-        raise ValueError("no inventory snapshots")
-    return _history_state(spark, table, latest)
+    return _history_state(spark, table, snapshots[-1])
 
 
-def _merged_snapshots(spark: SparkSession, table: str) -> list[str]:
-    """Snapshots recorded as merged in the table's log (written after each merge)."""
-    from pyspark.errors import AnalysisException
+_STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in [*ops.HISTORY_COLUMNS, "merged_through"]])
 
+
+def _merged_snapshots(spark: SparkSession, table: str) -> list[str]:
+    """Snapshots already merged into the history table."""
     try:
-        return sorted(r[0] for r in spark.read.schema("snapshot string").parquet(f"{table}/_log").collect())
+        scopes = spark.read.schema("merged_through string").parquet(f"{table}/_scope/{sinks.VERSION}=*/{sinks.ATTEMPT}=*")
+        return sorted(r[0] for r in scopes.distinct().collect())
     except AnalysisException:
         return []
 
 
 def _history_state(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ops.HISTORY_COLUMNS])
-    return spark.read.schema(schema).parquet(f"{table}/merged_through={snapshot}")
+    cur = sinks.read_current(spark, table, _STATE_SCHEMA, ["merged_through"])
+    return cur.where(F.col("merged_through") == F.lit(snapshot)).drop("merged_through")
 
 
 # ---------------------------------------------------------------------------

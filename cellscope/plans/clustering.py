@@ -7,6 +7,7 @@ given.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +43,7 @@ def location_clusters(
     seed: int = 1,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Fit k-means on one subscriber-day, save the model (overwriting) and score it.
+    """Fit k-means on one subscriber-day, save the model (replacing the earlier one) and score it.
 
     Returns one row per session with its features, cluster, centre and the
     silhouette of the whole clustering.
@@ -74,10 +75,10 @@ def _load_or_fit(spark, data_dir, imsi, day, k, seed, model_path) -> tuple[KMean
     feats, imsi, day = _features(f, imsi, day)
     path = model_path or _model_path(spark, imsi, day, k, seed)
     try:
-        model = KMeansModel.load(path)
-    except Exception:
+        model = ops.load_model(spark, path)
+    except (AnalysisException, FileNotFoundError):
         ops.cluster_sessions(feats, k=k, seed=seed, model_path=path)
-        model = KMeansModel.load(path)
+        model = ops.load_model(spark, path)
     return model, feats
 
 

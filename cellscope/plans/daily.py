@@ -5,8 +5,9 @@
 3. the experience summary and most-used cells of every subscriber;
 4. the roaming alert history of the day.
 
-Every table is written partitioned by day (and circle where it has one) and
-replaced on a re-run. Returns one row per step with its table and row count.
+Every table is written partitioned by day (and circle where it has one) as a
+versioned table, so a re-run replaces the day's partitions without deleting
+files; later steps read the current version back. Returns one row per step with its table and row count.
 """
 
 from __future__ import annotations
@@ -30,14 +31,16 @@ def daily_network_run(spark: SparkSession, data_dir: str, day: str | None = None
     root = out_dir or output_dir(spark, "daily")
     log = []
 
+    schemas = {}
+
     def read_back(name: str, parts: list[str]) -> DataFrame:
-        # Partition values come back as text, as they were written.
-        df = spark.read.parquet(f"{root}/{name}")
-        return df.withColumns({c: F.col(c).cast("string") for c in parts})
+        """The current rows of a table written by this run (latest version per partition)."""
+        return sinks.read_current(spark, f"{root}/{name}", schemas[name], parts)
 
     def write(step: str, df: DataFrame, name: str, parts: list[str]) -> None:
         path = f"{root}/{name}"
-        sinks.overwrite_partitions(df, path, parts)
+        schemas[name] = df.schema
+        sinks.publish(df, path, parts)
         n = read_back(name, parts).where(F.col(parts[0]) == F.lit(day)).count()
         log.append((step, path, n))
 

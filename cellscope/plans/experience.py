@@ -145,9 +145,7 @@ def network_experience_summary(spark: SparkSession, data_dir: str, summary_table
     rollup = ops.cell_hours(_network_sessions(f), extra=("circle",))
     flagged = ops.flag_throughput(rollup, _network_throughput(f), keys=keys)
     out = ops.summary(flagged, group=("circle", "partition_date", "imsi")).select(*ops.summary_columns())
-    sinks.overwrite_partitions(
-        out, summary_table or output_dir(spark, "network_experience_summary"), ["circle", "partition_date"]
-    )
+    sinks.publish(out, summary_table or output_dir(spark, "network_experience_summary"), ["circle", "partition_date"])
     return out
 
 

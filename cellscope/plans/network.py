@@ -131,11 +131,10 @@ def radio_sessions_clean(
     """
     s = Feeds(spark, data_dir).radio_sessions
     clean = network.deduplicate_sessions(s)
-    sinks.overwrite_partitions(clean, clean_table or output_dir(spark, "radio_sessions_clean"),
-                               ["partition_date", "circle"])
+    keys = ["partition_date", "circle"]
+    sinks.publish(clean, clean_table or output_dir(spark, "radio_sessions_clean"), keys)
     bad = clean.where(~F.col("usable_for_usage"))
-    sinks.overwrite_partitions(bad, quarantine or output_dir(spark, "radio_sessions_quarantine"),
-                               ["partition_date", "circle"])
+    sinks.publish(bad, quarantine or output_dir(spark, "radio_sessions_quarantine"), keys, scope=clean)
     return clean
 
 

@@ -59,13 +59,15 @@ def roaming_alerts_backfill(
 ) -> DataFrame:
     """Alerts for every slot of ``days`` (default: every day with usable events), as a history table.
 
-    The history is written partitioned by day; re-running a day replaces it.
+    The history is written partitioned by day; re-running a day replaces it
+    (as a new version of the table, read with
+    :func:`cellscope.sources.sinks.read_current`).
     """
     events = Feeds(spark, data_dir).roaming_lu_events
     hist = ops.alerts_history(events, days=days, min_attempts=min_attempts)
     out = hist.withColumn("day", date_of_seconds(F.unix_seconds("slot15")))
     table = history_table or output_dir(spark, "roaming_alert_history")
-    sinks.overwrite_partitions(out, table, ["day"])
+    sinks.publish(out, table, ["day"])
     return hist
 
 
@@ -88,9 +90,9 @@ def roaming_events_validate(spark: SparkSession, data_dir: str, quarantine: str
     events = Feeds(spark, data_dir).roaming_lu_events
     classified = ops.classify_events(events)
     rejected = classified.where(F.col("status").isin("bad_priority", "bad_time")).drop("t")
-    rejected.write.mode("overwrite").partitionBy("partition_date").parquet(
-        quarantine or output_dir(spark, "roaming_quarantine")
-    )
+    # A re-run replaces the quarantine of the partitions it read (a new version; nothing is deleted).
+    sinks.publish(rejected, quarantine or output_dir(spark, "roaming_quarantine"), ["partition_date"],
+                  scope=events.select("partition_date"))
     return ops.validation_counts(classified, events.columns)
 
 

@@ -171,8 +171,8 @@ def registry_load(spark: SparkSession, data_dir: str, quarantine: str | None = N
     """Valid registered devices; rows with an invalid IMSI go to a quarantine table."""
     f = Feeds(spark, data_dir)
     devices, rejected = ops.registry_load(f.iot_registry)
-    target = quarantine or output_dir(spark, "registry_quarantine")
-    rejected.write.mode("overwrite").parquet(target)
+    # The quarantine is replaced as a whole by each load (a new version; nothing is deleted).
+    sinks.publish(rejected, quarantine or output_dir(spark, "registry_quarantine"), [])
     return devices
 
 
@@ -181,7 +181,7 @@ def registry_load_csv(spark: SparkSession, csv_path: str, quarantine: str) -> Da
     from cellscope.sources.tables import read_csv_text
 
     devices, rejected = ops.registry_load(read_csv_text(spark, csv_path, schemas.IOT_REGISTRY))
-    rejected.write.mode("overwrite").parquet(quarantine)
+    sinks.publish(rejected, quarantine, [])
     return devices
 
 
@@ -260,7 +260,8 @@ def iot_usage_upsert(
         r[0] for r in sessions.select("partition_date").distinct().collect()
     ]
     scope = spark.createDataFrame([(d, c) for d in run_days for c in codes], "day string, circle_lsr string")
-    sinks.write_version(usage, table, sinks.new_version(), scope, ["day", "circle_lsr"])
+    sinks.write_version(usage, table, sinks.new_version(), scope, ["day", "circle_lsr"],
+                        partition_by=["day", "circle_lsr"])
     return sinks.read_current(spark, table, schemas.DEVICE_USAGE, ["day", "circle_lsr"])
 
 

@@ -1,24 +1,36 @@
-"""Sinks: partitioned appends, partition overwrites and versioned upsert tables.
-
-Plain Parquet/ORC folders cannot update rows in place. Tables that must be
-merged into (re-runs that replace a day, stream results revised by late data)
-are kept as *versioned* tables instead: every write adds a folder
-``version=<n>`` holding the rows it produces, and a ``_scope`` folder records
-which scope keys (for example a day and circle, or a row key) that version
-covers. The current table is, per scope key, the rows of the latest version
-covering it. Writing a version twice overwrites the same folder, so a retried
-micro-batch or a re-run is idempotent, and no earlier file is ever deleted.
+"""Sinks: partitioned appends and versioned tables that are replaced without deleting files.
+
+Plain Parquet/ORC folders cannot update rows in place, and jobs never delete
+files they did not create in the same run. Tables that a re-run must replace
+(a day of alert history, a day and circle of usage, a stream result revised
+by late data) are therefore kept as *versioned* tables:
+
+* every write adds a new folder ``version=<v>/attempt=<id>`` holding the rows
+  it produces (partitioned further when asked), and then a ``_scope`` folder
+  with the same name listing the scope keys it covers (for example a day and
+  circle, or a row key);
+* the current table is, per scope key, the rows of the latest version
+  covering it; a version written by several attempts (a retried stream
+  batch) counts once, by its smallest attempt id, and an attempt that failed
+  before writing its scope is ignored.
+
+Nothing is overwritten or removed, so a retry or a concurrent reader never
+sees a half-replaced table. Old versions can be compacted away by an
+operator-run job once no reader needs them.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION = "version"
+ATTEMPT = "attempt"
 TOMBSTONE = "_deleted"
 
 
@@ -36,45 +48,93 @@ def append_partitioned(
     df.repartition(*cols).write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
-    """Write ``df`` replacing only the partitions it contains (dynamic overwrite)."""
-    (
-        df.repartition(*[F.col(c) for c in partition_cols])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .format(fmt)
-        .save(path)
-    )
-
-
 def new_version() -> int:
     """A version number that grows with wall-clock time (for batch runs)."""
     return time.time_ns() // 1000
 
 
-def write_version(df: DataFrame, root: str, version: int, scope: DataFrame, scope_cols: Sequence[str]) -> None:
-    """Write one version of a versioned table and the scope keys it covers."""
-    scope.select(*scope_cols).distinct().write.mode("overwrite").parquet(f"{root}/_scope/{VERSION}={version}")
-    df.write.mode("overwrite").parquet(f"{root}/{VERSION}={version}")
+def write_version(
+    df: DataFrame,
+    root: str,
+    version: int,
+    scope: DataFrame | None,
+    scope_cols: Sequence[str],
+    partition_by: Sequence[str] = (),
+) -> str:
+    """Write one version of a versioned table and then the scope keys it covers.
+
+    ``scope`` lists the keys this version replaces (``None``: the keys of
+    ``df`` itself); with no ``scope_cols`` the version replaces the whole
+    table. Returns the attempt id.
+    """
+    attempt = uuid.uuid4().hex
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_cols_checked(df, partition_by))
+    writer.parquet(f"{root}/{VERSION}={version}/{ATTEMPT}={attempt}")
+    if scope_cols:
+        keys = (scope if scope is not None else df).select(*scope_cols).distinct()
+    else:
+        keys = df.sparkSession.createDataFrame([(True,)], "whole boolean")
+    keys.write.mode("errorifexists").parquet(f"{root}/_scope/{VERSION}={version}/{ATTEMPT}={attempt}")
+    return attempt
+
+
+def partition_cols_checked(df: DataFrame, cols: Sequence[str]) -> list[str]:
+    missing = [c for c in cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"partition columns missing: {missing}")
+    return list(cols)
+
+
+def publish(df: DataFrame, root: str, partition_cols: Sequence[str], scope: DataFrame | None = None) -> int:
+    """Replace the partitions ``df`` covers (or ``scope`` lists) with a new version; returns it."""
+    version = new_version()
+    write_version(df, root, version, scope, partition_cols, partition_by=partition_cols)
+    return version
+
+
+def _scopes(spark: SparkSession, root: str, schema, scope_cols: Sequence[str]) -> DataFrame:
+    fields = [f for f in schema.fields if f.name in scope_cols] if scope_cols else [T.StructField("whole", T.BooleanType())]
+    scope_schema = T.StructType([*fields, T.StructField(VERSION, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+    scopes = spark.read.schema(scope_schema).option("basePath", f"{root}/_scope").parquet(
+        f"{root}/_scope/{VERSION}=*/{ATTEMPT}=*"
+    )
+    # One attempt per version: the smallest id among those that wrote their scope.
+    chosen = scopes.groupBy(VERSION).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return scopes.join(chosen, [VERSION, ATTEMPT], "left_semi")
+
+
+def _data(spark: SparkSession, root: str, schema) -> DataFrame:
+    data_schema = T.StructType(
+        [*schema.fields, T.StructField(VERSION, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+    )
+    return spark.read.schema(data_schema).option("basePath", root).parquet(f"{root}/{VERSION}=*/{ATTEMPT}=*")
 
 
 def read_current(spark: SparkSession, root: str, schema, scope_cols: Sequence[str]) -> DataFrame:
     """Current rows of a versioned table: per scope key, the latest version's rows.
 
-    ``schema`` is the table's row schema (without the version column). Rows
-    flagged as tombstones (column ``_deleted`` true, when present) are dropped.
+    ``schema`` is the table's row schema. Rows flagged as tombstones (column
+    ``_deleted`` true, when present) are dropped.
     """
-    from pyspark.sql import types as T
-
-    scope_fields = [f for f in schema.fields if f.name in scope_cols]
-    scope_schema = T.StructType([*scope_fields, T.StructField(VERSION, T.LongType())])
-    scopes = spark.read.schema(scope_schema).parquet(f"{root}/_scope")
-    latest = scopes.groupBy(*scope_cols).agg(F.max(VERSION).alias(VERSION))
-    data_schema = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
-    data = spark.read.schema(data_schema).option("basePath", root).parquet(f"{root}/{VERSION}=*")
-    cur = data.join(latest, [*[data[c].eqNullSafe(latest[c]) for c in scope_cols], data[VERSION] == latest[VERSION]],
-                    "left_semi")
+    scopes = _scopes(spark, root, schema, scope_cols)
+    data = _data(spark, root, schema)
+    if scope_cols:
+        latest = scopes.groupBy(*scope_cols).agg(F.max(VERSION).alias(VERSION))
+        latest = latest.join(scopes.select(VERSION, ATTEMPT).distinct(), VERSION)
+        cond = [data[c].eqNullSafe(latest[c]) for c in scope_cols]
+        cur = data.join(latest, [*cond, data[VERSION] == latest[VERSION], data[ATTEMPT] == latest[ATTEMPT]], "left_semi")
+    else:
+        last = scopes.agg(F.max_by(ATTEMPT, VERSION).alias(ATTEMPT), F.max(VERSION).alias(VERSION))
+        cur = data.join(F.broadcast(last), [VERSION, ATTEMPT], "left_semi")
     if TOMBSTONE in schema.fieldNames():
-        cur = cur.where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
-    return cur.drop(VERSION)
+        cur = cur.where(~F.col(TOMBSTONE))
+    return cur.select(*[c for c in schema.fieldNames() if c != TOMBSTONE])
+
+
+def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Every version of an append-only versioned log, each counted once; keeps the ``version`` column."""
+    scopes = _scopes(spark, root, schema, [])
+    data = _data(spark, root, schema)
+    return data.join(scopes.select(VERSION, ATTEMPT), [VERSION, ATTEMPT], "left_semi").drop(ATTEMPT)

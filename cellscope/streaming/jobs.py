@@ -3,9 +3,9 @@
 Every stream reads a feed folder as files arrive, with the feed's declared
 schema, keeps its progress (and aggregation state) in a checkpoint folder,
 and upserts its results into a versioned table (see
-:mod:`cellscope.sources.sinks`): micro-batch ``n`` writes version ``n``, so a
-retried batch rewrites the same folder and a restart neither loses nor
-double-counts rows. The current result is read back with
+:mod:`cellscope.sources.sinks`): micro-batch ``n`` writes version ``n``; a
+retried batch writes another attempt of the same version, which counts once,
+so a restart neither loses nor double-counts rows. The current result is read back with
 :func:`cellscope.sources.sinks.read_current`.
 
 Aggregating streams keep no watermark by default, because late rows (hours
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,11 +162,10 @@ LANDING_SCHEMA = T.StructType(
     [T.StructField("plmn_operator", T.StringType()), T.StructField("slot", T.LongType()),
      T.StructField("edge", T.BooleanType())]
     + [T.StructField(c, T.LongType()) for c in roam.COUNT_COLUMNS]
-    + [T.StructField("max_t", T.LongType()), T.StructField(sinks.VERSION, T.LongType()),
-       T.StructField("partition_date", T.StringType())]
+    + [T.StructField("max_t", T.LongType()), T.StructField("partition_date", T.StringType())]
 )
-SLOT_LOG_SCHEMA = T.StructType([T.StructField("eval", T.LongType()), T.StructField(sinks.VERSION, T.LongType())])
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_t", T.LongType()), T.StructField(sinks.VERSION, T.LongType())])
+SLOT_LOG_SCHEMA = T.StructType([T.StructField("eval", T.LongType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("max_t", T.LongType())])
 
 
 def _affected_slots(base: DataFrame) -> DataFrame:
@@ -204,9 +204,11 @@ class AlertStream:
         self.min_attempts = min_attempts
 
     def _read(self, name: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(
-            f"{self.root}/{name}/{sinks.VERSION}=*"
-        )
+        """Every batch's rows of one of the stream's logs, with their ``version``."""
+        return sinks.read_log(self.spark, f"{self.root}/{name}", schema)
+
+    def _log(self, name: str, df: DataFrame, version: int, partition_by=()) -> None:
+        sinks.write_version(df, f"{self.root}/{name}", version, None, [], partition_by=partition_by)
 
     def _evaluate(self, slots: DataFrame, version: int) -> None:
         """Recompute the alerts of ``slots`` (column ``eval``) from all landed events."""
@@ -222,15 +224,10 @@ class AlertStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = 2 * batch_id
-        base = roam.slot_base(batch)
-        base.write.mode("overwrite").partitionBy("partition_date").parquet(
-            f"{self.root}/landing/{sinks.VERSION}={version}"
-        )
+        self._log("landing", roam.slot_base(batch), version, partition_by=["partition_date"])
         landed_now = self._read("landing", LANDING_SCHEMA).where(F.col(sinks.VERSION) == version)
-        _affected_slots(landed_now).write.mode("overwrite").parquet(f"{self.root}/slots/{sinks.VERSION}={version}")
-        landed_now.agg(F.max("max_t").alias("max_t")).write.mode("overwrite").parquet(
-            f"{self.root}/progress/{sinks.VERSION}={version}"
-        )
+        self._log("slots", _affected_slots(landed_now), version)
+        self._log("progress", landed_now.agg(F.max("max_t").alias("max_t")), version)
         progress = self._read("progress", PROGRESS_SCHEMA)
         now = progress.agg(F.max("max_t")).first()[0]
         before = progress.where(F.col(sinks.VERSION) < version).agg(F.max("max_t")).first()[0]
@@ -271,6 +268,6 @@ def roaming_alert_stream(events: DataFrame, root: str, checkpoint: str, min_atte
 def _last_version(stream: AlertStream) -> int:
     try:
         v = stream._read("progress", PROGRESS_SCHEMA).agg(F.max(sinks.VERSION)).first()[0]
-    except Exception:
+    except AnalysisException:
         v = None
     return 0 if v is None else int(v) // 2

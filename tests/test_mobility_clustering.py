@@ -77,9 +77,7 @@ def test_planted_clusters_are_recovered_and_rows_go_to_nearest(spark, scratch):
         assert d[r.prediction] == min(d)
     assert score is not None and score > 0.9
     # A reloaded model predicts as the saved one.
-    from pyspark.ml.clustering import KMeansModel
-
-    again = clustering.assign(feats, KMeansModel.load(f"{scratch}/model"))
+    again = clustering.assign(feats, clustering.load_model(spark, f"{scratch}/model"))
     pred = {r.session_id: r.prediction for r in again.collect()}
     assert all(pred[r.session_id] == r.prediction for r in rows)
 
