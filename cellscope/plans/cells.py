@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cellscope.functions import cells as fc
 from cellscope.operators import cells as ops
 from cellscope.plans.feeds import Feeds, largest_circle, latest_day, latest_snapshot_day
-from cellscope.session import output_dir
+from cellscope.session import table_dir
 from cellscope.sources import sinks
 from cellscope.sources.tables import inventory_snapshot
 
@@ -123,7 +123,7 @@ def cell_throughput(
     f = Feeds(spark, data_dir)
     circle, day = _circle_day(f, circle, day, day_from="counters")
     out = ops.cell_throughput(f.cell_counters, f.cell_inventory, f.circle_registry, circle, day)
-    target = extract_dir or output_dir(spark, "cell_throughput_extract")
+    target = extract_dir or table_dir(spark, "cell_throughput_extract", data_dir)
     out.write.mode("append").orc(target)
     return out
 
@@ -219,7 +219,7 @@ def cell_dimension_history(spark: SparkSession, data_dir: str, history_table: st
     it, and the later snapshots are merged again.
     """
     inv = Feeds(spark, data_dir).cell_inventory
-    table = history_table or output_dir(spark, "cell_dimension_history")
+    table = history_table or table_dir(spark, "cell_dimension_history", data_dir)
     # One row per snapshot day: a short list.
     snapshots = sorted(r[0] for r in inv.select("snapshot_date").distinct().collect())
     if not snapshots:

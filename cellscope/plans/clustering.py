@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellscope.operators import clustering as ops
 from cellscope.plans.feeds import Feeds, busiest_subscriber, latest_day
-from cellscope.session import output_dir
+from cellscope.session import table_dir
 
 
 def _features(f: Feeds, imsi: int | None, day: str | None) -> tuple[DataFrame, int, str]:
@@ -24,8 +24,9 @@ def _features(f: Feeds, imsi: int | None, day: str | None) -> tuple[DataFrame, i
     return ops.session_features(sessions, imsi, day), imsi, day
 
 
-def _model_path(spark: SparkSession, imsi: int, day: str, k: int, seed: int, scaled: bool = False) -> str:
-    return output_dir(spark, "location_models", f"imsi={imsi}", f"day={day}", f"k={k}_seed={seed}{'_scaled' if scaled else ''}")
+def _model_path(spark: SparkSession, data_dir: str, imsi: int, day: str, k: int, seed: int, scaled: bool = False) -> str:
+    suffix = "_scaled" if scaled else ""
+    return f"{table_dir(spark, 'location_models', data_dir)}/imsi={imsi}/day={day}/k={k}_seed={seed}{suffix}"
 
 
 def session_features(spark: SparkSession, data_dir: str, imsi: int | None = None, day: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def location_clusters(
     silhouette of the whole clustering.
     """
     feats, imsi, day = _features(Feeds(spark, data_dir), imsi, day)
-    path = model_path or _model_path(spark, imsi, day, k, seed)
+    path = model_path or _model_path(spark, data_dir, imsi, day, k, seed)
     _, out, _ = ops.cluster_sessions(feats, k=k, seed=seed, model_path=path)
     return out
 
@@ -65,7 +66,7 @@ def location_clusters_scaled(
 ) -> DataFrame:
     """As :func:`location_clusters` with every feature standardised first."""
     feats, imsi, day = _features(Feeds(spark, data_dir), imsi, day)
-    path = model_path or _model_path(spark, imsi, day, k, seed, scaled=True)
+    path = model_path or _model_path(spark, data_dir, imsi, day, k, seed, scaled=True)
     _, out, _ = ops.cluster_sessions(feats, k=k, seed=seed, scale=True, model_path=path)
     return out
 
@@ -73,7 +74,7 @@ def location_clusters_scaled(
 def _load_or_fit(spark, data_dir, imsi, day, k, seed, model_path) -> tuple[KMeansModel, DataFrame]:
     f = Feeds(spark, data_dir)
     feats, imsi, day = _features(f, imsi, day)
-    path = model_path or _model_path(spark, imsi, day, k, seed)
+    path = model_path or _model_path(spark, data_dir, imsi, day, k, seed)
     try:
         model = ops.load_model(spark, path)
     except (AnalysisException, FileNotFoundError):

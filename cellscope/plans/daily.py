@@ -20,7 +20,7 @@ from cellscope.operators import experience as exp_ops
 from cellscope.operators import roaming as roam_ops
 from cellscope.operators import usage as usage_ops
 from cellscope.plans.feeds import Feeds, latest_day
-from cellscope.session import output_dir
+from cellscope.session import table_dir
 from cellscope.sources import sinks
 
 
@@ -28,7 +28,7 @@ def daily_network_run(spark: SparkSession, data_dir: str, day: str | None = None
     """Run a day's jobs in order and write their tables; returns the step log."""
     f = Feeds(spark, data_dir)
     day = day or latest_day(f.radio_sessions)
-    root = out_dir or output_dir(spark, "daily")
+    root = out_dir or table_dir(spark, "daily", data_dir)
     log = []
 
     schemas = {}

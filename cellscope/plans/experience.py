@@ -13,7 +13,7 @@ from cellscope.operators import cells as cell_ops
 from cellscope.operators import experience as ops
 from cellscope.plans.cells import DECODED_CTE, HOURLY_CTE
 from cellscope.plans.feeds import Feeds, circle_slug, cohort_circle, latest_day
-from cellscope.session import output_dir
+from cellscope.session import table_dir
 from cellscope.sources import sinks
 
 
@@ -34,7 +34,7 @@ def cohort_sessions(
     f = Feeds(spark, data_dir)
     _, slug, day = _params(f, circle, day)
     out = ops.cohort_sessions(f.hourly_sessions, f.cohort, slug, day)
-    out.write.mode("append").parquet(extract_dir or output_dir(spark, "cohort_sessions_extract"))
+    out.write.mode("append").parquet(extract_dir or table_dir(spark, "cohort_sessions_extract", data_dir))
     return out
 
 
@@ -145,7 +145,7 @@ def network_experience_summary(spark: SparkSession, data_dir: str, summary_table
     rollup = ops.cell_hours(_network_sessions(f), extra=("circle",))
     flagged = ops.flag_throughput(rollup, _network_throughput(f), keys=keys)
     out = ops.summary(flagged, group=("circle", "partition_date", "imsi")).select(*ops.summary_columns())
-    sinks.publish(out, summary_table or output_dir(spark, "network_experience_summary"), ["circle", "partition_date"])
+    sinks.publish(out, summary_table or table_dir(spark, "network_experience_summary", data_dir), ["circle", "partition_date"])
     return out
 
 

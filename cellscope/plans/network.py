@@ -11,7 +11,7 @@ from cellscope.operators import cells as cell_ops
 from cellscope.operators import mobility, network
 from cellscope.plans.cells import DECODED_CTE
 from cellscope.plans.feeds import Feeds, latest_day
-from cellscope.session import output_dir
+from cellscope.session import table_dir
 from cellscope.sources import sinks
 from cellscope.sources.tables import circle_day_sessions as select_circle_day
 
@@ -132,9 +132,9 @@ def radio_sessions_clean(
     s = Feeds(spark, data_dir).radio_sessions
     clean = network.deduplicate_sessions(s)
     keys = ["partition_date", "circle"]
-    sinks.publish(clean, clean_table or output_dir(spark, "radio_sessions_clean"), keys)
+    sinks.publish(clean, clean_table or table_dir(spark, "radio_sessions_clean", data_dir), keys)
     bad = clean.where(~F.col("usable_for_usage"))
-    sinks.publish(bad, quarantine or output_dir(spark, "radio_sessions_quarantine"), keys, scope=clean)
+    sinks.publish(bad, quarantine or table_dir(spark, "radio_sessions_quarantine", data_dir), keys, scope=clean)
     return clean
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellscope.functions.time import date_of_seconds
 from cellscope.operators import roaming as ops
 from cellscope.plans.feeds import Feeds
-from cellscope.session import output_dir
+from cellscope.session import table_dir
 from cellscope.sources import sinks
 
 
@@ -66,7 +66,7 @@ def roaming_alerts_backfill(
     events = Feeds(spark, data_dir).roaming_lu_events
     hist = ops.alerts_history(events, days=days, min_attempts=min_attempts)
     out = hist.withColumn("day", date_of_seconds(F.unix_seconds("slot15")))
-    table = history_table or output_dir(spark, "roaming_alert_history")
+    table = history_table or table_dir(spark, "roaming_alert_history", data_dir)
     sinks.publish(out, table, ["day"])
     return hist
 
@@ -91,7 +91,7 @@ def roaming_events_validate(spark: SparkSession, data_dir: str, quarantine: str
     classified = ops.classify_events(events)
     rejected = classified.where(F.col("status").isin("bad_priority", "bad_time")).drop("t")
     # A re-run replaces the quarantine of the partitions it read (a new version; nothing is deleted).
-    sinks.publish(rejected, quarantine or output_dir(spark, "roaming_quarantine"), ["partition_date"],
+    sinks.publish(rejected, quarantine or table_dir(spark, "roaming_quarantine", data_dir), ["partition_date"],
                   scope=events.select("partition_date"))
     return ops.validation_counts(classified, events.columns)
 

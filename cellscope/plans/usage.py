@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellscope.operators import usage as ops
 from cellscope.plans.feeds import Feeds, latest_day
-from cellscope.session import output_dir
+from cellscope.session import table_dir
 from cellscope.sources import schemas, sinks
 
 
@@ -35,7 +35,7 @@ def iot_daily_usage(
     sessions = f.radio_sessions
     day = day or latest_day(sessions)
     usage = ops.device_usage(sessions, f.iot_registry, f.circle_registry, day, circles)
-    table = usage_table or output_dir(spark, "device_usage")
+    table = usage_table or table_dir(spark, "device_usage", data_dir)
     sinks.append_partitioned(usage, table, ["day", "circle_lsr"], fmt="orc", files=1)
     return usage
 
@@ -172,7 +172,7 @@ def registry_load(spark: SparkSession, data_dir: str, quarantine: str | None = N
     f = Feeds(spark, data_dir)
     devices, rejected = ops.registry_load(f.iot_registry)
     # The quarantine is replaced as a whole by each load (a new version; nothing is deleted).
-    sinks.publish(rejected, quarantine or output_dir(spark, "registry_quarantine"), [])
+    sinks.publish(rejected, quarantine or table_dir(spark, "registry_quarantine", data_dir), [])
     return devices
 
 
@@ -246,7 +246,7 @@ def iot_usage_upsert(
     day present and every registered circle. Returns the current table.
     """
     f = Feeds(spark, data_dir)
-    table = usage_table or output_dir(spark, "device_usage_merged")
+    table = usage_table or table_dir(spark, "device_usage_merged", data_dir)
     sessions = f.radio_sessions
     if days is not None:
         sessions = sessions.where(F.col("partition_date").isin(list(days)))

@@ -47,6 +47,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Default location of a table derived from the feeds in ``source``.
+
+    Tables of different feed folders live apart (keyed by a hash of the
+    folder), so a job run on one folder never reads state left by another.
+    """
+    import hashlib
+
+    return output_dir(spark, name, hashlib.sha1(source.encode()).hexdigest()[:16])
+
+
 def output_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A location below the shared folder; ``unique`` appends a fresh run id."""
     segs = [shared_dir(spark), "cellscope", *parts]
