@@ -85,3 +85,32 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         assert snapshot() == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_usage_quantiles_within_rank_error(spark, sf001):
+    from cellscope.plans import usage as jobs
+
+    values = {}
+    for r in jobs.all_days_usage(spark, sf001).collect():
+        values.setdefault((r.circle_lsr, r.day), []).append(r.total_usage_bytes)
+    for r in jobs.approx_usage_quantiles(spark, sf001).collect():
+        vals = sorted(values[(r.circle_lsr, r.day)])
+        n = len(vals)
+        assert r.devices == n
+        for q, est in ((0.5, r.p50_bytes), (0.95, r.p95_bytes)):
+            assert est in vals
+            lo, hi = sum(v < est for v in vals), sum(v <= est for v in vals)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_distinct_subscribers_within_five_percent(spark, sf001):
+    from cellscope.plans import network
+    from cellscope.plans.feeds import Feeds
+
+    exact = {
+        (r.circle, r.partition_date): r.n
+        for r in Feeds(spark, sf001).radio_sessions.where("imsi IS NOT NULL").groupBy("circle", "partition_date")
+        .agg(F.count_distinct("imsi").alias("n")).collect()
+    }
+    for r in network.approx_distinct_subscribers(spark, sf001).collect():
+        assert abs(r.subscribers - exact[(r.circle, r.partition_date)]) <= 0.05 * exact[(r.circle, r.partition_date)]
