@@ -63,19 +63,26 @@ def write_version(
 ) -> str:
     """Write one version of a versioned table and then the scope keys it covers.
 
-    ``scope`` lists the keys this version replaces (``None``: the keys of
-    ``df`` itself); with no ``scope_cols`` the version replaces the whole
-    table. Returns the attempt id.
+    ``scope`` lists the keys this version replaces; ``None`` takes the keys of
+    the rows just written, read back from storage (the partition folders when
+    the scope columns are partition columns) so ``df`` is computed only once.
+    With no ``scope_cols`` the version replaces the whole table. Returns the
+    attempt id.
     """
     attempt = uuid.uuid4().hex
+    path = f"{root}/{VERSION}={version}/{ATTEMPT}={attempt}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_cols_checked(df, partition_by))
-    writer.parquet(f"{root}/{VERSION}={version}/{ATTEMPT}={attempt}")
-    if scope_cols:
-        keys = (scope if scope is not None else df).select(*scope_cols).distinct()
+    writer.parquet(path)
+    spark = df.sparkSession
+    if not scope_cols:
+        keys = spark.createDataFrame([(True,)], "whole boolean")
+    elif scope is None:
+        written = spark.read.schema(df.schema).option("basePath", path).parquet(path)
+        keys = written.select(*scope_cols).distinct()
     else:
-        keys = df.sparkSession.createDataFrame([(True,)], "whole boolean")
+        keys = scope.select(*scope_cols).distinct()
     keys.write.mode("errorifexists").parquet(f"{root}/_scope/{VERSION}={version}/{ATTEMPT}={attempt}")
     return attempt
 

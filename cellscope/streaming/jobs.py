@@ -87,7 +87,7 @@ def roaming_slot_stream(events: DataFrame, table: str, checkpoint: str, watermar
         rows = roam.with_rates(batch).select(
             "plmn_operator", as_timestamp("slot").alias("slot15"), *roam.COUNT_COLUMNS, *roam.RATE_COLUMNS
         )
-        sinks.write_version(rows, table, batch_id, rows, ["plmn_operator", "slot15"])
+        sinks.write_version(rows, table, batch_id, None, ["plmn_operator", "slot15"])
 
     return _run(counts, upsert, checkpoint, available_now=available_now)
 
@@ -115,7 +115,7 @@ def cell_throughput_stream(counters: DataFrame, table: str, checkpoint: str, qci
         rows = batch.select(*cell_ops.THROUGHPUT_KEYS, kbps.alias("ipthruavg_kbps")).withColumn(
             sinks.TOMBSTONE, ~F.coalesce(F.col("ipthruavg_kbps") > 0, F.lit(False))
         )
-        sinks.write_version(rows, table, batch_id, rows, cell_ops.THROUGHPUT_KEYS)
+        sinks.write_version(rows, table, batch_id, None, cell_ops.THROUGHPUT_KEYS)
 
     return _run(sums, upsert, checkpoint, available_now=available_now)
 
@@ -146,7 +146,7 @@ def session_usage_stream(sessions: DataFrame, registry: DataFrame, circle_regist
         rows = batch.select(
             "imsi", "total_usage_bytes", F.col("circle").alias("circle_lsr"), F.col("partition_date").alias("day")
         )
-        sinks.write_version(rows, table, batch_id, rows, ["imsi", "circle_lsr", "day"])
+        sinks.write_version(rows, table, batch_id, None, ["imsi", "circle_lsr", "day"])
 
     return _run(sums, upsert, checkpoint, available_now=available_now)
 
