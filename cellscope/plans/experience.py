@@ -145,8 +145,10 @@ def network_experience_summary(spark: SparkSession, data_dir: str, summary_table
     rollup = ops.cell_hours(_network_sessions(f), extra=("circle",))
     flagged = ops.flag_throughput(rollup, _network_throughput(f), keys=keys)
     out = ops.summary(flagged, group=("circle", "partition_date", "imsi")).select(*ops.summary_columns())
-    sinks.publish(out, summary_table or table_dir(spark, "network_experience_summary", data_dir), ["circle", "partition_date"])
-    return out
+    table = summary_table or table_dir(spark, "network_experience_summary", data_dir)
+    version, attempt = sinks.publish(out, table, ["circle", "partition_date"])
+    # Return what was written rather than computing the summary a second time.
+    return sinks.read_written(spark, table, out.schema, version, attempt).select(*ops.summary_columns())
 
 
 def network_most_used_cells(spark: SparkSession, data_dir: str) -> DataFrame:

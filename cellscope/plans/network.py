@@ -132,10 +132,12 @@ def radio_sessions_clean(
     s = Feeds(spark, data_dir).radio_sessions
     clean = network.deduplicate_sessions(s)
     keys = ["partition_date", "circle"]
-    sinks.publish(clean, clean_table or table_dir(spark, "radio_sessions_clean", data_dir), keys)
-    bad = clean.where(~F.col("usable_for_usage"))
-    sinks.publish(bad, quarantine or table_dir(spark, "radio_sessions_quarantine", data_dir), keys, scope=clean)
-    return clean
+    table = clean_table or table_dir(spark, "radio_sessions_clean", data_dir)
+    version, attempt = sinks.publish(clean, table, keys)
+    written = sinks.read_written(spark, table, clean.schema, version, attempt).select(*clean.columns)
+    bad = written.where(~F.col("usable_for_usage"))
+    sinks.publish(bad, quarantine or table_dir(spark, "radio_sessions_quarantine", data_dir), keys, scope=written)
+    return written
 
 
 # ---------------------------------------------------------------------------

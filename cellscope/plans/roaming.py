@@ -67,8 +67,8 @@ def roaming_alerts_backfill(
     hist = ops.alerts_history(events, days=days, min_attempts=min_attempts)
     out = hist.withColumn("day", date_of_seconds(F.unix_seconds("slot15")))
     table = history_table or table_dir(spark, "roaming_alert_history", data_dir)
-    sinks.publish(out, table, ["day"])
-    return hist
+    version, attempt = sinks.publish(out, table, ["day"])
+    return sinks.read_written(spark, table, out.schema, version, attempt).select(*ops.ALERT_COLUMNS)
 
 
 def partner_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,11 +94,15 @@ def partition_cols_checked(df: DataFrame, cols: Sequence[str]) -> list[str]:
     return list(cols)
 
 
-def publish(df: DataFrame, root: str, partition_cols: Sequence[str], scope: DataFrame | None = None) -> int:
-    """Replace the partitions ``df`` covers (or ``scope`` lists) with a new version; returns it."""
+def publish(
+    df: DataFrame, root: str, partition_cols: Sequence[str], scope: DataFrame | None = None
+) -> tuple[int, str]:
+    """Replace the partitions ``df`` covers (or ``scope`` lists) with a new version.
+
+    Returns ``(version, attempt)``; :func:`read_written` reads the rows back.
+    """
     version = new_version()
-    write_version(df, root, version, scope, partition_cols, partition_by=partition_cols)
-    return version
+    return version, write_version(df, root, version, scope, partition_cols, partition_by=partition_cols)
 
 
 def _scopes(spark: SparkSession, root: str, schema, scope_cols: Sequence[str]) -> DataFrame:
@@ -145,3 +149,10 @@ def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
     scopes = _scopes(spark, root, schema, [])
     data = _data(spark, root, schema)
     return data.join(scopes.select(VERSION, ATTEMPT), [VERSION, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
+
+def read_written(spark: SparkSession, root: str, schema, version: int, attempt: str) -> DataFrame:
+    """The rows one write put into a versioned table (what a run published)."""
+    path = f"{root}/{VERSION}={version}/{ATTEMPT}={attempt}"
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
