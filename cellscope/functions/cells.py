@@ -56,6 +56,11 @@ def end_cell_id(ecgi="ecgi", cell_id="cell_id") -> Column:
     return F.concat(F.substring(col_(ecgi), 1, 6), F.lpad(col_(cell_id), 9, "0"))
 
 
+def site_city_code(sap_id="sap_id") -> Column:
+    """Third ``-``-separated token of the site id (the city code); NULL when absent."""
+    return F.get(F.split(col_(sap_id), "-"), 2)
+
+
 def local_id(cell="end_cell_id") -> Column:
     """Characters 7-15 of the global cell id as a number, modulo 256.
 

@@ -36,7 +36,8 @@ def decode(inventory: DataFrame) -> DataFrame:
     """Add every decoded label to inventory rows.
 
     Adds ``end_cell_id``, ``local_id``, ``band``, ``coarse_band``, ``cnum``,
-    ``sectorID``, ``ne_name`` and ``sectorName``. A malformed id never fails.
+    ``sectorID``, ``ne_name``, ``sectorName`` and ``city_code`` (a label the
+    outputs do not carry). A malformed id never fails.
     """
     out = inventory.withColumn("end_cell_id", fc.end_cell_id("ecgi", "cell_id"))
     out = out.withColumn("local_id", fc.local_id("end_cell_id"))
@@ -47,6 +48,7 @@ def decode(inventory: DataFrame) -> DataFrame:
             "cnum": fc.cell_number("local_id"),
             "sectorID": fc.sector_id("sector"),
             "ne_name": fc.ne_name("sap_id", "enb_name"),
+            "city_code": fc.site_city_code("sap_id"),
         }
     )
     return out.withColumn("sectorName", fc.sector_name("ne_name", "sectorID"))

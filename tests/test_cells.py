@@ -38,7 +38,9 @@ def test_names(spark):
         _cell("405874256020", "256020", sap="I-MU-CTYA-XYZ-0006", sector="02"),
         _cell("405874256021", "256021", sap=None),
     ]
-    got = [(r.ne_name, r.sectorName) for r in cells.decode(inventory(spark, rows)).collect()]
+    decoded = cells.decode(inventory(spark, rows)).collect()
+    got = [(r.ne_name, r.sectorName) for r in decoded]
+    assert [r.city_code for r in decoded[:2]] == ["CTYA", "CTYA"] and decoded[5].city_code is None
     assert got[0] == ("I-MU-CTYA-ENB-0001", "I-MU-CTYA-0001-MACRO-beta")
     assert got[1] == ("I-MU-CTYA-ESC-0003-SMC01", "I-MU-CTYA-ESC-0003-SMC01-ESC-alpha")
     assert got[2] == ("I-MU-CTYA-ESC-0004", "I-MU-CTYA-ESC-0004-ESC-gamma")
