@@ -33,15 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables, checkpoints and stream state below it, so that
-    every executor sees them and they survive the loss of an executor.
+    every executor sees them and they survive the loss of an executor. When
+    the setting is missing, a ``cellscope-shared`` folder below the SQL
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    used and recorded as the session's checkpoint folder.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set: name a shared folder (for example on HDFS or object storage) "
-            "or pass an explicit output location"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set: name a shared folder or pass an explicit location")
+        path = warehouse.rstrip("/") + "/cellscope-shared"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
