@@ -9,6 +9,27 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings for a large cluster: adaptive execution sizes shuffle partitions
+# from the data (start high, coalesce to ~256 MiB), splits skewed join
+# partitions, and scans read 512 MiB splits.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> None:
+    """Apply :data:`CLUSTER_SETTINGS` to a running session (runtime SQL settings only)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def local_session(
     app: str = "cellscope", cores: int | str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
 ) -> SparkSession:
