@@ -114,3 +114,11 @@ def test_distinct_subscribers_within_five_percent(spark, sf001):
     }
     for r in network.approx_distinct_subscribers(spark, sf001).collect():
         assert abs(r.subscribers - exact[(r.circle, r.partition_date)]) <= 0.05 * exact[(r.circle, r.partition_date)]
+
+
+def test_daily_run_is_idempotent(spark, sf0001, scratch):
+    from cellscope.plans.daily import daily_network_run
+
+    first = sorted((r.step, r.rows) for r in daily_network_run(spark, sf0001, out_dir=f"{scratch}/daily").collect())
+    again = sorted((r.step, r.rows) for r in daily_network_run(spark, sf0001, out_dir=f"{scratch}/daily").collect())
+    assert first == again and all(n >= 0 for _, n in first)
