@@ -45,6 +45,13 @@ def cohort_ids(cohort: DataFrame) -> DataFrame:
     return cohort.select(digits_to_long("imsi").alias("imsi"), "msisdn").where(F.col("imsi").isNotNull())
 
 
+def inline_cohort(spark, pairs) -> DataFrame:
+    """A cohort given in code as (IMSI text, MSISDN text) pairs, typed like :func:`cohort_ids`."""
+    from cellscope.sources.schemas import COHORT
+
+    return cohort_ids(spark.createDataFrame([(str(i), m) for i, m in pairs], COHORT))
+
+
 def unpack(sessions: DataFrame) -> DataFrame:
     """Add ``misc2`` (application), ``misc1_split`` (list) and ``env_tag`` (in/out)."""
     return sessions.withColumns(

@@ -90,3 +90,9 @@ def test_experience_jobs_match_sql_at_sf001(spark, sf001):
                     (jobs.poor_coverage_cells, jobs.POOR_COVERAGE_CELLS_SQL)]:
         assert diff(fn(spark, sf001), sql, sf001) is None, fn.__name__
 
+
+
+def test_inline_cohort_types_and_drops_junk(spark):
+    # Made-up subscriber numbers.
+    got = experience.inline_cohort(spark, [(" 999701000000001", "555"), ("abc", None), ("999701000000002", "556")])
+    assert [(r.imsi, r.msisdn) for r in got.collect()] == [(999701000000001, "555"), (999701000000002, "556")]
