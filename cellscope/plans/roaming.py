@@ -312,3 +312,34 @@ SELECT partition_date, status, count(*) AS row_count,
                        event_tag, event_tag_updated, roamingprocedure, failure_reason)) AS distinct_rows
 FROM c GROUP BY partition_date, status
 """
+
+# Every slot evaluated on its own look-back window, by brute force: each slot
+# with events is joined to the events of its window and lags run per slot.
+ROAMING_ALERTS_BACKFILL_SQL = (
+    "WITH"
+    + _EVENTS_CTE
+    + f""",
+slots AS (SELECT DISTINCT t - t % 900 AS s FROM ok),
+w AS (
+  SELECT slots.s, ok.* FROM slots JOIN ok
+    ON ok.t > slots.s - 3600 AND ok.t < slots.s + 900
+   AND ok.partition_date IN (CAST(CAST(make_timestamp(slots.s * 1000000) AS DATE) AS VARCHAR),
+                             CAST(CAST(make_timestamp(slots.s * 1000000) AS DATE) - INTERVAL 1 DAY AS DATE)::VARCHAR)
+),
+k AS (SELECT s, plmn_operator, t - t % 900 AS slot, {_COUNTS} FROM w GROUP BY s, plmn_operator, t - t % 900),
+kr AS (SELECT *, {_RATES} FROM k),
+h AS (
+  SELECT *,
+    lag(attempt_current_lucs, 1) OVER wn AS iu_cs_attempts_m1, lag(attempt_current_lucs, 2) OVER wn AS iu_cs_attempts_m2,
+    lag(attempt_current_lucs, 3) OVER wn AS iu_cs_attempts_m3, lag(attempt_current_lups, 1) OVER wn AS iu_ps_attempts_m1,
+    lag(attempt_current_lups, 2) OVER wn AS iu_ps_attempts_m2, lag(attempt_current_lups, 3) OVER wn AS iu_ps_attempts_m3,
+    lag(success_Rate_current_lucs, 1) OVER wn AS sr_cs_m1, lag(success_Rate_current_lucs, 2) OVER wn AS sr_cs_m2,
+    lag(success_Rate_current_lucs, 3) OVER wn AS sr_cs_m3, lag(success_Rate_current_lups, 1) OVER wn AS sr_ps_m1,
+    lag(success_Rate_current_lups, 2) OVER wn AS sr_ps_m2, lag(success_Rate_current_lups, 3) OVER wn AS sr_ps_m3
+  FROM kr WINDOW wn AS (PARTITION BY s, plmn_operator ORDER BY slot)
+)
+SELECT plmn_operator, make_timestamp(slot * 1000000) AS slot15, {_KPI_NAMES}, {_HISTORY_NAMES},
+       {_flags_sql(False)}
+FROM h WHERE slot = s
+"""
+)

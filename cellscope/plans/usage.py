@@ -276,3 +276,14 @@ def iot_usage_day_pivot(spark: SparkSession, data_dir: str, days: Iterable[str]
         days = sorted(r[0] for r in f.radio_sessions.select("partition_date").distinct().collect())
     usage = ops.device_usage(f.radio_sessions, f.iot_registry, f.circle_registry, None)
     return ops.usage_day_pivot(usage.where(F.col("day").isin(list(days))), list(days))
+
+IOT_USAGE_DAY_PIVOT_SQL = (
+    "WITH"
+    + ALL_DAYS_USAGE_CTE
+    + """
+SELECT * FROM (
+  PIVOT u ON day USING count(DISTINCT imsi) AS cnt_imsi, sum(total_usage_bytes) / 1073741824.0 AS consumption_volume_gb
+  GROUP BY circle_lsr
+)
+"""
+)

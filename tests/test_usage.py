@@ -83,6 +83,7 @@ def test_usage_sql_matches_at_sf001(spark, sf001):
     assert diff(jobs.all_days_usage(spark, sf001).select("imsi", "total_usage_bytes", "circle_lsr", "day"),
                 jobs.IOT_USAGE_UPSERT_SQL, sf001) is None
     assert diff(jobs.iot_circle_report(spark, sf001), jobs.IOT_CIRCLE_REPORT_SQL, sf001) is None
+    assert diff(jobs.iot_usage_day_pivot(spark, sf001), jobs.IOT_USAGE_DAY_PIVOT_SQL, sf001) is None
 
 
 def test_upsert_replaces_instead_of_doubling(spark, sf0001, scratch):
