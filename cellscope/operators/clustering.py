@@ -220,11 +220,14 @@ def per_group_kmeans(
     """Lloyd's k-means fitted separately for every group, all groups in one job per iteration.
 
     Initial centres are the ``k`` distinct points of a group with the smallest
-    seeded hash (deterministic). Each iteration joins points to their group's
-    centres (at most ``k`` per group, packed in one array), assigns the
-    nearest, and averages per (group, cluster). Iteration stops when no centre
-    moves more than ``tol`` or after ``max_iter`` rounds; lineage is cut with
-    ``checkpoint`` so long runs survive executor loss.
+    seeded hash (deterministic). Each iteration joins the points of the groups
+    still moving to their group's centres (at most ``k`` per group, packed in
+    one array), assigns the nearest, and averages per (group, cluster). A
+    group stops once none of its centres moves more than ``tol``, so the work
+    of an iteration shrinks as groups converge; all stop after ``max_iter``
+    rounds. New centres are checkpointed every round, so a lost executor
+    never replays earlier rounds. A group holding a large share of the points is a
+    skewed join key, which adaptive execution splits.
 
     Returns one row per (group, cluster): centre coordinates and members.
     """
@@ -240,6 +243,7 @@ def per_group_kmeans(
                           *[F.col(c).alias(f"c_{c}") for c in cols])
 
     def assign_step(cent: DataFrame) -> DataFrame:
+        """Points of the groups in ``cent`` with their nearest centre (ties to the lower number)."""
         packed = cent.groupBy(*g).agg(
             F.collect_list(F.struct("cluster", *[f"c_{c}" for c in cols])).alias("cs")
         )
@@ -255,26 +259,34 @@ def per_group_kmeans(
         best = F.array_min(F.transform("cs", dist))["cluster"]
         return joined.withColumn("assigned", best)
 
+    def means(assigned: DataFrame) -> DataFrame:
+        return assigned.groupBy(*g, F.col("assigned").alias("cluster")).agg(
+            *[F.avg(c).alias(f"c_{c}") for c in cols], F.count(F.lit(1)).alias("members")
+        )
+
     # Points are scanned once per iteration: keep them (memory, spilling to disk).
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    # Centres are small (k per group); checkpointing them each round cuts the
-    # lineage so a lost executor never replays earlier rounds.
-    centres = centres.checkpoint()
+    moving = centres.checkpoint()
+    settled = []
     for _ in range(max_iter):
-        new = assign_step(centres).groupBy(*g, F.col("assigned").alias("cluster")).agg(
-            *[F.avg(c).alias(f"c_{c}") for c in cols], F.count(F.lit(1)).alias("members")
+        new = means(assign_step(moving)).drop("members").checkpoint()
+        shift = F.sqrt(sum((F.pow(F.col(f"n.c_{c}") - F.col(f"o.c_{c}"), 2) for c in cols), F.lit(0.0)))
+        still = (
+            new.alias("n").join(moving.alias("o"), [*g, "cluster"], "left")
+            .groupBy(*g).agg(F.max(shift).alias("shift"))
+            .where(F.col("shift") > tol)
+            .select(*g)
+            .checkpoint()
         )
-        new = new.drop("members").checkpoint()
-        moved = new.alias("n").join(centres.alias("o"), [*g, "cluster"], "left").select(
-            F.max(
-                F.sqrt(sum((F.pow(F.col(f"n.c_{c}") - F.col(f"o.c_{c}"), 2) for c in cols), F.lit(0.0)))
-            ).alias("shift")
-        ).first()["shift"]
-        centres = new
-        if moved is not None and moved <= tol:
+        remaining = still.count()
+        # Groups that stopped moving keep these centres; the others go round again.
+        settled.append(new.join(still, g, "left_anti"))
+        moving = new.join(still, g, "left_semi")
+        if remaining == 0:
             break
-    final = assign_step(centres).groupBy(*g, F.col("assigned").alias("cluster")).agg(
-        *[F.avg(c).alias(f"c_{c}") for c in cols], F.count(F.lit(1)).alias("members")
-    ).checkpoint()
+    centres = moving
+    for part in settled:
+        centres = centres.unionByName(part)
+    final = means(assign_step(centres)).checkpoint()
     pts.unpersist()
     return final.select(*g, "cluster", *[F.col(f"c_{c}").alias(n) for c, n in zip(cols, CENTRE_NAMES)], "members")
