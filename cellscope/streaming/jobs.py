@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellscope.functions.text import event_seconds
 from cellscope.functions.time import as_timestamp, date_of_seconds, slot_start
 from cellscope.operators import cells as cell_ops
 from cellscope.operators import roaming as roam
@@ -101,11 +102,17 @@ def current_slot_kpis(spark: SparkSession, table: str) -> DataFrame:
 
 
 def cell_throughput_stream(counters: DataFrame, table: str, checkpoint: str, qcis: Sequence[str] = ("QCI9",),
-                           available_now: bool = True):
-    """Hourly cell throughput kept current; a cell-hour whose throughput turns 0 or NULL is removed."""
+                           watermark: str | None = None, available_now: bool = True):
+    """Hourly cell throughput kept current; a cell-hour whose throughput turns 0 or NULL is removed.
+
+    ``watermark`` (for example ``"2 days"``) bounds the state by the counter
+    time; counters later than that are then ignored.
+    """
     c = counters.where(F.col("cnum").isNotNull() & F.col("qci").isin(list(qcis))).withColumn(
         "hour", F.substring("event_time", 12, 2)
     )
+    if watermark is not None:
+        c = c.withColumn("counter_ts", as_timestamp(event_seconds("event_time"))).withWatermark("counter_ts", watermark)
     sums = c.groupBy(*cell_ops.THROUGHPUT_KEYS).agg(
         F.sum("ipthruthpvodlbyte_kbytes").alias("kb"), F.sum("ipthruthpdltime_ms").alias("ms")
     )
@@ -129,13 +136,16 @@ def current_cell_throughput(spark: SparkSession, table: str) -> DataFrame:
 
 
 def session_usage_stream(sessions: DataFrame, registry: DataFrame, circle_registry: DataFrame, table: str,
-                         checkpoint: str, available_now: bool = True):
+                         checkpoint: str, watermark: str | None = None, available_now: bool = True):
     """Registered devices' daily usage per circle, kept current in a table keyed by (imsi, circle, day).
 
     Sessions meet the (static) registry before aggregating, so the stream's
-    state holds registered devices only.
+    state holds registered devices only. ``watermark`` bounds the state by
+    session start time; sessions later than that are then ignored.
     """
     s = usage_ops.usable_sessions(usage_ops.select_circles(sessions, circle_registry, None))
+    if watermark is not None:
+        s = s.withWatermark("start_time", watermark)
     devices = usage_ops.registry_devices(registry)
     joined = s.join(devices, "imsi")
     sums = joined.groupBy("imsi", "circle", "partition_date").agg(
