@@ -11,8 +11,10 @@ so a restart neither loses nor double-counts rows. The current result is read ba
 Aggregating streams keep no watermark by default, because late rows (hours
 late, or delivered in a later partition) must still count in their own slot
 or day. Their state holds one small row per key (partner and slot, cell and
-hour, device and day); pass ``watermark`` to bound it when very late data may
-be dropped.
+hour, device and day). The slot stream takes a ``watermark`` that evicts
+closed slots when very late data may be dropped; the cell-hour and
+device-day keys carry load days rather than event times, so their state is
+bounded by the number of cells and devices per retained day.
 """
 
 from __future__ import annotations
@@ -78,14 +80,15 @@ def _run(df: DataFrame, handler, checkpoint: str, mode: str = "update", availabl
 def roaming_slot_stream(events: DataFrame, table: str, checkpoint: str, watermark: str | None = None,
                         available_now: bool = True):
     """Per-partner slot counts and success rates kept current in a versioned table keyed by (partner, slot)."""
-    e = roam.usable_events(events).withColumn("slot", slot_start("t", roam.SLOT_SECONDS))
+    e = roam.usable_events(events).withColumn("slot15", as_timestamp(slot_start("t", roam.SLOT_SECONDS)))
     if watermark is not None:
-        e = e.withColumn("slot_ts", as_timestamp("slot")).withWatermark("slot_ts", watermark)
-    counts = e.groupBy("plmn_operator", "slot").agg(*roam._count_aggregates())
+        # The slot is part of the key, so the watermark also evicts closed slots from the state.
+        e = e.withWatermark("slot15", watermark)
+    counts = e.groupBy("plmn_operator", "slot15").agg(*roam._count_aggregates())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = roam.with_rates(batch).select(
-            "plmn_operator", as_timestamp("slot").alias("slot15"), *roam.COUNT_COLUMNS, *roam.RATE_COLUMNS
+            "plmn_operator", "slot15", *roam.COUNT_COLUMNS, *roam.RATE_COLUMNS
         )
         sinks.write_version(rows, table, batch_id, None, ["plmn_operator", "slot15"])
 
