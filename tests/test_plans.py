@@ -43,3 +43,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_day_filter_is_pushed_down(spark, sf0001):
     text = plan_text(usage.iot_circle_report(spark, sf0001))
     assert "PushedFilters: [IsNotNull(partition_date), EqualTo(partition_date" in text
+
+
+def test_top_k_keeps_a_partial_limit_before_the_shuffle(spark, sf0001):
+    for df in (network.top_data_subscribers(spark, sf0001), experience.most_used_cells(spark, sf0001)):
+        assert plan_text(df).count("WindowGroupLimit") == 2
