@@ -61,9 +61,17 @@ def fit_kmeans(features: DataFrame, k: int = K, seed: int = 1, col: str = "vec")
     return KMeans(k=k, seed=seed, featuresCol=col, predictionCol="prediction").fit(features)
 
 
-def centres_frame(spark, model: KMeansModel) -> DataFrame:
-    """Cluster number and centre coordinates of a fitted model (at most k rows)."""
-    rows = [(i, *[float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+def centres_frame(spark, model: KMeansModel, used: Sequence[str] = FEATURES) -> DataFrame:
+    """Cluster number and centre coordinates of a fitted model (at most k rows).
+
+    ``used`` names the features the model was fitted on; the centre columns of
+    the other features are NULL.
+    """
+    position = {c: i for i, c in enumerate(used)}
+    rows = [
+        (n, *[float(c[position[f]]) if f in position else None for f in FEATURES])
+        for n, c in enumerate(model.clusterCenters())
+    ]
     schema = "cluster int, " + ", ".join(f"{n} double" for n in CENTRE_NAMES)
     return spark.createDataFrame(rows, schema)
 
@@ -78,22 +86,31 @@ def silhouette(predictions: DataFrame, col: str = "vec") -> float | None:
 
 
 def cluster_sessions(
-    features: DataFrame, k: int = K, seed: int = 1, scale: bool = False, model_path: str | None = None
+    features: DataFrame,
+    k: int = K,
+    seed: int = 1,
+    scale: bool = False,
+    model_path: str | None = None,
+    use: Sequence[str] | None = None,
 ) -> tuple[KMeansModel, DataFrame, float | None]:
     """Fit, optionally save, assign and score. Returns (model, per-row result, silhouette).
 
     With ``scale`` each feature is standardised (mean 0, deviation 1; a
-    constant feature becomes 0) and the output reports scaled values.
+    constant feature becomes 0) and the output reports scaled values. ``use``
+    fits on a subset of the five features (default all); centre columns of
+    the others are NULL.
     """
     spark = features.sparkSession
+    used = list(use) if use else list(FEATURES)
+    unknown = [c for c in used if c not in FEATURES]
+    if unknown:
+        raise ValueError(f"unknown features: {unknown}")
     df = assemble(features, FEATURES, "raw_vec")
     if scale:
-        scaler = StandardScaler(inputCol="raw_vec", outputCol="vec", withMean=True, withStd=True).fit(df)
-        df = scaler.transform(df)
-        arr = vector_to_array("vec")
-        df = df.withColumns({c: arr[i] for i, c in enumerate(FEATURES)})
-    else:
-        df = df.withColumnRenamed("raw_vec", "vec")
+        scaler = StandardScaler(inputCol="raw_vec", outputCol="scaled", withMean=True, withStd=True).fit(df)
+        arr = vector_to_array("scaled")
+        df = scaler.transform(df).withColumns({c: arr[i] for i, c in enumerate(FEATURES)})
+    df = assemble(df.drop("raw_vec", "scaled"), used, "vec")
     # Fitting scans the rows once per iteration: keep them in memory.
     df = df.cache()
     model = fit_kmeans(df, k=k, seed=seed)
@@ -101,7 +118,7 @@ def cluster_sessions(
         save_model(model, model_path)
     pred = model.transform(df)
     score = silhouette(pred)
-    centres = F.broadcast(centres_frame(spark, model).withColumnRenamed("cluster", "prediction"))
+    centres = F.broadcast(centres_frame(spark, model, used).withColumnRenamed("cluster", "prediction"))
     out = pred.join(centres, "prediction").select(
         "session_id", *FEATURES, "prediction", *CENTRE_NAMES,
         F.lit(score).cast("double").alias("silhouette"),

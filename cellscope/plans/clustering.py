@@ -7,6 +7,8 @@ given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +65,16 @@ def location_clusters_scaled(
     k: int = ops.K,
     seed: int = 1,
     model_path: str | None = None,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
-    """As :func:`location_clusters` with every feature standardised first."""
+    """As :func:`location_clusters` with every feature standardised first.
+
+    ``features`` fits on a subset of the five (default all); the output
+    reports all five scaled features.
+    """
     feats, imsi, day = _features(Feeds(spark, data_dir), imsi, day)
     path = model_path or _model_path(spark, data_dir, imsi, day, k, seed, scaled=True)
-    _, out, _ = ops.cluster_sessions(feats, k=k, seed=seed, scale=True, model_path=path)
+    _, out, _ = ops.cluster_sessions(feats, k=k, seed=seed, scale=True, model_path=path, use=features)
     return out
 
 

@@ -113,3 +113,12 @@ def test_per_subscriber_kmeans(spark):
     assert set(by_sub) == {42, 43}
     for sub, rows in by_sub.items():
         assert len(rows) <= 3 and sum(r.members for r in rows) == 60
+
+
+def test_feature_subset_and_scaling(spark, scratch):
+    feats, _ = _planted(spark)
+    _, out, score = clustering.cluster_sessions(feats, k=3, seed=5, scale=True, use=["usage", "rsrp"])
+    rows = out.collect()
+    assert all(r.centre_latitude is None and r.centre_usage is not None for r in rows)
+    mean_usage = sum(r.usage for r in rows) / len(rows)
+    assert abs(mean_usage) < 1e-9 and score is not None and score > 0.9
