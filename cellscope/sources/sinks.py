@@ -15,8 +15,8 @@ by late data) are therefore kept as *versioned* tables:
   before writing its scope is ignored.
 
 Nothing is overwritten or removed, so a retry or a concurrent reader never
-sees a half-replaced table. Old versions can be compacted away by an
-operator-run job once no reader needs them.
+sees a half-replaced table. :func:`compact` copies the current rows to a new
+location; the owner of the old folder removes it once no reader needs it.
 """
 
 from __future__ import annotations
@@ -156,3 +156,15 @@ def read_written(spark: SparkSession, root: str, schema, version: int, attempt:
     """The rows one write put into a versioned table (what a run published)."""
     path = f"{root}/{VERSION}={version}/{ATTEMPT}={attempt}"
     return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def compact(
+    spark: SparkSession, root: str, target: str, schema, scope_cols: Sequence[str], partition_by: Sequence[str] = ()
+) -> None:
+    """Write the current rows of a versioned table as the first version of a new table at ``target``.
+
+    Readers switch to ``target`` when it is complete; the old folder is left
+    for its owner to remove once no reader needs it.
+    """
+    current = read_current(spark, root, schema, scope_cols)
+    write_version(current, target, new_version(), None, scope_cols, partition_by=partition_by)

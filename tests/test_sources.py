@@ -83,3 +83,14 @@ def test_versioned_table_replaces_scope(spark, scratch):
     sinks.write_version(b, root, 2, b, ["day", "circle_lsr"])
     again = sinks.read_current(spark, root, schemas.DEVICE_USAGE, ["day", "circle_lsr"])
     assert again.agg(F.sum("total_usage_bytes")).first()[0] == 41
+
+
+def test_compacted_table_reads_the_same(spark, scratch):
+    root, target = os.path.join(scratch, "v"), os.path.join(scratch, "c")
+    for version, rows in [(1, [(1, 10, "AA", "d1"), (2, 20, "BB", "d1")]), (2, [(1, 11, "AA", "d1")])]:
+        df = spark.createDataFrame(rows, "imsi long, total_usage_bytes long, circle_lsr string, day string")
+        sinks.write_version(df, root, version, None, ["day", "circle_lsr"])
+    sinks.compact(spark, root, target, schemas.DEVICE_USAGE, ["day", "circle_lsr"], partition_by=["day"])
+    before = sorted(map(tuple, sinks.read_current(spark, root, schemas.DEVICE_USAGE, ["day", "circle_lsr"]).collect()))
+    after = sorted(map(tuple, sinks.read_current(spark, target, schemas.DEVICE_USAGE, ["day", "circle_lsr"]).collect()))
+    assert before == after == [(1, 11, "AA", "d1"), (2, 20, "BB", "d1")]
