@@ -31,11 +31,6 @@ def sum0(c) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def ratio(num, den) -> Column:
-    """num / den as a double; NULL when den is 0 or NULL."""
-    return F.try_divide(num.cast("double") if isinstance(num, Column) else F.col(num).cast("double"), den)
-
-
 def ordered_report(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """Sort a report ascending on its keys; optionally keep the first ``limit`` rows."""
     out = df.orderBy(*keys)
