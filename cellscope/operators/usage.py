@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions.text import digits_to_long
-from cellscope.operators.common import complete_rows
+from cellscope.operators.common import complete_rows, ordered_report
 
 VOLUMES = ["s1_u_upload_data_volume", "s1_u_download_data_volume"]
 MIB = float(2**20)
@@ -99,8 +99,7 @@ def circle_report(usage: DataFrame, day: str | None = None, limit: int | None =
         *buckets,
         F.count_if(mb > top).alias(f"range_more_than_{top}_mb"),
     )
-    report = report.orderBy("circle_lsr")
-    return report.limit(limit) if limit is not None else report
+    return ordered_report(report, ["circle_lsr"], limit)
 
 
 def floor_buckets(usage: DataFrame) -> DataFrame:
