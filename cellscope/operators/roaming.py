@@ -437,3 +437,40 @@ def partner_roamers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("plmn_operator", "partition_date")
         .agg(F.approx_count_distinct("imsi", rsd).alias("roamers"))
     )
+
+
+def day_over_day(kpis: DataFrame) -> DataFrame:
+    """Each partner-slot next to the same slot one day earlier.
+
+    Separates the daily traffic shape from real drops: ``attempt_ratio_*`` is
+    attempts now over attempts a day before (NULL when there were none) and
+    ``sr_delta_*`` the change in success rate. Slots without a row the day
+    before keep NULL history. A join of aggregated slot rows (one per partner
+    and slot), never of events.
+    """
+    prev = kpis.select(
+        F.col("plmn_operator").alias("p_plmn"),
+        F.timestamp_seconds(F.unix_seconds("slot15") + 86400).alias("p_slot"),
+        F.col("attempt_current_lucs").alias("attempts_lucs_day_before"),
+        F.col("attempt_current_lups").alias("attempts_lups_day_before"),
+        F.col("success_Rate_current_lucs").alias("sr_lucs_day_before"),
+        F.col("success_Rate_current_lups").alias("sr_lups_day_before"),
+    )
+    j = kpis.join(
+        prev,
+        kpis["plmn_operator"].eqNullSafe(prev["p_plmn"]) & (kpis["slot15"] == prev["p_slot"]),
+        "left",
+    )
+    return j.select(
+        "plmn_operator", "slot15", "attempt_current_lucs", "attempt_current_lups",
+        "success_Rate_current_lucs", "success_Rate_current_lups",
+        "attempts_lucs_day_before", "attempts_lups_day_before", "sr_lucs_day_before", "sr_lups_day_before",
+        F.try_divide(F.col("attempt_current_lucs").cast("double"), F.col("attempts_lucs_day_before")).alias(
+            "attempt_ratio_lucs"
+        ),
+        F.try_divide(F.col("attempt_current_lups").cast("double"), F.col("attempts_lups_day_before")).alias(
+            "attempt_ratio_lups"
+        ),
+        (F.col("success_Rate_current_lucs") - F.col("sr_lucs_day_before")).alias("sr_delta_lucs"),
+        (F.col("success_Rate_current_lups") - F.col("sr_lups_day_before")).alias("sr_delta_lups"),
+    )

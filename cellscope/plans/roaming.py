@@ -71,6 +71,11 @@ def roaming_alerts_backfill(
     return sinks.read_written(spark, table, out.schema, version, attempt).select(*ops.ALERT_COLUMNS)
 
 
+def roaming_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner slot KPIs next to the same slot a day earlier, with attempt ratios and rate changes."""
+    return ops.day_over_day(ops.slot_kpis(Feeds(spark, data_dir).roaming_lu_events))
+
+
 def partner_failure_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts and shares per partner, event day, procedure and failure reason."""
     return ops.failure_breakdown(Feeds(spark, data_dir).roaming_lu_events)
@@ -343,3 +348,21 @@ SELECT plmn_operator, make_timestamp(slot * 1000000) AS slot15, {_KPI_NAMES}, {_
 FROM h WHERE slot = s
 """
 )
+
+ROAMING_DAY_OVER_DAY_SQL = (
+    "WITH"
+    + _EVENTS_CTE
+    + f""",
+k AS (SELECT plmn_operator, t - t % 900 AS slot, {_COUNTS} FROM ok GROUP BY plmn_operator, t - t % 900),
+kr AS (SELECT *, {_RATES} FROM k)
+SELECT c.plmn_operator, make_timestamp(c.slot * 1000000) AS slot15, c.attempt_current_lucs, c.attempt_current_lups,
+       c.success_Rate_current_lucs, c.success_Rate_current_lups,
+       p.attempt_current_lucs AS attempts_lucs_day_before, p.attempt_current_lups AS attempts_lups_day_before,
+       p.success_Rate_current_lucs AS sr_lucs_day_before, p.success_Rate_current_lups AS sr_lups_day_before,
+       CAST(c.attempt_current_lucs AS DOUBLE) / NULLIF(p.attempt_current_lucs, 0) AS attempt_ratio_lucs,
+       CAST(c.attempt_current_lups AS DOUBLE) / NULLIF(p.attempt_current_lups, 0) AS attempt_ratio_lups,
+       c.success_Rate_current_lucs - p.success_Rate_current_lucs AS sr_delta_lucs,
+       c.success_Rate_current_lups - p.success_Rate_current_lups AS sr_delta_lups
+FROM kr c LEFT JOIN kr p ON c.plmn_operator IS NOT DISTINCT FROM p.plmn_operator AND p.slot = c.slot - 86400
+"""
+)

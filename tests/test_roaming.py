@@ -116,7 +116,8 @@ def test_roaming_sql_matches_at_sf001(spark, sf001):
     for fn, sql in [(jobs.roaming_alerts, jobs.ROAMING_ALERTS_SQL),
                     (jobs.roaming_alerts_gap_filled, jobs.ROAMING_ALERTS_GAP_FILLED_SQL),
                     (jobs.partner_daily_summary, jobs.PARTNER_DAILY_SUMMARY_SQL),
-                    (jobs.roaming_alerts_backfill, jobs.ROAMING_ALERTS_BACKFILL_SQL)]:
+                    (jobs.roaming_alerts_backfill, jobs.ROAMING_ALERTS_BACKFILL_SQL),
+                    (jobs.roaming_day_over_day, jobs.ROAMING_DAY_OVER_DAY_SQL)]:
         assert diff(fn(spark, sf001), sql, sf001) is None, fn.__name__
 
 
