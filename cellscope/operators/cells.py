@@ -328,3 +328,29 @@ def merge_snapshot(history: DataFrame | None, inventory: DataFrame, snapshot_dat
         "ecgi", "n_attrs.*", d.alias("valid_from"), F.lit(None).cast("string").alias("valid_to")
     )
     return closed.unionByName(kept).unionByName(ended).unionByName(opened)
+
+
+def throughput_with_versions(throughput: DataFrame, history: DataFrame) -> DataFrame:
+    """Hourly throughput labelled with the inventory version valid on its day.
+
+    ``history`` holds versioned inventory rows (``valid_from``/``valid_to`` as
+    ``yyyyMMdd``). The join is an equi-join on the decoded (ne_name, cnum)
+    with the validity range as a residual condition, so each throughput
+    group only meets the few versions of its own cell.
+    """
+    dim = decode(history).select(
+        "ecgi", "end_cell_id", "ne_name", "cnum", "band", "sectorName", "valid_from", "valid_to"
+    )
+    day = F.regexp_replace(throughput["partition_date"], "-", "")
+    cond = (
+        (throughput["ne_name"] == dim["ne_name"])
+        & (throughput["cnum"] == dim["cnum"])
+        & (day >= dim["valid_from"])
+        & (dim["valid_to"].isNull() | (day < dim["valid_to"]))
+    )
+    j = throughput.join(dim, cond)
+    return j.select(
+        throughput["partition_date"], throughput["hour"], throughput["ne_name"], throughput["cnum"],
+        throughput["ne_id"], throughput["ipthruavg_kbps"], dim["ecgi"], dim["end_cell_id"], dim["band"],
+        dim["sectorName"], dim["valid_from"],
+    )

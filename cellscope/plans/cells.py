@@ -241,6 +241,18 @@ def cell_dimension_history(spark: SparkSession, data_dir: str, history_table: st
 _STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in [*ops.HISTORY_COLUMNS, "merged_through"]])
 
 
+def cell_throughput_history(spark: SparkSession, data_dir: str, qcis: Sequence[str] = ("QCI9",)) -> DataFrame:
+    """Hourly throughput of every day labelled with the inventory version valid that day.
+
+    Uses the versioned cell dimension (one row per run of identical values of
+    a cell), so a cell whose band or sector changed between snapshots carries
+    the values of the day measured.
+    """
+    f = Feeds(spark, data_dir)
+    history = ops.dimension_history(f.cell_inventory)
+    return ops.throughput_with_versions(ops.hourly_throughput(f.cell_counters, None, qcis), history)
+
+
 def _merged_snapshots(spark: SparkSession, table: str) -> list[str]:
     """Snapshots already merged into the history table."""
     try:
@@ -272,8 +284,10 @@ def cnum_case_sql(expr: str) -> str:
     return f"coalesce(CASE {expr} {whens} END, 'NA')"
 
 
-DECODED_CTE = f"""
-e AS (SELECT *, substring(ecgi, 1, 6) || lpad(cell_id, 9, '0') AS end_cell_id FROM cell_inventory),
+def decoded_cte(source: str = "cell_inventory") -> str:
+    """CTEs ``e``, ``l`` and ``dec``: every decoded label of the rows of ``source``."""
+    return f"""
+e AS (SELECT *, substring(ecgi, 1, 6) || lpad(cell_id, 9, '0') AS end_cell_id FROM {source}),
 l AS (
   SELECT *, CASE WHEN regexp_full_match(substring(end_cell_id, 7, 9), '[0-9]{{9}}')
                  THEN CAST(CAST(substring(end_cell_id, 7, 9) AS BIGINT) % 256 AS INTEGER) END AS local_id,
@@ -297,6 +311,9 @@ dec AS (
 )
 """
 
+
+DECODED_CTE = decoded_cte()
+
 DECODE_CELL_BANDS_SQL = "WITH" + DECODED_CTE + "SELECT snapshot_date, ecgi, end_cell_id, local_id, band FROM dec"
 DECODE_CELL_NUMBERS_SQL = "WITH" + DECODED_CTE + "SELECT snapshot_date, ecgi, end_cell_id, local_id, cnum FROM dec"
 DECODE_CELL_SECTORS_SQL = "WITH" + DECODED_CTE + "SELECT snapshot_date, ecgi, sector, sectorID FROM dec"
@@ -471,8 +488,8 @@ SELECT ecgi,
 FROM j WHERE NOT in_old OR NOT in_new OR len(diff) > 0
 """
 
-CELL_DIMENSION_HISTORY_SQL = f"""
-WITH r AS (SELECT DISTINCT * FROM cell_inventory),
+_HISTORY_CTES = f"""
+r AS (SELECT DISTINCT * FROM cell_inventory),
 s AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS snap_no,
              lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_snapshot
       FROM (SELECT DISTINCT snapshot_date FROM cell_inventory)),
@@ -484,7 +501,30 @@ x AS (
   WINDOW w AS (PARTITION BY r.ecgi ORDER BY s.snap_no)
 ),
 v AS (SELECT *, sum(is_start) OVER (PARTITION BY ecgi ORDER BY snap_no ROWS UNBOUNDED PRECEDING) AS version FROM x)
+"""
+
+_HISTORY_SELECT = f"""
 SELECT ecgi, {', '.join(f'arg_min_null({c}, snap_no) AS {c}' for c in _INV_COLS)},
        min(snapshot_date) AS valid_from, arg_max_null(next_snapshot, snap_no) AS valid_to
 FROM v GROUP BY ecgi, version
 """
+
+CELL_DIMENSION_HISTORY_SQL = "WITH " + _HISTORY_CTES + _HISTORY_SELECT
+
+CELL_THROUGHPUT_HISTORY_SQL = (
+    "WITH "
+    + _HISTORY_CTES
+    + ",\nhist AS ("
+    + _HISTORY_SELECT
+    + "),"
+    + decoded_cte("hist")
+    + ","
+    + HOURLY_CTE.format(where="")
+    + """
+SELECT t.partition_date, t.hour, t.ne_name, t.cnum, t.ne_id, t.ipthruavg_kbps, d.ecgi, d.end_cell_id, d.band,
+       d.sectorName, d.valid_from
+FROM tpp t JOIN dec d ON t.ne_name = d.ne_name AND t.cnum = d.cnum
+ AND replace(t.partition_date, '-', '') >= d.valid_from
+ AND (d.valid_to IS NULL OR replace(t.partition_date, '-', '') < d.valid_to)
+"""
+)

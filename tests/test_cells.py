@@ -98,7 +98,8 @@ def test_cell_jobs_match_sql_at_sf001(spark, sf001):
                     (jobs.cell_dimension, jobs.CELL_DIMENSION_SQL),
                     (jobs.cell_throughput, jobs.CELL_THROUGHPUT_SQL),
                     (jobs.counter_inventory_match, jobs.COUNTER_INVENTORY_MATCH_SQL),
-                    (jobs.cell_dimension_history, jobs.CELL_DIMENSION_HISTORY_SQL)]:
+                    (jobs.cell_dimension_history, jobs.CELL_DIMENSION_HISTORY_SQL),
+                    (jobs.cell_throughput_history, jobs.CELL_THROUGHPUT_HISTORY_SQL)]:
         assert diff(fn(spark, sf001), sql, sf001) is None, fn.__name__
 
 

@@ -14,6 +14,7 @@ JOBS = [
     roaming.roaming_slot_kpis, roaming.roaming_alerts, roaming.roaming_alerts_gap_filled,
     roaming.partner_daily_summary, cells.cell_dimension, cells.band_throughput_summary,
     cells.counter_inventory_match, cells.inventory_change_log, cells.cell_dimension_history,
+    cells.cell_throughput_history,
     experience.experience_summary, experience.most_used_cells, experience.network_most_used_cells,
     network.session_cell_distance, network.merge_active_hours, network.hour_signatures,
     network.travelling_subscribers, network.cell_session_load,
