@@ -49,6 +49,7 @@ def test_spans_and_merge(spark):
 
 
 def _planted(spark, per=30, seed=3):
+    # Made-up sessions scattered around three planted centres.
     rng = np.random.default_rng(seed)
     centres = [(10.0, 70.0, 1.0, 3.0, -80.0), (20.0, 80.0, 50.0, 12.0, -110.0), (15.0, 75.0, 100.0, 7.0, -95.0)]
     rows = []

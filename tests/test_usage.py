@@ -4,6 +4,7 @@ from cellscope.operators import usage
 from helpers import circles, registry, sessions
 
 DAY = "2026-05-11"
+# A made-up device id; the rows below are invented for the tests.
 DEV = 999701000000001
 
 
