@@ -71,9 +71,14 @@ def write_version(
     """
     attempt = uuid.uuid4().hex
     path = f"{root}/{VERSION}={version}/{ATTEMPT}={attempt}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_cols_checked(df, partition_by))
+        # Rebalance on the partition columns: adaptive execution then merges
+        # small partitions and splits a skewed one, so each folder gets a few
+        # right-sized files instead of one per task.
+        df = df.hint("rebalance", *partition_cols_checked(df, partition_by))
+        writer = df.write.mode("errorifexists").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("errorifexists")
     writer.parquet(path)
     spark = df.sparkSession
     if not scope_cols:
