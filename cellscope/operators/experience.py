@@ -215,9 +215,9 @@ def bad_experience_pct(summary_df: DataFrame) -> DataFrame:
     return summary_df.select(*cols)
 
 
-def cell_dwell(sessions: DataFrame) -> DataFrame:
+def cell_dwell(sessions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Connected seconds per subscriber, cell, day and environment (NULL when all NULL)."""
-    return environment_code(sessions).groupBy("imsi", "end_cell_id", "partition_date", "env").agg(
+    return environment_code(sessions).groupBy(*extra, "imsi", "end_cell_id", "partition_date", "env").agg(
         F.sum("tot_duration").alias("dwell")
     )
 
@@ -236,9 +236,7 @@ def most_used_cells(
     winner to its inventory rows.
     """
     keys = [*group_extra, "imsi", "partition_date", "env"]
-    dwell = environment_code(sessions).groupBy(*group_extra, "imsi", "end_cell_id", "partition_date", "env").agg(
-        F.sum("tot_duration").alias("dwell")
-    )
+    dwell = cell_dwell(sessions, group_extra)
     winners = top_per_group(
         dwell, keys, [F.col("dwell").desc_nulls_last(), F.col("end_cell_id").asc_nulls_last()], k=1, keep_rank=False
     )
