@@ -200,8 +200,11 @@ def experience_summary(sessions: DataFrame, throughput: DataFrame, slug: str) ->
     return summary(flagged).withColumn("circle", F.lit(slug)).select(*summary_columns())
 
 
-def bad_experience_pct(summary_df: DataFrame) -> DataFrame:
-    """Bad seconds as percentages (one decimal) per environment; a zero denominator gives NULL."""
+def bad_experience_pct(summary_df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Bad seconds as percentages (one decimal) per environment; a zero denominator gives NULL.
+
+    ``extra`` columns (such as the circle) are carried after the percentages.
+    """
     cols = [F.col("partition_date"), F.col("imsi")]
     for env in ENV_ORDER:
         for name, num, den in [
@@ -212,7 +215,7 @@ def bad_experience_pct(summary_df: DataFrame) -> DataFrame:
         ]:
             pct = F.try_divide(F.col(f"{env}_{num}").cast("double") * 100, F.col(f"{env}_{den}"))
             cols.append(F.round(pct, 1).alias(f"{env}_{name}"))
-    return summary_df.select(*cols)
+    return summary_df.select(*cols, *extra)
 
 
 def cell_dwell(sessions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -151,6 +151,16 @@ def network_experience_summary(spark: SparkSession, data_dir: str, summary_table
     return sinks.read_written(spark, table, out.schema, version, attempt).select(*ops.summary_columns())
 
 
+def network_bad_experience_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad data, coverage and voice shares of every subscriber, circle and day (not written)."""
+    f = Feeds(spark, data_dir)
+    keys = ("circle", "partition_date", "hour", "end_cell_id")
+    rollup = ops.cell_hours(_network_sessions(f), extra=("circle",))
+    flagged = ops.flag_throughput(rollup, _network_throughput(f), keys=keys)
+    summary = ops.summary(flagged, group=("circle", "partition_date", "imsi"))
+    return ops.bad_experience_pct(summary, extra=("circle",))
+
+
 def network_most_used_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most-used cell per environment for every subscriber of every circle and day."""
     f = Feeds(spark, data_dir)
@@ -463,3 +473,20 @@ NETWORK_MOST_USED_CELLS_SQL = (
         "win.circle = m.circle AND win.partition_date = m.dim_day AND win.end_cell_id = m.end_cell_id",
     )
 )
+
+NETWORK_BAD_EXPERIENCE_PCT_SQL = (
+    "SELECT partition_date, imsi, "
+    + ", ".join(
+        f"{_pct(f'{e}_{num}', f'{e}_{den}')} AS {e}_{name}"
+        for e in ops.ENV_ORDER
+        for name, num, den in [
+            ("bad_hsi_1M_pct", "bad_hsi_1M_sec", "hsi_sec"),
+            ("bad_hsi_2M_pct", "bad_hsi_2M_sec", "hsi_sec"),
+            ("bad_cv_pct", "bad_coverage_sec", "coverage_sec"),
+            ("bad_voice_pct", "bad_voice_sec", "voice_sec"),
+        ]
+    )
+    + ", circle FROM ("
+    + NETWORK_EXPERIENCE_SUMMARY_SQL
+    + ") summ"
+)

@@ -87,7 +87,8 @@ def test_experience_jobs_match_sql_at_sf001(spark, sf001):
     for fn, sql in [(jobs.experience_summary, jobs.EXPERIENCE_SUMMARY_SQL),
                     (jobs.most_used_cells, jobs.MOST_USED_CELLS_SQL),
                     (jobs.network_experience_summary, jobs.NETWORK_EXPERIENCE_SUMMARY_SQL),
-                    (jobs.poor_coverage_cells, jobs.POOR_COVERAGE_CELLS_SQL)]:
+                    (jobs.poor_coverage_cells, jobs.POOR_COVERAGE_CELLS_SQL),
+                    (jobs.network_bad_experience_pct, jobs.NETWORK_BAD_EXPERIENCE_PCT_SQL)]:
         assert diff(fn(spark, sf001), sql, sf001) is None, fn.__name__
 
 
