@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators, grouped by domain."""
