@@ -21,11 +21,11 @@ from cellscope.llm.common import WHITE_SPACE, read, shifted, stored, words
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS, MAX_REPEAT_PCT = 50, 50
-ALPHA, DELTA = 0.01, 0.05
+ALPHA, DELTA = 0.02, 0.05
 GRID = 200
 
 # Measures of which high values speak against a text; each is a share from 0 to 1.
-MEASURES = ("symbol_share", "dup_line_share", "repeat_share", "upper_share", "long_word_share")
+MEASURES = ("symbol_share", "capital_share", "dup_line_share")
 
 
 def _repeated_words(df: DataFrame, array: str, size: int = 3) -> DataFrame:
@@ -62,8 +62,7 @@ def measure(documents: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.size("lines").alias("n_lines"),
-        F.regexp_count("all", F.lit("[A-Z]")).alias("n_upper"),
-        F.size(F.filter("w", lambda w: F.length(w) > 30)).alias("n_long_words"),
+        F.regexp_count("all", F.lit(r"\p{Lu}")).alias("n_capitals"),
     )
 
 
@@ -80,7 +79,7 @@ def _steps(share: Column) -> Column:
 def with_steps(measured: DataFrame) -> DataFrame:
     """Add every measure as its step on the grid, and the stratum: the language, or ``other`` without one."""
     ratio = lambda a, b: _steps(F.col(a) / F.greatest(F.col(b), F.lit(1)))
-    steps = [ratio("n_symbols", "word_chars"), ratio("n_dup_lines", "n_lines"), ratio("n_repeat_words", "n_words"), ratio("n_upper", "word_chars"), ratio("n_long_words", "n_words")]
+    steps = [ratio("n_symbols", "word_chars"), ratio("n_capitals", "word_chars"), ratio("n_dup_lines", "n_lines")]
     return measured.withColumns({**dict(zip(MEASURES, steps)), "stratum": F.coalesce("lang", F.lit("other"))})
 
 

@@ -1,20 +1,21 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-Both models predict a word from a class of the word before it. Each is
-interpolated: counts of word and context, discounted; below them the number of
-contexts in which the class uses the word; below that the same number over both
-classes together, the shared backoff that smooths rare expressions. A document's
-evidence is the mean difference of the two log-likelihoods per word, turned into
-a probability on labelled documents that the counts have not seen.
-
-Words fall into ``WORDS`` slots and contexts into ``CONTEXTS`` classes by hash.
-Counts cover every labelled training document; their table, and so the
-broadcast, has ``WORDS * CONTEXTS`` cells at any corpus size.
+The models predict a letter from the three before it, so an inflected or rare form
+of an expression counts with its other forms, and a text's language matters little
+because both models are given the same context. Each model discounts its own
+counts; what the discount frees goes to the backoff, the number of different
+contexts in which a pair of letters was seen in either class. Sharing that backoff
+keeps letters without evidence neutral. A document's evidence is the difference of
+its two log-likelihoods per letter, which labelled documents that the counts have
+not seen turn into a probability.
+
+Letters are folded to ``ALPHABET`` symbols, so the table of counts, and the
+broadcast made from it, has ``ALPHABET ** 4`` cells at any corpus size. The counts
+cover every labelled training document but those set aside.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,31 +24,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.common import read
-from cellscope.llm.word_slots import WordSlots, logistic
 
-WORDS, CONTEXTS = 1 << 16, 16
+BITS = 5
+ALPHABET = 1 << BITS
+CELLS = ALPHABET**4
 DISCOUNT = 0.75
-CALIBRATION_ROWS = 50_000
+CALIBRATION_ROWS, CALIBRATION_SHARE = 50_000, 0.2
 FOLDS, HELD_OUT_FOLD = 5, 0
 
-_LETTERS = re.compile(r"\w+")
 
+def _fold_bytes() -> np.ndarray:
+    """Symbol of each byte: a-z in either case, digits together, other ASCII as a gap, the rest by its last bits."""
+    symbols = np.zeros(256, np.int32)
+    for i in range(26):
+        symbols[[ord("a") + i, ord("A") + i]] = i + 1
+    symbols[ord("0") : ord("9") + 1] = 27
+    symbols[128:] = 28 + np.arange(128) % 4
+    return symbols
 
-def _slots() -> WordSlots:
-    return WordSlots(lambda word: _LETTERS.findall(word.lower()), WORDS)
 
+_SYMBOLS = _fold_bytes()
 
-def cells(slots: np.ndarray) -> np.ndarray:
-    """Cell of each word with the context before it; the first word follows an empty context."""
-    before = np.concatenate(([0], slots[:-1] % (CONTEXTS - 1) + 1)) if len(slots) else slots
-    return before * WORDS + slots
+
+def cells(text: bytes | None) -> np.ndarray:
+    """Cell of every symbol of a text with the three before it; a text starts after a gap."""
+    s = np.concatenate([np.zeros(3, np.int32), _SYMBOLS[np.frombuffer(text or b"", np.uint8)]])
+    return ((s[:-3] << 3 * BITS) | (s[1:-2] << 2 * BITS) | (s[2:-1] << BITS) | s[3:]) if text else s[:0]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, counts = _slots(), np.zeros((2, WORDS * CONTEXTS), np.int64)
+    counts = np.zeros((2, CELLS), np.int64)
     for b in batches:
         for text, toxic in zip(b.column("text"), b.column("toxic").to_pylist()):
-            np.add.at(counts[toxic], cells(words.of(text.as_py())), 1)
+            np.add.at(counts[toxic], cells(text.as_py()), 1)
     used = np.flatnonzero(counts.any(axis=0))
     for at in range(0, len(used), 100_000):
         part = used[at : at + 100_000]
@@ -55,76 +64,79 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """Difference of the toxic and the ordinary log-probability of every cell, from counts of shape (2, cells)."""
-    counts = counts.reshape(2, CONTEXTS, WORDS).astype(float)
-    spread = (counts > 0).sum(axis=1)  # contexts in which each class uses a word
-    shared = ((counts.sum(axis=0) > 0).sum(axis=0) + 1) / ((counts.sum(axis=0) > 0).sum() + WORDS)
+    """Toxic minus ordinary log-probability of every cell, from counts of shape (2, ``CELLS``)."""
+    seen = counts.any(axis=0).reshape(-1, ALPHABET, ALPHABET).sum(axis=0)  # contexts of each pair of symbols
+    shared = np.tile(((seen + 1) / (seen + 1).sum(axis=1, keepdims=True)), (ALPHABET**2, 1))
     logs = []
-    for own, wide in zip(counts, spread):
-        total = max(wide.sum(), 1)
-        lower = np.maximum(wide - DISCOUNT, 0) / total + (DISCOUNT * (wide > 0).sum() / total if wide.any() else 1) * shared
-        context = own.sum(axis=1, keepdims=True)
-        backoff = np.where(context > 0, DISCOUNT * (own > 0).sum(axis=1, keepdims=True) / np.maximum(context, 1), 1)
-        logs.append(np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(context, 1) + backoff * lower))
+    for own in counts.reshape(2, -1, ALPHABET).astype(float):
+        total = np.maximum(own.sum(axis=1, keepdims=True), 1)
+        kept = np.maximum(own - DISCOUNT, 0) / total
+        logs.append(np.log(kept + (1 - kept.sum(axis=1, keepdims=True)) * shared))
     return (logs[1] - logs[0]).astype(np.float32).ravel()
 
 
-def evidence(documents: DataFrame, ratios: np.ndarray, weights: np.ndarray | None = None) -> DataFrame:
-    """``documents`` without ``text``, with the mean log ratio and word count, or the ``score`` where weights are given."""
-    model = documents.sparkSession.sparkContext.broadcast((ratios, weights))
-    kept = [c for c in documents.columns if c != "text"]
+def rising_steps(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that never falls as the evidence grows: mean evidence and share of toxic rows per step.
+
+    Neighbouring steps are merged while the later one has no greater share.
+    """
+    steps: list[list[float]] = []  # rows, toxic rows, sum of evidence
+    for x, y in sorted(zip(evidence.tolist(), toxic.tolist())):
+        steps.append([1, y, x])
+        while len(steps) > 1 and steps[-2][1] * steps[-1][0] >= steps[-1][1] * steps[-2][0]:
+            last = steps.pop()
+            steps[-1] = [a + b for a, b in zip(steps[-1], last)]
+    n, y, x = np.array(steps or [[2, 1, 0]], float).T
+    return x / n, (y + 0.5) / (n + 1)
+
+
+def weigh(documents: DataFrame, ratios: np.ndarray, steps: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """``documents`` without ``text``, with the mean log ratio, or with its probability where ``steps`` are given, as ``score``."""
+    model = documents.sparkSession.sparkContext.broadcast((ratios, steps))
+    kept = [f for f in documents.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (table, w) = _slots(), model.value
+        table, calibration = model.value
         for b in batches:
-            found = np.zeros((b.num_rows, 2))
+            score = np.zeros(b.num_rows)
             for i, text in enumerate(b.column("text")):
-                at = cells(words.of(text.as_py()))
+                at = cells(text.as_py())
                 if len(at):
-                    found[i] = table[at].mean(dtype=float), len(at)
-            if w is not None:
-                found = 1 / (1 + np.exp(-np.clip(features(found) @ w[:-1] + w[-1], -30, 30)))[:, None]
-            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), *map(pa.array, found.T)], [*kept, *names])
-
-    names = ["ratio", "words"] if weights is None else ["score"]
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text"]
-    return documents.mapInArrow(run, ", ".join([*schema, *(f"{n} double" for n in names)]))
-
+                    score[i] = table[at].mean(dtype=float)
+            if calibration is not None:
+                score = np.interp(score, *calibration)
+            yield pa.RecordBatch.from_arrays([*(b.column(f.name) for f in kept), pa.array(score)], [*(f.name for f in kept), "score"])
 
-def features(found: np.ndarray) -> np.ndarray:
-    """What the probability depends on: the mean log ratio, alone and weighted by the text's length."""
-    ratio, words = found[:, 0], found[:, 1]
-    return np.column_stack([ratio, ratio * np.sqrt(words), 1 / np.sqrt(words + 1)])
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
+    return documents.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, ", ".join([*schema, "score double"]))
 
 
-def train(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log ratios and probability weights from ``doc_id, text, toxic`` rows.
+def train(labelled: DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Log ratios and probability steps from ``doc_id, text, toxic`` rows.
 
-    A fifth of the rows, by a hash of the id and up to about ``CALIBRATION_ROWS``
-    of them, sets the weights; the counts come from all others. Rows without a
-    label are left out. With no rows, every score is one half.
+    Rows whose id hashes low set the steps: a share of ``CALIBRATION_SHARE``, or about
+    ``CALIBRATION_ROWS`` rows if that is less. All others are counted. Rows without
+    a label are left out. Without rows, every score is one half.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(10_000)))
-    rows = labelled.count()
-    share = min(2000, int(10_000 * CALIBRATION_ROWS / max(rows, 1)))
-    counted = labelled.where(F.col("_part") >= share).select("text", "toxic").mapInArrow(_count, "cell long, ordinary long, toxic long")
+    place = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(1_000_000))
+    labelled = labelled.where(F.col("toxic").isin(0, 1)).select(place.alias("place"), F.col("text").cast("binary").alias("text"), "toxic")
+    share = int(1_000_000 * min(CALIBRATION_SHARE, CALIBRATION_ROWS / max(labelled.count(), 1)))
+    counted = labelled.where(F.col("place") >= share).select("text", "toxic").mapInArrow(_count, "cell long, ordinary long, toxic long")
     summed = counted.groupBy("cell").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    counts = np.zeros((2, WORDS * CONTEXTS), np.int64)
+    counts = np.zeros((2, CELLS), np.int64)
     counts[:, summed.column("cell").to_numpy()] = summed.column("ordinary").to_numpy(), summed.column("toxic").to_numpy()
     ratios = log_ratios(counts)
-    unseen = evidence(labelled.where(F.col("_part") < share).select("text", "toxic"), ratios).toArrow()
-    found = np.column_stack([unseen.column("ratio").to_numpy(), unseen.column("words").to_numpy()])
-    return ratios, logistic(features(found), unseen.column("toxic").to_numpy())
+    unseen = weigh(labelled.where(F.col("place") < share).select("text", "toxic"), ratios).toArrow()
+    return ratios, rising_steps(unseen.column("score").to_numpy(), unseen.column("toxic").to_numpy())
 
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability that each document is toxic, for ``doc_id, text``.
 
     ``labelled`` holds ``doc_id, text, toxic``. Only texts enter the scores.
-    NULL and empty texts have no words and get a score like any other text.
+    NULL and empty texts have no letters, hence no evidence, and are scored so.
     """
-    ratios, weights = train(labelled)
-    return evidence(documents.select("doc_id", "text"), ratios, weights)
+    return weigh(documents.select("doc_id", "text"), *train(labelled))
 
 
 def fold(folds: int) -> Column:

@@ -31,15 +31,3 @@ class WordSlots(dict):
         """Slots of the pieces of ``text`` in order; none for NULL."""
         return np.frombuffer(b"".join(map(self.__getitem__, (text or "").split())), np.int32)
 
-
-def logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50, ridge: float = 1e-3) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the last weight is the constant."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
-        w += step
-        if np.abs(step).max() < 1e-8:
-            break
-    return w
