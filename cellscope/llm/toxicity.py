@@ -148,5 +148,6 @@ def toxicity_scores(spark, data_dir: str) -> DataFrame:
     """Toxicity of every row of table ``documents``; fold 0 of 5 is never learned from."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(fold(FOLDS) != HELD_OUT_FOLD)
-    scored = score_toxicity(documents, documents.join(labels, "doc_id"))
+    labelled = documents.join(labels.hint("merge"), "doc_id")  # labels grow with the documents: no size to broadcast up to
+    scored = score_toxicity(documents, labelled)
     return scored.select("doc_id", (fold(FOLDS) == HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
