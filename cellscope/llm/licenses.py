@@ -15,7 +15,7 @@ all of them and never missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.common import PUNCTUATION, ascii_lower, read, shifted, shingle_rows, shingle_token, words
@@ -56,19 +56,18 @@ def _shingles(array: str):
 def band_tokens(notices: DataFrame, bands: int = BANDS) -> DataFrame:
     """Per template its shingles and the smallest one under each of ``bands`` hash functions.
 
-    A minimum that two functions share is replaced by the next smallest, which
-    only adds matches. A template needs ``SHINGLE`` words at least.
+    Templates with up to ``bands`` shingles give them all. A template needs
+    ``SHINGLE`` words at least.
     """
     rows = notices.select("license", "notice", words(ascii_lower("notice"), PUNCTUATION).alias("t")).where(F.size("t") >= SHINGLE)
-    rows = rows.select("*", _shingles("t").alias("shingles"))
-    tokens = rows.select("*", F.posexplode("shingles").alias("offset", "token"))
-    ranked = tokens
-    for band in range(bands):
-        order = Window.partitionBy("license", "notice").orderBy(F.xxhash64("token", F.lit(band)))
-        ranked = ranked.withColumn(f"_rank{band}", F.row_number().over(order))
-    smallest = F.least(*[F.col(f"_rank{band}") for band in range(bands)]) == 1
-    few = F.size("shingles") <= bands
-    return ranked.where(smallest | few).select("license", "notice", "shingles", F.size("t").alias("length"), "offset", "token")
+    rows = rows.select("license", "notice", F.size("t").alias("length"), _shingles("t").alias("shingles"))
+    smallest = [
+        F.array_min(F.transform("shingles", lambda t, i: F.struct(F.xxhash64(t, F.lit(band)).alias("hash"), i.alias("offset"), t.alias("token"))))
+        for band in range(bands)
+    ]
+    every = F.transform("shingles", lambda t, i: F.struct(i.alias("offset"), t.alias("token")))
+    chosen = F.transform(F.array(*smallest), lambda s: F.struct(s.offset.alias("offset"), s.token.alias("token")))
+    return rows.select("*", F.inline(F.when(F.size("shingles") <= bands, every).otherwise(F.array_distinct(chosen))))
 
 
 def find_licenses(documents: DataFrame, notices: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -91,7 +90,9 @@ def find_licenses(documents: DataFrame, notices: DataFrame, containment: float =
     share = F.size(F.array_intersect("shingles", "held")) / F.size(F.array_distinct("shingles"))
     hit = F.transform("held", lambda s: F.array_contains("shingles", s))
     first = F.col("start") + F.array_position(hit, True) - 1
-    places = found.select("doc_id", "license", "notice", first.cast("long").alias("first_word"), share.alias("containment")).where(F.col("containment") >= containment)
+    # As a generated row the measures are computed once per candidate, after the join.
+    measured = F.inline(F.array(F.struct(first.cast("long").alias("first_word"), share.alias("containment"))))
+    places = found.select("doc_id", "license", "notice", measured).where(F.col("containment") >= containment)
     best = F.max_by(F.struct("license", "notice", "containment"), F.struct("containment", F.length("notice"), F.hash("license", "notice")))
     return places.groupBy("doc_id", "first_word").agg(best.alias("b")).select("doc_id", "b.license", "b.notice", "first_word", "b.containment")
 

@@ -15,9 +15,11 @@ writes the same bytes under a name of its own and renames the file at the end.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,7 +35,10 @@ from cellscope.session import output_dir
 LENGTH, PER_BATCH = 2048, 256
 END = 0
 PADDING, TOKEN, DOCUMENT_END = 0, 1, 2
-REMEMBERED = 400_000
+# Chunks that a Python worker remembers, about 200 bytes each.
+REMEMBERED = 1_000_000
+
+_BLANK_RUN = re.compile(r" (?:\s|\Z)")
 
 
 class Encoder:
@@ -45,32 +50,43 @@ class Encoder:
     a text are ordinary text.
     """
 
-    def __init__(self, definition: str, kind: np.dtype) -> None:
+    def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.kind, self.known = kind, {}
+        self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.known: dict[str, bytes] = {}  # by chunk, without the space that comes before it
+
+    def _fresh(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as bytes of the encoder's number type."""
-        first, *rest = text.split(" ")
-        if any(not c or c[0].isspace() for c in rest):  # runs of white space stay with what stands before them
-            chunks = [first]
-            for c in rest:
+        first, *chunks = text.split(" ")
+        if _BLANK_RUN.search(text):  # white space stays with what stands before it
+            whole = [first]
+            for c in chunks:
                 if c and not c[0].isspace():
-                    chunks.append(" " + c)
+                    whole.append(c)
                 else:
-                    chunks[-1] += " " + c
-        else:
-            chunks = [first, *[" " + c for c in rest]]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({c for c in chunks if c not in self.known})
-        if new:
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, self.kind).tobytes()
-        return b"".join([self.known[c] for c in chunks])
+                    whole[-1] += " " + c
+            first, *chunks = whole
+        ids = list(map(self.known.get, chunks))
+        if None in ids:
+            new = list({c for c, found in zip(chunks, ids) if found is None})
+            fresh = dict(zip(new, self._fresh([" " + c for c in new])))
+            ids = [fresh[c] if found is None else found for c, found in zip(chunks, ids)]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.known.update(fresh)
+        return b"".join([*self._fresh([first]), *ids])
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of a Python worker, kept for the tasks that follow on it."""
+    return Encoder(definition)
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -126,15 +142,12 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, target: str, length:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         first = next(batches, None)
         if first is None:
             return
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        small = Tokenizer.from_str(definition.value).get_vocab_size() <= 1 << 16
-        kind = np.dtype(np.uint16 if small else np.uint32)
-        encoder, part = Encoder(definition.value, kind), TaskContext.get().partitionId()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the unit of parallel work
+        encode, kind = encoder(definition.value).encode, encoder(definition.value).kind
+        part = TaskContext.get().partitionId()
         files, folder = _open(target)
         files.create_dir(folder, recursive=True)
         name, own = f"{folder}/part-{part:06d}", f"{folder}/writing-{uuid.uuid4().hex}"
@@ -145,7 +158,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, target: str, length:
             for b in chain([first], batches):
                 sizes = []
                 for text in b.column("text"):
-                    ids = np.frombuffer(encoder.encode(text.as_py() or "") + end, kind)
+                    ids = np.frombuffer(encode(text.as_py() or "") + end, kind)
                     sequences.add(ids)
                     sizes.append(len(ids))
                 index.write_batch(pa.record_batch([b.column("doc_id"), pa.array(sizes, pa.int64())], schema=docs_schema))
