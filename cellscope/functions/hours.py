@@ -15,19 +15,3 @@ def hour_span(first, last) -> Column:
     """Inclusive list first..last; ``[]`` when first > last; NULL when either is NULL."""
     a, b = col_(first), col_(last)
     return F.when(a <= b, F.sequence(a, b)).when(a > b, F.array().cast("array<int>"))
-
-
-def merged_hours(hours) -> Column:
-    """Aggregate: sorted distinct union of hour lists, NULL lists skipped, ``[]`` if none."""
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(col_(hours)))))
-
-
-def hour_signature(hours) -> Column:
-    """Letters ``chr(65 + h)`` of the sorted hours, duplicates kept.
-
-    NULL if any hour is NULL or outside 0..25.
-    """
-    h = col_(hours)
-    bad = F.exists(h, lambda x: x.isNull() | (x < 0) | (x > SIGNATURE_MAX_HOUR))
-    letters = F.transform(F.array_sort(h), lambda x: F.chr(F.lit(65) + x))
-    return F.when(~bad, F.array_join(letters, ""))

@@ -33,6 +33,11 @@ def digits_to_long(c, length: int | None = None) -> Column:
     return F.when(s.rlike("^[0-9]" + quant + "$"), s.try_cast("long"))
 
 
+def decimal_number(c) -> Column:
+    """Text holding a plain decimal number -> double; anything else, ``NaN`` and ``5d`` included, is NULL."""
+    return F.when(col_(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), col_(c).try_cast("double"))
+
+
 def packed_item(c, index: int) -> Column:
     """Item ``index`` (0-based) of a ``;``-packed text; NULL if absent."""
     return F.get(F.split(col_(c), ";"), index)
@@ -40,7 +45,7 @@ def packed_item(c, index: int) -> Column:
 
 def packed_number(c, index: int) -> Column:
     """Item ``index`` (0-based) of a ``;``-packed text as a double; NULL if absent or not a number."""
-    return packed_item(c, index).try_cast("double")
+    return decimal_number(packed_item(c, index))
 
 
 def event_seconds(c) -> Column:

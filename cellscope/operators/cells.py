@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import cells as fc
+from cellscope.functions.text import decimal_number
 
 INVENTORY_COLUMNS = [
     "ecgi", "cell_id", "sap_id", "service_centre", "enb_name", "jc_sapid", "state",
@@ -224,8 +225,8 @@ def counter_match(throughput: DataFrame, dimensions: DataFrame) -> DataFrame:
 
 def cells_in_box(dimension: DataFrame, south: float, west: float, north: float, east: float) -> DataFrame:
     """Decoded cells inside an inclusive latitude/longitude box; unreadable coordinates are outside."""
-    lat = F.col("cell_lat").try_cast("double")
-    lon = F.col("cell_long").try_cast("double")
+    lat = decimal_number("cell_lat")
+    lon = decimal_number("cell_long")
     return dimension.where(lat.between(south, north) & lon.between(west, east))
 
 

@@ -26,6 +26,7 @@ from cellscope.session import shared_dir
 FEATURES = ["end_latitude", "end_longitude", "usage", "last_cqi", "rsrp"]
 CENTRE_NAMES = [f"centre_{c.replace('end_', '')}" for c in FEATURES]
 K = 8
+FIT_PARTITIONS = 32
 
 
 def usage_mib(up="s1_u_upload_data_volume", down="s1_u_download_data_volume") -> Column:
@@ -111,8 +112,10 @@ def cluster_sessions(
         arr = vector_to_array("scaled")
         df = scaler.transform(df).withColumns({c: arr[i] for i, c in enumerate(FEATURES)})
     df = assemble(df.drop("raw_vec", "scaled"), used, "vec")
-    # Fitting scans the rows once per iteration: keep them in memory.
-    df = df.cache()
+    # The seeding samples rows by partition and position, so the same rows must
+    # lie the same way for the same seed to give the same clusters. Fitting scans
+    # the rows once per iteration: keep them in memory.
+    df = df.repartition(FIT_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES, "session_id").cache()
     model = fit_kmeans(df, k=k, seed=seed)
     if model_path is not None:
         save_model(model, model_path)

@@ -16,27 +16,11 @@ def complete_rows(df: DataFrame, required: Iterable[str]) -> DataFrame:
     return df.where(cond)
 
 
-def stamp(df: DataFrame, **labels) -> DataFrame:
-    """Add constant provenance columns such as circle and day."""
-    return df.withColumns({k: F.lit(v) for k, v in labels.items()})
-
-
-def zero_fill(df: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Replace NULL (and NaN) in numeric measure columns with 0."""
-    return df.na.fill(0, subset=list(measures))
-
-
 def sum0(c) -> Column:
     """Sum that is 0, not NULL, when nothing non-null is summed."""
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def ordered_report(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
-    """Sort a report ascending on its keys; optionally keep the first ``limit`` rows."""
-    out = df.orderBy(*keys)
-    return out.limit(limit) if limit is not None else out
-
-
 def top_per_group(
     df: DataFrame,
     group: Sequence[str],
@@ -54,12 +38,3 @@ def top_per_group(
     w = Window.partitionBy(*group).orderBy(*order)
     out = df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
     return out if keep_rank else out.drop(rank_col)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """``UNION ALL`` by column name of a list of DataFrames."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

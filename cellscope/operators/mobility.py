@@ -8,13 +8,14 @@ gathers its rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import cells as fc
 from cellscope.functions.geo import haversine_m
 from cellscope.functions.hours import SIGNATURE_MAX_HOUR, hour_span
-from cellscope.functions.time import utc_hour
+from cellscope.functions.text import decimal_number
+from cellscope.functions.time import utc_day, utc_hour
 from cellscope.operators.usage import session_bytes
 
 
@@ -23,8 +24,8 @@ def inventory_locations(inventory: DataFrame) -> DataFrame:
     return inventory.select(
         "snapshot_date",
         fc.end_cell_id("ecgi", "cell_id").alias("end_cell_id"),
-        F.col("latitude").try_cast("double").alias("cell_lat"),
-        F.col("longitude").try_cast("double").alias("cell_lon"),
+        decimal_number("latitude").alias("cell_lat"),
+        decimal_number("longitude").alias("cell_lon"),
     ).distinct()
 
 
@@ -131,3 +132,24 @@ def home_vs_visited_usage(sessions: DataFrame, circle_registry: DataFrame) -> Da
         F.count_distinct("imsi").alias("subscribers"),
         F.count_distinct(F.when(~at_home, F.col("imsi"))).alias("travellers"),
     )
+
+
+def cell_movement_flows(sessions: DataFrame) -> DataFrame:
+    """Moves between cells per UTC day: how many, by whom, how fast, and their share of all moves leaving a cell.
+
+    A move is a session in another cell than the same subscriber's session before
+    it on that day; sessions without a subscriber or cell are skipped, and
+    re-delivered copies count once.
+    """
+    s = sessions.select("session_id", "imsi", "start_time", "end_cell_id").where(F.col("imsi").isNotNull() & F.col("end_cell_id").isNotNull()).distinct()
+    w = Window.partitionBy("imsi", "day").orderBy("start_time", "session_id")
+    steps = s.withColumn("day", utc_day("start_time")).select(
+        "day", "imsi", F.lag("end_cell_id").over(w).alias("from_cell"), F.col("end_cell_id").alias("to_cell"),
+        (F.unix_micros("start_time") - F.unix_micros(F.lag("start_time").over(w))).alias("gap_us"),
+    )
+    # Per subscriber first, so that counting subscribers needs no second copy of the moves.
+    own = steps.where(F.col("from_cell") != F.col("to_cell")).groupBy("day", "from_cell", "to_cell", "imsi").agg(F.count("*").alias("n"), F.sum("gap_us").alias("gap_us"))
+    flows = own.groupBy("day", "from_cell", "to_cell").agg(
+        F.sum("n").alias("moves"), F.count("*").alias("subscribers"), (F.sum("gap_us") / F.sum("n") / 1_000_000).alias("mean_gap_s")
+    )
+    return flows.withColumn("out_share", F.col("moves") / F.sum("moves").over(Window.partitionBy("day", "from_cell")))

@@ -107,9 +107,7 @@ def deduplicate_sessions(sessions: DataFrame) -> DataFrame:
     before their load day.
     """
     others = [c for c in sessions.columns if c != "session_id"]
-    dedup = sessions.groupBy("session_id").agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    )
+    dedup = sessions.groupBy("session_id", *others).agg(F.count(F.lit(1)).alias("copies"))
     usage = F.col("imsi").isNotNull() & _both_volumes()
     location = usage
     for c in ("end_latitude", "end_longitude", "last_cqi", "rsrp"):

@@ -21,7 +21,7 @@ Scale notes
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -317,12 +317,47 @@ def alerts_history(
     Equal, row for row, to running :func:`alerts` at each slot alone.
     ``base`` may replace ``events`` with rows of :func:`slot_base`.
     """
+    days = None if days is None else sorted(set(days))
+    if days is not None and events is not None:
+        # A day's look-back reads its own partition and the one before; name them for the scan.
+        before = [(date.fromisoformat(d) - timedelta(days=1)).isoformat() for d in days]
+        events = events.where(F.col("partition_date").isin(sorted({*days, *before})))
     counts = with_rates(evaluation_counts(events, eval_slots=eval_slots, days=days, base=base))
     counts = counts.withColumn("slot15", as_timestamp("slot"))
     hist = with_history(counts, partition=("plmn_operator", "eval")).where(F.col("slot") == F.col("eval"))
     return with_flags(hist, min_attempts=min_attempts, strict_history=strict_history).select(*ALERT_COLUMNS)
 
 
+def incidents(alerts: DataFrame, gap_seconds: int = HISTORY_DEPTH * SLOT_SECONDS) -> DataFrame:
+    """Join each partner's flagged slots into incidents.
+
+    A flagged slot continues the incident of the flagged slot before it when it
+    starts at most ``gap_seconds`` later, the slots that alerts look back on.
+    Unflagged slots in between add nothing. Partners are told apart by exact
+    text; NULL is a partner of its own.
+    """
+    raised = F.array_compact(F.array(*[F.when(F.col(c) == "Y", F.lit(c)) for c in FLAG_COLUMNS]))
+    flagged = alerts.withColumns({"raised": raised, "t": F.unix_seconds("slot15")}).where(F.size("raised") > 0)
+    w = Window.partitionBy("plmn_operator").orderBy("t")
+    opens = F.coalesce(F.col("t") - F.lag("t").over(w) > gap_seconds, F.lit(True))
+    numbered = flagged.withColumn("opens", opens.cast("int")).withColumn("incident", F.sum("opens").over(w))
+    both = lambda name: (F.sum(f"{name}_current_lucs") + F.sum(f"{name}_current_lups")).alias
+    return (
+        numbered.groupBy("plmn_operator", "incident")
+        .agg(
+            F.min("slot15").alias("first_slot"),
+            F.max("slot15").alias("last_slot"),
+            F.count("*").alias("flagged_slots"),
+            # At most the eight flag names.
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("raised")))).alias("alerts"),
+            both("attempt")("attempts"),
+            both("Total_Failure")("failures"),
+            both("TIMEOUT")("timeouts"),
+        )
+        .drop("incident")
+    )
+
+
 # ---------------------------------------------------------------------------
 # gap-filled single slot
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.functions.text import digits_to_long
-from cellscope.operators.common import complete_rows, ordered_report
+from cellscope.operators.common import complete_rows
 
 VOLUMES = ["s1_u_upload_data_volume", "s1_u_download_data_volume"]
 MIB = float(2**20)
@@ -80,7 +80,7 @@ def device_usage(
     )
 
 
-def circle_report(usage: DataFrame, day: str | None = None, limit: int | None = 1000) -> DataFrame:
+def circle_report(usage: DataFrame, day: str | None = None) -> DataFrame:
     """Devices, GiB and a MiB histogram per circle.
 
     Buckets are closed on the right: (0,1], (1,2], ... (4,5] and over 5 MiB;
@@ -99,7 +99,7 @@ def circle_report(usage: DataFrame, day: str | None = None, limit: int | None =
         *buckets,
         F.count_if(mb > top).alias(f"range_more_than_{top}_mb"),
     )
-    return ordered_report(report, ["circle_lsr"], limit)
+    return report.orderBy("circle_lsr")
 
 
 def floor_buckets(usage: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cellscope.functions import cells as fc
 from cellscope.operators import cells as ops
 from cellscope.plans.feeds import Feeds, largest_circle, latest_day, latest_snapshot_day
-from cellscope.session import table_dir
+from cellscope.session import shared_dir, table_dir
 from cellscope.sources import sinks
 from cellscope.sources.tables import inventory_snapshot
 
@@ -118,16 +118,24 @@ def cell_throughput(
     circle: str | None = None,
     day: str | None = None,
     extract_dir: str | None = None,
+    qcis: Sequence[str] = ("QCI9",),
 ) -> DataFrame:
     """Hourly throughput joined to the circle's decoded inventory; appended as an extract."""
     f = Feeds(spark, data_dir)
     circle, day = _circle_day(f, circle, day, day_from="counters")
-    out = ops.cell_throughput(f.cell_counters, f.cell_inventory, f.circle_registry, circle, day)
+    shared_dir(spark)
+    out = ops.cell_throughput(f.cell_counters, f.cell_inventory, f.circle_registry, circle, day, qcis).checkpoint()  # written and returned
     target = extract_dir or table_dir(spark, "cell_throughput_extract", data_dir)
     out.write.mode("append").orc(target)
     return out
 
 
+def data_voice_cell_throughput(spark: SparkSession, data_dir: str, qcis: Sequence[str] = ("QCI9", "QCI1")) -> DataFrame:
+    """Hourly throughput of every circle and day over a list of QoS classes together, by default data and voice."""
+    f = Feeds(spark, data_dir)
+    return ops.all_circle_throughput(f.cell_counters, f.cell_inventory, f.circle_registry, None, sorted(set(qcis))).drop("circle_slug")
+
+
 def hour_slice_throughput(
     spark: SparkSession, data_dir: str, circle: str | None = None, day: str | None = None, hour: str | None = None
 ) -> DataFrame:

@@ -37,17 +37,23 @@ def daily_network_run(spark: SparkSession, data_dir: str, day: str | None = None
         """The current rows of a table written by this run (latest version per partition)."""
         return sinks.read_current(spark, f"{root}/{name}", schemas[name], parts)
 
+    def covered(parts: list[str]) -> DataFrame:
+        """The day with every registered circle: what this run replaces, also where it yields no rows."""
+        names = {"circle_lsr": "circle_code", "circle_code": "circle_code", "circle": "circle_slug"}
+        columns = [F.lit(day).alias(p) if p not in names else F.col(names[p]).alias(p) for p in parts]
+        return f.circle_registry.select(*columns).distinct()
+
     def write(step: str, df: DataFrame, name: str, parts: list[str]) -> None:
         path = f"{root}/{name}"
         schemas[name] = df.schema
-        sinks.publish(df, path, parts)
+        sinks.publish(df, path, parts, scope=covered(parts))
         n = read_back(name, parts).where(F.col(parts[0]) == F.lit(day)).count()
         log.append((step, path, n))
 
     # 1. usage and report
     usage = usage_ops.device_usage(f.radio_sessions, f.iot_registry, f.circle_registry, day)
     write("iot_usage", usage, "device_usage", ["day", "circle_lsr"])
-    report = usage_ops.circle_report(read_back("device_usage", ["day", "circle_lsr"]).where(F.col("day") == day), day, None)
+    report = usage_ops.circle_report(read_back("device_usage", ["day", "circle_lsr"]).where(F.col("day") == day), day)
     write("iot_report", report.withColumn("day", F.lit(day)), "iot_circle_report", ["day"])
 
     # 2. cells

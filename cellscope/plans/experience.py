@@ -13,7 +13,7 @@ from cellscope.operators import cells as cell_ops
 from cellscope.operators import experience as ops
 from cellscope.plans.cells import DECODED_CTE, HOURLY_CTE
 from cellscope.plans.feeds import Feeds, circle_slug, cohort_circle, latest_day
-from cellscope.session import table_dir
+from cellscope.session import shared_dir, table_dir
 from cellscope.sources import sinks
 
 
@@ -33,7 +33,8 @@ def cohort_sessions(
     """The cohort's hourly sessions of one circle and day, unpacked and tagged; appended as an extract."""
     f = Feeds(spark, data_dir)
     _, slug, day = _params(f, circle, day)
-    out = ops.cohort_sessions(f.hourly_sessions, f.cohort, slug, day)
+    shared_dir(spark)
+    out = ops.cohort_sessions(f.hourly_sessions, f.cohort, slug, day).checkpoint()  # written and returned
     out.write.mode("append").parquet(extract_dir or table_dir(spark, "cohort_sessions_extract", data_dir))
     return out
 
@@ -146,7 +147,8 @@ def network_experience_summary(spark: SparkSession, data_dir: str, summary_table
     flagged = ops.flag_throughput(rollup, _network_throughput(f), keys=keys)
     out = ops.summary(flagged, group=("circle", "partition_date", "imsi")).select(*ops.summary_columns())
     table = summary_table or table_dir(spark, "network_experience_summary", data_dir)
-    version, attempt = sinks.publish(out, table, ["circle", "partition_date"])
+    covered = sinks.with_known_scope(f.hourly_sessions.select("circle", "partition_date").distinct(), table)
+    version, attempt = sinks.publish(out, table, ["circle", "partition_date"], scope=covered)
     # Return what was written rather than computing the summary a second time.
     return sinks.read_written(spark, table, out.schema, version, attempt).select(*ops.summary_columns())
 

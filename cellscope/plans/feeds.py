@@ -74,7 +74,7 @@ def circle_slug(circle_registry: DataFrame, code: str) -> str:
 
 def busiest_subscriber(features: DataFrame) -> int:
     """The subscriber with the most feature rows (ties: lowest IMSI)."""
-    row = features.groupBy("imsi").count().orderBy(F.col("count").desc(), F.col("imsi")).first()
+    row = features.where(F.col("imsi").isNotNull()).groupBy("imsi").count().orderBy(F.col("count").desc(), F.col("imsi")).first()
     if row is None:
         raise ValueError("no usable sessions")
     return int(row["imsi"])

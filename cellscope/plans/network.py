@@ -120,6 +120,11 @@ def cohort_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_ids(Feeds(spark, data_dir).cohort)
 
 
+def cell_movement_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How subscribers move from cell to cell each day."""
+    return mobility.cell_movement_flows(Feeds(spark, data_dir).radio_sessions)
+
+
 def radio_sessions_clean(
     spark: SparkSession, data_dir: str, clean_table: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
@@ -133,10 +138,11 @@ def radio_sessions_clean(
     clean = network.deduplicate_sessions(s)
     keys = ["partition_date", "circle"]
     table = clean_table or table_dir(spark, "radio_sessions_clean", data_dir)
-    version, attempt = sinks.publish(clean, table, keys)
+    covered = sinks.with_known_scope(s.select(*keys).distinct(), table)
+    version, attempt = sinks.publish(clean, table, keys, scope=covered)
     written = sinks.read_written(spark, table, clean.schema, version, attempt).select(*clean.columns)
     bad = written.where(~F.col("usable_for_usage"))
-    sinks.publish(bad, quarantine or table_dir(spark, "radio_sessions_quarantine", data_dir), keys, scope=written)
+    sinks.publish(bad, quarantine or table_dir(spark, "radio_sessions_quarantine", data_dir), keys, scope=covered)
     return written
 
 

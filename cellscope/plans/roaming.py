@@ -64,13 +64,25 @@ def roaming_alerts_backfill(
     :func:`cellscope.sources.sinks.read_current`).
     """
     events = Feeds(spark, data_dir).roaming_lu_events
+    days = None if days is None else list(days)
     hist = ops.alerts_history(events, days=days, min_attempts=min_attempts)
     out = hist.withColumn("day", date_of_seconds(F.unix_seconds("slot15")))
     table = history_table or table_dir(spark, "roaming_alert_history", data_dir)
-    version, attempt = sinks.publish(out, table, ["day"])
+    if days is None:
+        # A partition can hold slots of its own day and, by a fast clock, of the next.
+        days_held = events.select(F.explode(F.array("partition_date", F.date_add(F.to_date("partition_date"), 1).cast("string"))).alias("day"))
+        covered = sinks.with_known_scope(days_held.distinct(), table)
+    else:
+        covered = spark.createDataFrame([(d,) for d in days], "day string")
+    version, attempt = sinks.publish(out, table, ["day"], scope=covered)
     return sinks.read_written(spark, table, out.schema, version, attempt).select(*ops.ALERT_COLUMNS)
 
 
+def roaming_incidents(spark: SparkSession, data_dir: str, min_attempts: int = 50) -> DataFrame:
+    """Each partner's flagged slots joined into incidents with start, end, alerts and traffic, over every day."""
+    return ops.incidents(ops.alerts_history(Feeds(spark, data_dir).roaming_lu_events, min_attempts=min_attempts))
+
+
 def roaming_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partner slot KPIs next to the same slot a day earlier, with attempt ratios and rate changes."""
     return ops.day_over_day(ops.slot_kpis(Feeds(spark, data_dir).roaming_lu_events))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellscope.plans.feeds import Feeds
 from cellscope.session import output_dir
 from cellscope.sources import schemas
+from cellscope.sources.tables import table_path
 from cellscope.streaming import jobs
 
 
@@ -23,7 +24,15 @@ def _home(spark: SparkSession, name: str, source: str) -> str:
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, max_files: int | None) -> DataFrame:
-    return jobs.read_feed_stream(spark, data_dir, schemas.TABLES[name], f"{name}.parquet", max_files)
+    """A feed as a stream: its folder of part files, or the file of that name that ``data_dir`` holds.
+
+    Spark streams folders only, so a one-file feed is picked by name.
+    """
+    path, schema = table_path(data_dir, name), schemas.TABLES[name]
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if any(f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
+        return jobs.read_feed_stream(spark, data_dir, schema, f"{name}.parquet", max_files)
+    return jobs.read_feed_stream(spark, path, schema, None, max_files)
 
 
 def roaming_slot_stream(spark: SparkSession, data_dir: str, home: str | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellscope.operators import usage as ops
 from cellscope.plans.feeds import Feeds, latest_day
-from cellscope.session import table_dir
+from cellscope.session import shared_dir, table_dir
 from cellscope.sources import schemas, sinks
 
 
@@ -34,8 +34,9 @@ def iot_daily_usage(
     f = Feeds(spark, data_dir)
     sessions = f.radio_sessions
     day = day or latest_day(sessions)
-    usage = ops.device_usage(sessions, f.iot_registry, f.circle_registry, day, circles)
     table = usage_table or table_dir(spark, "device_usage", data_dir)
+    shared_dir(spark)
+    usage = ops.device_usage(sessions, f.iot_registry, f.circle_registry, day, circles).checkpoint()  # written and returned
     sinks.append_partitioned(usage, table, ["day", "circle_lsr"], fmt="orc", files=1)
     return usage
 
@@ -105,7 +106,7 @@ SELECT circle_lsr, count(DISTINCT imsi) AS cnt_imsi,
        count_if(total_usage_bytes / 1048576.0 > 4 AND total_usage_bytes / 1048576.0 <= 5) AS "range_4-5",
        count_if(total_usage_bytes / 1048576.0 > 5) AS range_more_than_5_mb
 FROM u WHERE day = (SELECT day FROM p)
-GROUP BY circle_lsr ORDER BY circle_lsr LIMIT 1000
+GROUP BY circle_lsr ORDER BY circle_lsr
 """
 )
 
@@ -246,6 +247,7 @@ def iot_usage_upsert(
     day present and every registered circle. Returns the current table.
     """
     f = Feeds(spark, data_dir)
+    days, circles = (None if x is None else list(x) for x in (days, circles))
     table = usage_table or table_dir(spark, "device_usage_merged", data_dir)
     sessions = f.radio_sessions
     if days is not None:
@@ -271,6 +273,7 @@ IOT_USAGE_UPSERT_SQL = "WITH" + ALL_DAYS_USAGE_CTE + "SELECT imsi, total_usage_b
 def iot_usage_day_pivot(spark: SparkSession, data_dir: str, days: Iterable[str] | None = None) -> DataFrame:
     """The circle report in columns per day: devices and GiB for each listed day (default: every day)."""
     f = Feeds(spark, data_dir)
+    days = None if days is None else list(days)
     if days is None:
         # The list of load days is short (one per day); it fixes the pivot columns.
         days = sorted(r[0] for r in f.radio_sessions.select("partition_date").distinct().collect())

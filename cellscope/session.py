@@ -55,16 +55,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables, checkpoints and stream state below it, so that
     every executor sees them and they survive the loss of an executor. When
-    the setting is missing, a ``cellscope-shared`` folder below the SQL
-    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is
-    used and recorded as the session's checkpoint folder.
+    the setting is missing, a local session uses a ``cellscope-shared`` folder
+    below its SQL warehouse; on a cluster that is an error, because the
+    warehouse may lie on one machine's disk.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(f"{CHECKPOINT_KEY} is not set: name a shared folder or pass an explicit location")
+        if not warehouse or not sc.master.split("[")[0] == "local":
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set: name a folder that the driver and all executors share")
         path = warehouse.rstrip("/") + "/cellscope-shared"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)

@@ -25,6 +25,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,6 +122,18 @@ def _scopes(spark: SparkSession, root: str, schema, scope_cols: Sequence[str]) -
     return scopes.join(chosen, [VERSION, ATTEMPT], "left_semi")
 
 
+def with_known_scope(scope: DataFrame, root: str) -> DataFrame:
+    """``scope`` and every scope key that the table at ``root`` has so far.
+
+    For runs over a whole feed: what they no longer produce must go from the table too.
+    """
+    try:
+        known = _scopes(scope.sparkSession, root, scope.schema, scope.columns)
+    except AnalysisException:  # no version yet
+        return scope.distinct()
+    return scope.union(known.select(*scope.columns)).distinct()
+
+
 def _data(spark: SparkSession, root: str, schema) -> DataFrame:
     data_schema = T.StructType(
         [*schema.fields, T.StructField(VERSION, T.LongType()), T.StructField(ATTEMPT, T.StringType())]

@@ -44,13 +44,6 @@ def read_csv_text(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
-def days_filter(column: str, days: str | Iterable[str]):
-    """Predicate selecting one day or a set of days of a text day column."""
-    if isinstance(days, str):
-        return F.col(column) == F.lit(days)
-    return F.col(column).isin(list(days))
-
-
 def circle_day_sessions(
     sessions: DataFrame, registry: DataFrame, day: str, circles: Iterable[str]
 ) -> DataFrame:

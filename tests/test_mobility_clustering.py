@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cellscope.functions.geo import haversine_m
-from cellscope.functions.hours import hour_span, hour_signature, merged_hours
+from cellscope.functions.hours import hour_span
 from cellscope.operators import clustering, mobility
 from helpers import hourly, sessions, utc
 
@@ -21,10 +21,6 @@ def test_haversine_known_distance_symmetry_and_nulls(spark):
 def test_hour_codecs(spark):
     df = spark.createDataFrame([(9, 11), (23, 1), (None, 3)], "a int, b int")
     assert [r[0] for r in df.select(hour_span("a", "b")).collect()] == [[9, 10, 11], [], None]
-    lists = spark.createDataFrame([(1, [3, 1]), (1, [1, 2]), (1, None)], "k int, h array<int>")
-    assert lists.groupBy("k").agg(merged_hours("h")).first()[1] == [1, 2, 3]
-    sig = spark.createDataFrame([([23, 0, 9, 9],), ([],), ([26],)], "h array<int>")
-    assert [r[0] for r in sig.select(hour_signature("h")).collect()] == ["AJJX", "", None]
 
 
 def test_signatures_keep_repeated_rows(spark):

@@ -37,7 +37,7 @@ def test_histogram_covers_every_positive_row(spark, sf001):
 
     u = jobs.all_days_usage(spark, sf001)
     day = u.agg(F.max("day")).first()[0]
-    report = usage.circle_report(u, day, None).collect()
+    report = usage.circle_report(u, day).collect()
     rows = u.where(F.col("day") == day)
     positive = {r.circle_lsr: r["count"] for r in rows.where("total_usage_bytes > 0").groupBy("circle_lsr").count().collect()}
     for r in report:
