@@ -3,7 +3,7 @@
 Documents are encoded in ascending order of their ids, each followed by an end
 token, and their ids run on through sequences of equal length. A file is an Arrow
 IPC file whose record batches hold two fixed-size-list columns: ``ids``, and a
-``mask`` that is 1 for tokens of a text, 2 for an end token and 0 for padding. All
+``mask`` of bits that are true for tokens and false for padding. All
 batches but a file's last have the same number of sequences, so sequence ``i`` is
 found by a division and read from a memory map as it lies there. Next to it,
 ``<part>.docs.arrow`` lists the documents of the file with their token counts.
@@ -34,7 +34,6 @@ from cellscope.session import output_dir
 
 LENGTH, PER_BATCH = 2048, 256
 END = 0
-PADDING, TOKEN, DOCUMENT_END = 0, 1, 2
 # Chunks that a Python worker remembers, about 200 bytes each.
 REMEMBERED = 1_000_000
 
@@ -94,40 +93,36 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class SequenceWriter:
-    """Writes a stream of ids and mask values as sequences of ``length``, padding the last one."""
+    """Writes a stream of ids as sequences of ``length``, padding the last one."""
 
     def __init__(self, sink, kind: np.dtype, length: int) -> None:
-        self.length, self.ids, self.mask, self.held = length, [], [], 0
-        number = pa.from_numpy_dtype(kind)
-        self.schema = pa.schema([("ids", pa.list_(number, length)), ("mask", pa.list_(pa.uint8(), length))])
-        self.kind, self.writer = kind, pa.ipc.new_file(sink, self.schema)
+        self.kind, self.length, self.ids, self.held = kind, length, [], 0
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
+        self.writer = pa.ipc.new_file(sink, self.schema)
 
     def add(self, ids: np.ndarray) -> None:
-        """Append one document's ids, the last being its end token."""
-        mask = np.full(len(ids), TOKEN, np.uint8)
-        mask[-1] = DOCUMENT_END
+        """Append one document's ids."""
         self.ids.append(ids)
-        self.mask.append(mask)
         self.held += len(ids)
-        if self.held >= self.length * PER_BATCH:
-            self._write(self.held // (self.length * PER_BATCH) * PER_BATCH)
-
-    def _write(self, sequences: int) -> None:
-        ids, mask, n = np.concatenate(self.ids), np.concatenate(self.mask), sequences * self.length
-        for at in range(0, n, self.length * PER_BATCH):
-            stop = min(n, at + self.length * PER_BATCH)
-            arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x[at:stop]), self.length) for x in (ids, mask)]
+        full = self.held // (self.length * PER_BATCH) * self.length * PER_BATCH
+        if full:
+            ids = np.concatenate(self.ids)
+            self._write(ids[:full])
+            self.ids, self.held = [ids[full:]], len(ids) - full
+
+    def _write(self, ids: np.ndarray) -> None:
+        for at in range(0, len(ids), self.length * PER_BATCH):
+            part = ids[at : at + self.length * PER_BATCH]
+            gap = -len(part) % self.length
+            mask = np.arange(len(part) + gap) < len(part)
+            part = np.concatenate([part, np.zeros(gap, self.kind)])
+            arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (part, mask)]
             self.writer.write_batch(pa.record_batch(arrays, schema=self.schema))
-        self.ids, self.mask, self.held = [ids[n:]], [mask[n:]], len(ids) - n
 
     def close(self) -> None:
-        """Pad and write what is left."""
+        """Write what is left."""
         if self.held:
-            gap = -self.held % self.length
-            self.ids.append(np.zeros(gap, self.kind))
-            self.mask.append(np.full(gap, PADDING, np.uint8))
-            self.held += gap
-            self._write(self.held // self.length)
+            self._write(np.concatenate(self.ids))
         self.writer.close()
 
 
@@ -174,11 +169,11 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, target: str, length:
 
 
 def sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence of a local file, as views of the mapped file."""
+    """Ids and mask of one sequence of a local file; the ids are a view of the mapped file."""
     with pa.memory_map(path) as source:
         batch = pa.ipc.open_file(source).get_batch(number // PER_BATCH)
         at = number % PER_BATCH
-        return tuple(batch.column(c)[at].values.to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
+        return batch.column("ids")[at].values.to_numpy(zero_copy_only=True), batch.column("mask")[at].values.to_numpy(zero_copy_only=False)
 
 
 def read_documents(path: str) -> Iterator[tuple[object, np.ndarray]]:
@@ -189,21 +184,17 @@ def read_documents(path: str) -> Iterator[tuple[object, np.ndarray]]:
     with source(".arrow") as data, source(".docs.arrow") as listed:
         sequences, index = pa.ipc.open_file(data), pa.ipc.open_file(listed)
 
-        def found() -> Iterator[np.ndarray]:
-            held = []
-            for i in range(sequences.num_record_batches):
-                batch = sequences.get_batch(i)
-                ids, mask = (batch.column(c).flatten().to_numpy() for c in ("ids", "mask"))
-                at = 0
-                for stop in np.flatnonzero(mask == DOCUMENT_END) + 1:
-                    yield np.concatenate([*held, ids[at:stop]])
-                    held, at = [], stop
-                held.append(ids[at : np.count_nonzero(mask)])
-
-        ids = found()
+        ids = (sequences.get_batch(i).column("ids").flatten().to_numpy() for i in range(sequences.num_record_batches))
+        held = np.empty(0, np.uint16)
         for i in range(index.num_record_batches):
-            for doc in index.get_batch(i).column("doc_id"):
-                yield doc.as_py(), next(ids)
+            batch = index.get_batch(i)
+            for doc, size in zip(batch.column("doc_id").to_pylist(), batch.column("n_tokens").to_pylist()):
+                pieces, missing = [], size
+                while missing:
+                    held = held if len(held) else next(ids)
+                    pieces.append(held[:missing])
+                    held, missing = held[missing:], missing - len(pieces[-1])
+                yield doc, pieces[0] if len(pieces) == 1 else np.concatenate(pieces)
 
 
 def read_tokens(spark: SparkSession, parts: DataFrame, id_type: str = "long") -> DataFrame:

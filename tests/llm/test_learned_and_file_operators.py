@@ -141,7 +141,7 @@ def test_token_files_round_trip(spark, corpus, scratch):
         assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [token_files.END]
     stream = np.concatenate([ids for _, ids in token_files.read_documents(parts[0].path)])
     ids, mask = token_files.sequence(parts[0].path + ".arrow", 1)
-    assert ids.tolist() == stream[64:128].tolist() and (mask > 0).all()
+    assert ids.tolist() == stream[64:128].tolist() and mask.all()
 
 
 @pytest.mark.skipif(not VOCABULARY, reason="TOKENIZER_DIR names no vocabularies")
