@@ -8,8 +8,8 @@ reference and the number of tokens that it takes once expanded. The template is
     <|turn|>role<|body|>content<|end|>
 
 Control strings start with ``<|``. Inside texts and roles a backslash is put
-before every backslash and between ``<`` and ``|``, so texts never hold a
-control string and :func:`unescape` restores them exactly.
+before every backslash and bar, so neither a text nor two texts side by side ever
+hold a control string, and :func:`unescape` restores them exactly.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ PARTS = "array<struct<kind:string,text:string,ref:string,units:int>>"
 def escape(text) -> Column:
     """Make control strings in a text harmless; NULL counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text) -> Column:
