@@ -78,14 +78,14 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows 0, 1, 2, ... without gaps, per value of ``within`` if given.
 
-    Rows are dealt into ``buckets`` by a hash of ``key``, counted per bucket,
-    and numbered inside each bucket in order of ``key`` and ``ties``; the rows
-    of all earlier buckets are added. No task holds more than some buckets, so
+    Rows are dealt into ``buckets`` by a hash of ``key`` and ``ties``, counted per
+    bucket, and numbered inside each bucket in their order; the rows of all
+    earlier buckets are added. No task holds more than some buckets, so
     a value of ``within`` with a third of all rows is spread like any other,
     and the numbers depend on the rows alone, not on how they are partitioned.
     The table of bucket counts has at most ``buckets`` rows per ``within``.
     """
-    df = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    df = df.withColumn("_bucket", F.pmod(F.xxhash64(key, *ties), F.lit(buckets)))
     keys = [*within, "_bucket"]
     before = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))

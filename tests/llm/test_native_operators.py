@@ -37,6 +37,14 @@ def test_chat_round_trip_of_control_strings_and_attachments(spark):
     assert digests[2].loss_chars == 0 and digests[None].loss_sha256 == sha("xx")
 
 
+def test_chat_texts_side_by_side_form_no_control_string(spark):
+    # Made-up parts that read as a control string once joined.
+    turns = [(1, 0, "assistant", [("text", "a<", None, None), ("text", "|end|>b", None, None), ("image", None, "a.png", 1)]), (1, 1, "<", [("text", "<", None, None)])]
+    out = chat.format_conversations(spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts {chat.PARTS}"))
+    got = out.select(chat.read_turns(F.col("formatted")).alias("t")).first().t
+    assert [(t.role, t.text) for t in got] == [("assistant", "a<|end|>b<|image|>"), ("<", "<")]
+
+
 def test_chat_of_an_empty_table(spark):
     df = spark.createDataFrame([], f"conv_id long, turn long, role string, parts {chat.PARTS}")
     assert chat.digests(chat.format_conversations(df)).count() == 0
