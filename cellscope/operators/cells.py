@@ -355,3 +355,23 @@ def throughput_with_versions(throughput: DataFrame, history: DataFrame) -> DataF
         throughput["ne_id"], throughput["ipthruavg_kbps"], dim["ecgi"], dim["end_cell_id"], dim["band"],
         dim["sectorName"], dim["valid_from"],
     )
+
+
+def silent_cells(dimensions: DataFrame, sessions: DataFrame, hourly: DataFrame, counters: DataFrame) -> DataFrame:
+    """Cells of each day's inventory without a session or counter that day, and when they were last active.
+
+    ``dimensions`` are the decoded inventories of all circles and days. Sessions
+    name a cell by its global id, counters by network element and cell number.
+    """
+    seen = [df.select("partition_date", "end_cell_id").where(F.col("end_cell_id").isNotNull()).distinct() for df in (sessions, hourly)]
+    served = seen[0].union(seen[1]).distinct().withColumn("served", F.lit(True))
+    counted = counters.select("partition_date", "ne_name", "cnum").distinct().withColumn("counted", F.lit(True))
+    rows = dimensions.where(F.col("end_cell_id").isNotNull()).select("circle_code", "partition_date", "end_cell_id", "ne_name", "cnum")
+    cells = rows.join(counted, ["partition_date", "ne_name", "cnum"], "left").groupBy("circle_code", "partition_date", "end_cell_id").agg(
+        F.array_sort(F.collect_set("ne_name")).alias("ne_names"), F.count("counted").alias("counted")
+    )
+    cells = cells.join(served, ["partition_date", "end_cell_id"], "left")
+    active = (F.col("counted") > 0) | F.col("served").isNotNull()
+    earlier = Window.partitionBy("circle_code", "end_cell_id").orderBy("partition_date").rowsBetween(Window.unboundedPreceding, -1)
+    dated = cells.select("*", active.alias("active"), F.max(F.when(active, F.col("partition_date"))).over(earlier).alias("last_active_day"))
+    return dated.where(~F.col("active")).select("circle_code", F.col("partition_date").alias("day"), "end_cell_id", "ne_names", "last_active_day")

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.functions.text import digits_to_long, packed_item, packed_number
+from cellscope.functions.text import decimal_number, digits_to_long, packed_item, packed_number
 from cellscope.operators.common import sum0, top_per_group
 
 # Environment labels as delivered, and the codes used in output column names.
@@ -88,10 +88,13 @@ def coverage_duration() -> Column:
     return F.col("rsrp_data_good_duration") + F.col("rsrp_data_average_duration") + F.col("rsrp_data_poor_duration")
 
 
-def cell_hours(sessions: DataFrame, extra: Sequence[str] = (), cluster_by: Sequence[str] | None = None) -> DataFrame:
+def cell_hours(
+    sessions: DataFrame, extra: Sequence[str] = (), cluster_by: Sequence[str] | None = None, env: str | None = None
+) -> DataFrame:
     """Per subscriber, cell, day, hour and environment: six duration and session sums (0 if none).
 
-    ``extra`` adds grouping columns in front (such as the circle).
+    ``extra`` adds grouping columns in front (such as the circle). ``env`` names a
+    column that takes the place of the environment code; every row then counts.
 
     ``cluster_by`` (a subset of the keys, such as the cell-hour) hash-partitions
     the rows on those columns first, so the rollup and a following join on the
@@ -99,11 +102,11 @@ def cell_hours(sessions: DataFrame, extra: Sequence[str] = (), cluster_by: Seque
     shuffles twice but keeps the join's input a plain shuffle stage, which
     adaptive execution can split when one cell-hour is hot.
     """
-    s = environment_code(sessions)
+    s = environment_code(sessions) if env is None else sessions.withColumn("env", F.col(env))
     if cluster_by is not None:
         s = s.repartition(*[F.col(c) for c in cluster_by])
     if "misc1_split" in s.columns:
-        bad_voice = F.get(F.col("misc1_split"), BAD_VOICE_ITEM).try_cast("double")
+        bad_voice = decimal_number(F.get(F.col("misc1_split"), BAD_VOICE_ITEM))
     else:
         bad_voice = packed_number("misc1", BAD_VOICE_ITEM)
     return s.groupBy(*extra, *ROLLUP_KEYS).agg(
@@ -218,6 +221,74 @@ def bad_experience_pct(summary_df: DataFrame, extra: Sequence[str] = ()) -> Data
     return summary_df.select(*cols, *extra)
 
 
+# Below this hourly throughput, data is bad in the shares by in and out tag.
+TAG_KBPS = 2048.0
+TAG_MEASURES = {"hsi": "total_rrc_duration", "coverage": "total_rrc_duration_rsrp", "voice": "voice_duration"}
+
+
+def tagged_experience_pct(sessions: DataFrame, throughput: DataFrame) -> DataFrame:
+    """Seconds and bad shares of data, coverage and voice per circle, day and subscriber, by in and out tag.
+
+    Takes unpacked sessions and throughput, both with ``circle``. Every session
+    counts, whatever its environment. Percentages have one decimal and are NULL
+    without seconds to divide by; bad coverage can exceed coverage, whose NULL parts void a row.
+    """
+    keys = ("circle", "partition_date", "hour", "end_cell_id")
+    flagged = flag_throughput(cell_hours(sessions, extra=("circle",), env="env_tag"), throughput, low=TAG_KBPS, keys=keys)
+    bad = {
+        "hsi": F.when(F.col("low_1m"), F.col("total_rrc_duration")),
+        "coverage": F.col("bad_rsrp_rrc_duration_rsrp"),
+        "voice": F.col("voice_any_condition_duration"),
+    }
+    sums, shares = [], {}
+    for tag in ("in", "out"):
+        here = F.col("env") == tag
+        for name, column in TAG_MEASURES.items():
+            sums.append(sum0(F.when(here, F.col(column))).alias(f"{tag}_{name}_sec"))
+            zero = F.lit(0.0) if name == "voice" else F.lit(0).cast("long")
+            sums.append(F.coalesce(F.sum(F.when(here, bad[name])), zero).alias(f"{tag}_bad_{name}_sec"))
+            share = F.try_divide(F.col(f"{tag}_bad_{name}_sec").cast("double") * 100, F.col(f"{tag}_{name}_sec"))
+            shares[f"{tag}_bad_{'cv' if name == 'coverage' else name}_pct"] = F.round(share, 1)
+    out = flagged.groupBy("circle", "partition_date", "imsi").agg(*sums).withColumns(shares)
+    tagged = [c for tag in ("in_", "out_") for c in out.columns[3:] if c.startswith(tag)]
+    return out.select("circle", "partition_date", "imsi", *tagged)
+
+
+def cell_impact(hourly: DataFrame, throughput: DataFrame) -> DataFrame:
+    """Cells of every circle and day ranked by the subscribers they served badly.
+
+    A subscriber is harmed by data seconds in an hour of low throughput, by
+    seconds at poor signal or by bad voice. Rows are first reduced per subscriber,
+    cell and hour, so a busy cell is spread over tasks until only its subscribers are left to count.
+    """
+    place = ["circle", "partition_date", "end_cell_id"]
+    slow = throughput.where(F.col("ipthruavg_kbps") < LOW_KBPS).select(*place, "hour").distinct().withColumn("slow", F.lit(True))
+    voice, poor, data = packed_number("misc1", BAD_VOICE_ITEM), F.col("rsrp_data_poor_duration"), F.col("tot_duration")
+    rows = hourly.where(F.col("imsi").isNotNull() & F.col("end_cell_id").isNotNull())
+    hours = rows.groupBy(*place, "hour", "imsi").agg(
+        sum0(data).alias("hsi_sec"),
+        sum0(poor).alias("poor_sec"),
+        F.coalesce(F.sum(voice), F.lit(0.0)).alias("bad_voice_sec"),
+        F.coalesce(F.max(data) > 0, F.lit(False)).alias("used"),
+        F.coalesce(F.greatest(F.max(poor), F.max(voice)) > 0, F.lit(False)).alias("poor_service"),
+    )
+    hours = hours.join(slow, [*place, "hour"], "left").withColumn("slow", F.coalesce("slow", F.lit(False)))
+    people = hours.groupBy(*place, "imsi").agg(
+        F.sum("hsi_sec").alias("hsi_sec"),
+        sum0(F.when(F.col("slow"), F.col("hsi_sec"))).alias("slow_sec"),
+        F.sum("poor_sec").alias("poor_sec"),
+        F.sum("bad_voice_sec").alias("bad_voice_sec"),
+        F.bool_or(F.col("poor_service") | (F.col("slow") & F.col("used"))).alias("harmed"),
+    )
+    cells = people.groupBy(*place).agg(
+        F.count("*").alias("subscribers"),
+        F.count_if("harmed").alias("harmed"),
+        *[F.sum(c).alias(c) for c in ("hsi_sec", "slow_sec", "poor_sec", "bad_voice_sec")],
+    )
+    rank = Window.partitionBy("circle", "partition_date").orderBy(F.desc("harmed"), "end_cell_id")
+    return cells.withColumn("impact_rank", F.row_number().over(rank))
+
+
 def cell_dwell(sessions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Connected seconds per subscriber, cell, day and environment (NULL when all NULL)."""
     return environment_code(sessions).groupBy(*extra, "imsi", "end_cell_id", "partition_date", "env").agg(

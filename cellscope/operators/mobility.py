@@ -153,3 +153,49 @@ def cell_movement_flows(sessions: DataFrame) -> DataFrame:
         F.sum("n").alias("moves"), F.count("*").alias("subscribers"), (F.sum("gap_us") / F.sum("n") / 1_000_000).alias("mean_gap_s")
     )
     return flows.withColumn("out_share", F.col("moves") / F.sum("moves").over(Window.partitionBy("day", "from_cell")))
+
+
+def subscriber_journeys(sessions: DataFrame) -> DataFrame:
+    """Distance travelled and changes of cell and circle per subscriber and UTC day.
+
+    Sessions are ordered by start time, then id; re-delivered copies count once.
+    Sessions without a cell, or without a usable position, are skipped where
+    cells or positions are compared. Days are worked through hour by hour and
+    the hours then joined end to end, so a subscriber with a large share of all
+    sessions is spread over tasks.
+    """
+    lat, lon = F.col("end_latitude"), F.col("end_longitude")
+    located = lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0))
+    s = sessions.where(F.col("imsi").isNotNull()).select(
+        "imsi", "start_time", "session_id", "circle", F.col("end_cell_id").alias("cell"), F.when(located, F.struct(lat.alias("lat"), lon.alias("lon"))).alias("place")
+    ).distinct()
+    s = s.withColumns({"day": utc_day("start_time"), "hour": utc_hour("start_time"), "at": F.struct("start_time", "session_id")})
+    tracked = ("circle", "cell", "place")
+
+    def changes(last: dict, first: dict) -> list:
+        """Circle change, cell change and distance between what came last and what comes first after it."""
+        moved = [F.coalesce(last[c] != first[c], F.lit(False)).cast("long") for c in ("circle", "cell")]
+        a, b = last["place"], first["place"]
+        return [*moved, F.coalesce(haversine_m(a["lat"], a["lon"], b["lat"], b["lon"]), F.lit(0.0))]
+
+    measures = ("circle_changes", "cell_changes", "distance_m")
+    order = Window.partitionBy("imsi", "day", "hour").orderBy("start_time", "session_id").rowsBetween(Window.unboundedPreceding, -1)
+    steps = s.select("*", *[F.last(c, ignorenulls=True).over(order).alias(f"last_{c}") for c in tracked])
+    inside = changes({c: F.col(f"last_{c}") for c in tracked}, {c: F.col(c) for c in tracked})
+    steps = steps.withColumns(dict(zip(measures, inside)))
+    known = {c: F.when(F.col(c).isNotNull(), F.col("at")) for c in tracked}
+    hours = steps.groupBy("imsi", "day", "hour").agg(
+        F.count("*").alias("sessions"),
+        *[F.sum(m).alias(m) for m in measures],
+        *[F.min_by(c, known[c]).alias(f"first_{c}") for c in tracked],
+        *[F.max_by(c, known[c]).alias(f"last_{c}") for c in tracked],
+    )
+    earlier = Window.partitionBy("imsi", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("*", *[F.last(f"last_{c}", ignorenulls=True).over(earlier).alias(f"before_{c}") for c in tracked])
+    between = changes({c: F.col(f"before_{c}") for c in tracked}, {c: F.col(f"first_{c}") for c in tracked})
+    return hours.groupBy("imsi", "day").agg(
+        F.sum("sessions").alias("sessions"),
+        F.min_by("first_circle", "hour").alias("first_circle"),
+        F.max_by("last_circle", "hour").alias("last_circle"),
+        *[F.sum(F.col(m) + b).alias(m) for m, b in zip(measures, between)],
+    )

@@ -189,6 +189,13 @@ def counter_inventory_match(spark: SparkSession, data_dir: str, day: str | None
     return ops.counter_match(tp, dims)
 
 
+def silent_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every circle and snapshot that carried no session and sent no counters that day."""
+    f = Feeds(spark, data_dir)
+    dims = ops.all_circle_dimensions(f.cell_inventory, f.circle_registry, None)
+    return ops.silent_cells(dims, f.radio_sessions, f.hourly_sessions, f.cell_counters)
+
+
 # ---------------------------------------------------------------------------
 # snapshots
 

@@ -163,6 +163,19 @@ def network_bad_experience_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bad_experience_pct(summary, extra=("circle",))
 
 
+def in_out_experience_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad data, coverage and voice shares of the cohort in every circle and day, by in and out tag."""
+    f = Feeds(spark, data_dir)
+    sessions = _network_sessions(f).join(ops.cohort_ids(f.cohort).select("imsi"), "imsi")
+    return ops.tagged_experience_pct(sessions, _network_throughput(f))
+
+
+def cell_experience_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells ranked by how many subscribers had slow data, poor signal or bad voice on them, per circle and day."""
+    f = Feeds(spark, data_dir)
+    return ops.cell_impact(_network_sessions(f), _network_throughput(f))
+
+
 def network_most_used_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most-used cell per environment for every subscriber of every circle and day."""
     f = Feeds(spark, data_dir)

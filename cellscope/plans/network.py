@@ -125,6 +125,11 @@ def cell_movement_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.cell_movement_flows(Feeds(spark, data_dir).radio_sessions)
 
 
+def subscriber_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each subscriber travelled per day, and how often they changed cell and circle."""
+    return mobility.subscriber_journeys(Feeds(spark, data_dir).radio_sessions)
+
+
 def radio_sessions_clean(
     spark: SparkSession, data_dir: str, clean_table: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
