@@ -3,8 +3,8 @@
 Single-subscriber clustering uses Spark ML (``KMeans``,
 ``ClusteringEvaluator``). The network-wide variant fits one model per
 subscriber and day at once with Lloyd's algorithm written as DataFrame
-joins and aggregations, so a subscriber with a huge share of the sessions is
-split across tasks like any other skewed key.
+joins and aggregations; a subscriber with a huge share of the sessions is
+dealt into parts that are summed up separately.
 """
 
 from __future__ import annotations
@@ -229,6 +229,10 @@ def exact_silhouette(rows: DataFrame, cols: Sequence[str] = FEATURES) -> DataFra
 # one model per subscriber and day, fitted together
 
 
+# Points of one group that a task takes at a time.
+PART_ROWS = 500_000
+
+
 def per_group_kmeans(
     features: DataFrame,
     group: Sequence[str] = ("imsi", "partition_date"),
@@ -236,6 +240,7 @@ def per_group_kmeans(
     seed: int = 1,
     max_iter: int = 20,
     tol: float = 1e-4,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Lloyd's k-means fitted separately for every group, all groups in one job per iteration.
 
@@ -245,11 +250,13 @@ def per_group_kmeans(
     one array), assigns the nearest, and averages per (group, cluster). A
     group stops once none of its centres moves more than ``tol``, so the work
     of an iteration shrinks as groups converge; all stop after ``max_iter``
-    rounds. New centres are checkpointed every round, so a lost executor
-    never replays earlier rounds. A group holding a large share of the points is a
-    skewed join key, which adaptive execution splits.
+    rounds, and groups that were still moving then have ``converged`` false. New
+    centres are checkpointed every round, so a lost executor never replays
+    earlier rounds. A group of many points is dealt into parts of about
+    ``PART_ROWS`` points: its centres go to every part, and the sums of its
+    parts are added up, so one subscriber with a large share of all points keeps many tasks busy.
 
-    Returns one row per (group, cluster): centre coordinates and members.
+    Returns one row per (group, cluster): centre coordinates, members and ``converged``.
     """
     shared_dir(features.sparkSession)
     g = list(group)
@@ -267,7 +274,8 @@ def per_group_kmeans(
         packed = cent.groupBy(*g).agg(
             F.collect_list(F.struct("cluster", *[f"c_{c}" for c in cols])).alias("cs")
         )
-        joined = pts.join(packed, g)
+        packed = packed.join(parts, g).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+        joined = pts.join(packed, [*g, "part"])
 
         def dist(c):
             d = None
@@ -280,12 +288,16 @@ def per_group_kmeans(
         return joined.withColumn("assigned", best)
 
     def means(assigned: DataFrame) -> DataFrame:
-        return assigned.groupBy(*g, F.col("assigned").alias("cluster")).agg(
-            *[F.avg(c).alias(f"c_{c}") for c in cols], F.count(F.lit(1)).alias("members")
+        sums = assigned.groupBy(*g, "part", F.col("assigned").alias("cluster")).agg(
+            *[F.sum(c).alias(c) for c in cols], F.count(F.lit(1)).alias("members")
+        )
+        return sums.groupBy(*g, "cluster").agg(
+            *[(F.sum(c) / F.sum("members")).alias(f"c_{c}") for c in cols], F.sum("members").alias("members")
         )
 
+    parts = pts.groupBy(*g).agg(F.ceil(F.count("*") / part_rows).alias("parts")).checkpoint()
     # Points are scanned once per iteration: keep them (memory, spilling to disk).
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    pts = pts.join(parts, g).withColumn("part", F.pmod(F.xxhash64(*cols), "parts")).drop("parts").persist(StorageLevel.MEMORY_AND_DISK)
     moving = centres.checkpoint()
     settled = []
     for _ in range(max_iter):
@@ -305,8 +317,9 @@ def per_group_kmeans(
         if remaining == 0:
             break
     centres = moving
-    for part in settled:
-        centres = centres.unionByName(part)
-    final = means(assign_step(centres)).checkpoint()
+    for done in settled:
+        centres = centres.unionByName(done)
+    unsettled = moving.select(*g).distinct().withColumn("moving", F.lit(True))
+    final = means(assign_step(centres)).join(unsettled, g, "left").withColumn("converged", F.col("moving").isNull()).checkpoint()
     pts.unpersist()
-    return final.select(*g, "cluster", *[F.col(f"c_{c}").alias(n) for c, n in zip(cols, CENTRE_NAMES)], "members")
+    return final.select(*g, "cluster", *[F.col(f"c_{c}").alias(n) for c, n in zip(cols, CENTRE_NAMES)], "members", "converged")

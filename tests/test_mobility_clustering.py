@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cellscope.functions.geo import haversine_m
@@ -109,7 +110,20 @@ def test_per_subscriber_kmeans(spark):
         by_sub.setdefault(r.imsi, []).append(r)
     assert set(by_sub) == {42, 43}
     for sub, rows in by_sub.items():
-        assert len(rows) <= 3 and sum(r.members for r in rows) == 60
+        assert len(rows) <= 3 and sum(r.members for r in rows) == 60 and all(r.converged for r in rows)
+
+
+def test_heavy_subscriber_in_parts_gives_the_planted_centres(spark):
+    # Made-up sessions: two tight spots far apart.
+    spots = [(10.0, 70.0, 1.0, 5, -90), (20.0, 80.0, 9.0, 12, -60)]
+    rows = [(7, "2026-05-11", *(x + d / 100 for x in (a, b, c)), q, r) for a, b, c, q, r in spots for d in range(-10, 11)]
+    feats = spark.createDataFrame(rows, "imsi long, partition_date string, end_latitude double, end_longitude double, usage double, last_cqi int, rsrp int")
+    whole, parts = (sorted(clustering.per_group_kmeans(feats, k=2, part_rows=n).drop("cluster").collect()) for n in (1000, 4))
+    for got in (whole, parts):
+        assert [r.members for r in got] == [21, 21] and all(r.converged for r in got)
+        for r, spot in zip(got, spots):
+            assert [r[f"centre_{c}"] for c in ("latitude", "longitude", "usage", "last_cqi", "rsrp")] == pytest.approx(spot)
+    assert not any(r.converged for r in clustering.per_group_kmeans(feats, k=2, max_iter=1, tol=0.0).collect())
 
 
 def test_feature_subset_and_scaling(spark, scratch):
