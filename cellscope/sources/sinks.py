@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 VERSION = "version"
 ATTEMPT = "attempt"
 TOMBSTONE = "_deleted"
+# Batches of a stream per generation of its table.
+GENERATION = 50
 
 
 def append_partitioned(
@@ -169,6 +171,38 @@ def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
     return data.join(scopes.select(VERSION, ATTEMPT), [VERSION, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
+def _generation(spark: SparkSession, root: str) -> int | None:
+    """The latest complete generation of a table that a stream keeps."""
+    try:
+        return spark.read.schema("generation long").parquet(f"{root}/_generations").agg(F.max("generation")).first()[0]
+    except AnalysisException:  # nothing written yet
+        return None
+
+
+def upsert_batch(df: DataFrame, root: str, batch: int, schema, scope_cols: Sequence[str], scope: DataFrame | None = None, every: int = GENERATION) -> None:
+    """Write a stream's batch into a versioned table whose readers list a bounded number of folders.
+
+    The table is kept in generations of ``every`` batches. The first batch of a
+    generation copies the current rows into it, so readers need the latest one
+    only. Older generations are left for the table's owner to remove. A
+    repeated batch counts once.
+    """
+    spark, now = df.sparkSession, batch // every
+    last = _generation(spark, root)
+    if last is None or last < now:
+        if last is not None:
+            current = read_current(spark, f"{root}/generation={last}", schema, scope_cols)
+            if TOMBSTONE in schema.fieldNames():
+                current = current.withColumn(TOMBSTONE, F.lit(False))
+            write_version(current, f"{root}/generation={now}", batch - 1, None, scope_cols)
+        spark.createDataFrame([(now,)], "generation long").write.mode("append").parquet(f"{root}/_generations")
+    write_version(df, f"{root}/generation={now}", batch, scope, scope_cols)
+
+
+def read_upserted(spark: SparkSession, root: str, schema, scope_cols: Sequence[str]) -> DataFrame:
+    """Current rows of a table written by :func:`upsert_batch`."""
+    return read_current(spark, f"{root}/generation={_generation(spark, root)}", schema, scope_cols)
+
 
 def read_written(spark: SparkSession, root: str, schema, version: int, attempt: str) -> DataFrame:
     """The rows one write put into a versioned table (what a run published)."""

@@ -5,8 +5,9 @@ schema, keeps its progress (and aggregation state) in a checkpoint folder,
 and upserts its results into a versioned table (see
 :mod:`cellscope.sources.sinks`): micro-batch ``n`` writes version ``n``; a
 retried batch writes another attempt of the same version, which counts once,
-so a restart neither loses nor double-counts rows. The current result is read back with
-:func:`cellscope.sources.sinks.read_current`.
+so a restart neither loses nor double-counts rows. Tables are copied into a new
+generation of folders every so many batches, so a read lists a bounded number of
+them (see :func:`cellscope.sources.sinks.upsert_batch`).
 
 Aggregating streams keep no watermark by default, because late rows (hours
 late, or delivered in a later partition) must still count in their own slot
@@ -90,13 +91,13 @@ def roaming_slot_stream(events: DataFrame, table: str, checkpoint: str, watermar
         rows = roam.with_rates(batch).select(
             "plmn_operator", "slot15", *roam.COUNT_COLUMNS, *roam.RATE_COLUMNS
         )
-        sinks.write_version(rows, table, batch_id, None, ["plmn_operator", "slot15"])
+        sinks.upsert_batch(rows, table, batch_id, SLOT_KPI_SCHEMA, ["plmn_operator", "slot15"])
 
     return _run(counts, upsert, checkpoint, available_now=available_now)
 
 
 def current_slot_kpis(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_current(spark, table, SLOT_KPI_SCHEMA, ["plmn_operator", "slot15"])
+    return sinks.read_upserted(spark, table, SLOT_KPI_SCHEMA, ["plmn_operator", "slot15"])
 
 
 # ---------------------------------------------------------------------------
@@ -118,13 +119,13 @@ def cell_throughput_stream(counters: DataFrame, table: str, checkpoint: str, qci
         rows = batch.select(*cell_ops.THROUGHPUT_KEYS, kbps.alias("ipthruavg_kbps")).withColumn(
             sinks.TOMBSTONE, ~F.coalesce(F.col("ipthruavg_kbps") > 0, F.lit(False))
         )
-        sinks.write_version(rows, table, batch_id, None, cell_ops.THROUGHPUT_KEYS)
+        sinks.upsert_batch(rows, table, batch_id, THROUGHPUT_SCHEMA, cell_ops.THROUGHPUT_KEYS)
 
     return _run(sums, upsert, checkpoint, available_now=available_now)
 
 
 def current_cell_throughput(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_current(spark, table, THROUGHPUT_SCHEMA, cell_ops.THROUGHPUT_KEYS)
+    return sinks.read_upserted(spark, table, THROUGHPUT_SCHEMA, cell_ops.THROUGHPUT_KEYS)
 
 
 # ---------------------------------------------------------------------------
@@ -149,13 +150,13 @@ def session_usage_stream(sessions: DataFrame, registry: DataFrame, circle_regist
         rows = batch.select(
             "imsi", "total_usage_bytes", F.col("circle").alias("circle_lsr"), F.col("partition_date").alias("day")
         )
-        sinks.write_version(rows, table, batch_id, None, ["imsi", "circle_lsr", "day"])
+        sinks.upsert_batch(rows, table, batch_id, schemas.DEVICE_USAGE, ["imsi", "circle_lsr", "day"])
 
     return _run(sums, upsert, checkpoint, available_now=available_now)
 
 
 def current_device_usage(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_current(spark, table, schemas.DEVICE_USAGE, ["imsi", "circle_lsr", "day"])
+    return sinks.read_upserted(spark, table, schemas.DEVICE_USAGE, ["imsi", "circle_lsr", "day"])
 
 
 # ---------------------------------------------------------------------------
@@ -198,7 +199,7 @@ class AlertStream:
     alert table, scoped by slot). A slot is evaluated once the stream's
     latest event time has passed its end; a later batch touching it
     evaluates it again from every event landed so far. :meth:`close` treats
-    the input as complete and evaluates the slots still open.
+    the input as complete and evaluates the slots still open, and no others.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_attempts: int = 50):
@@ -244,8 +245,10 @@ class AlertStream:
         self._evaluate(due, version)
 
     def close(self, version: int) -> None:
-        """Evaluate every touched slot as closed (the input is complete). ``version`` must be odd."""
-        self._evaluate(self._read("slots", SLOT_LOG_SCHEMA).select("eval").distinct(), version)
+        """Evaluate the slots that no batch has closed yet (the input is complete). ``version`` must be odd."""
+        now = self._read("progress", PROGRESS_SCHEMA).agg(F.max("max_t")).first()[0]
+        still_open = F.col("eval") + roam.SLOT_SECONDS > F.lit(now if now is not None else -(2**62))
+        self._evaluate(self._read("slots", SLOT_LOG_SCHEMA).where(still_open).select("eval").distinct(), version)
 
     def current(self) -> DataFrame:
         return sinks.read_current(self.spark, f"{self.root}/alerts", ALERT_SCHEMA, ["slot15"])

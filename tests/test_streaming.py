@@ -82,3 +82,16 @@ def test_throughput_and_usage_streams_equal_batch(spark, sf0001, scratch):
                               os.path.join(scratch, "u_ckpt"))
     expected = usage.device_usage(f.radio_sessions, f.iot_registry, f.circle_registry, None)
     assert _bag(jobs.current_device_usage(spark, os.path.join(scratch, "u"))) == _bag(expected)
+
+
+def test_table_of_many_batches_keeps_one_generation_to_read(spark, scratch):
+    from cellscope.sources import sinks
+
+    schema = schemas.DEVICE_USAGE
+    keys = ["imsi", "circle_lsr", "day"]
+    for batch in [*range(6), 4, 5]:  # the last two are repeated
+        rows = spark.createDataFrame([(batch % 4, batch, "AA", "2026-05-11")], schema)
+        sinks.upsert_batch(rows, scratch, batch, schema, keys, every=2)
+    got = sinks.read_upserted(spark, scratch, schema, keys)
+    assert sorted((r.imsi, r.total_usage_bytes) for r in got.collect()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
+    assert all("generation=2" in f for f in got.inputFiles() if "_scope" not in f)
