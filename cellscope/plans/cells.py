@@ -543,3 +543,23 @@ FROM tpp t JOIN dec d ON t.ne_name = d.ne_name AND t.cnum = d.cnum
  AND (d.valid_to IS NULL OR replace(t.partition_date, '-', '') < d.valid_to)
 """
 )
+
+SILENT_CELLS_SQL = (
+    "WITH"
+    + DECODED_CTE
+    + """,
+d AS (
+  SELECT r.circle_code, strftime(strptime(snapshot_date, '%Y%m%d'), '%Y-%m-%d') AS day, end_cell_id, ne_name, cnum
+  FROM dec JOIN circle_registry r ON substring(ecgi, 4, 3) = r.mnc WHERE end_cell_id IS NOT NULL
+),
+a AS (
+  SELECT partition_date AS day, end_cell_id FROM radio_sessions
+  UNION SELECT partition_date, end_cell_id FROM hourly_sessions
+  UNION SELECT d.day, d.end_cell_id FROM d JOIN cell_counters c ON c.partition_date = d.day AND c.ne_name = d.ne_name AND c.cnum = d.cnum
+),
+c AS (SELECT circle_code, day, end_cell_id, coalesce(list_sort(list(DISTINCT ne_name) FILTER (WHERE ne_name IS NOT NULL)), []) AS ne_names FROM d GROUP BY ALL),
+held AS (SELECT c.circle_code, c.day, c.end_cell_id FROM c JOIN a USING (day, end_cell_id))
+SELECT *, (SELECT max(h.day) FROM held h WHERE h.circle_code = c.circle_code AND h.end_cell_id = c.end_cell_id AND h.day < c.day) AS last_active_day
+FROM c ANTI JOIN a USING (day, end_cell_id)
+"""
+)

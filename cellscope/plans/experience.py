@@ -505,3 +505,53 @@ NETWORK_BAD_EXPERIENCE_PCT_SQL = (
     + NETWORK_EXPERIENCE_SUMMARY_SQL
     + ") summ"
 )
+
+_BAD_VOICE = "TRY_CAST(string_split(misc1, ';')[5] AS DOUBLE)"
+
+
+def _tag_columns(tag: str) -> str:
+    """Six sums and three shares of one tag."""
+    pairs = [("hsi", "total_rrc_duration", "CASE WHEN slow THEN total_rrc_duration END", "hsi"),
+             ("coverage", "total_rrc_duration_rsrp", "bad_rsrp_rrc_duration_rsrp", "cv"),
+             ("voice", "voice_duration", "voice_any_condition_duration", "voice")]
+    whole = {n: f"coalesce(sum({x}) FILTER (WHERE env = '{tag}'), 0)" for n, x, _, _ in pairs}
+    bad = {n: f"coalesce(sum({x}) FILTER (WHERE env = '{tag}'), 0)" for n, _, x, _ in pairs}
+    sums = [f"CAST({whole[n]} AS BIGINT) AS {tag}_{n}_sec, CAST({bad[n]} AS {'DOUBLE' if n == 'voice' else 'BIGINT'}) AS {tag}_bad_{n}_sec" for n in whole]
+    return ", ".join([*sums, *[f"{_pct(bad[n], whole[n])} AS {tag}_bad_{short}_pct" for n, _, _, short in pairs]])
+
+
+_TAG_ROLLUP = _rollup_sql("cs", "circle, ").replace(_ENV_CASE, "env_tag").split("WHERE environment")[0] + "GROUP BY ALL"
+
+IN_OUT_EXPERIENCE_PCT_SQL = (
+    _NETWORK_WITH
+    + rf""",
+cs AS (
+  SELECT ns.*, CASE WHEN environment IN ('indoor', 'outdoor stationary') THEN 'in' ELSE 'out' END AS env_tag
+  FROM ns JOIN cohort c ON regexp_full_match(trim(c.imsi), '[0-9]+') AND ns.imsi = TRY_CAST(trim(c.imsi) AS BIGINT)
+),
+r AS ({_TAG_ROLLUP}),
+fl AS (SELECT r.*, coalesce(ipthruavg_kbps < 2048, false) AS slow FROM r LEFT JOIN nct USING (circle, partition_date, hour, end_cell_id))
+SELECT circle, partition_date, imsi, {_tag_columns('in')}, {_tag_columns('out')}
+FROM fl GROUP BY circle, partition_date, imsi
+"""
+)
+
+CELL_EXPERIENCE_IMPACT_SQL = (
+    _NETWORK_WITH
+    + f""",
+x AS (
+  SELECT *, coalesce(tot_duration, 0) AS t, coalesce(rsrp_data_poor_duration, 0) AS p, coalesce({_BAD_VOICE}, 0.0) AS v,
+         (circle, partition_date, hour, end_cell_id) IN
+           (SELECT (circle, partition_date, hour, end_cell_id) FROM nct WHERE ipthruavg_kbps < 1024) AS slow
+  FROM ns WHERE end_cell_id IS NOT NULL
+),
+c AS (
+  SELECT circle, partition_date, end_cell_id, count(DISTINCT imsi) AS subscribers,
+         count(DISTINCT imsi) FILTER (WHERE (slow AND t > 0) OR p > 0 OR v > 0) AS harmed,
+         CAST(sum(t) AS BIGINT) AS hsi_sec, CAST(coalesce(sum(t) FILTER (WHERE slow), 0) AS BIGINT) AS slow_sec,
+         CAST(sum(p) AS BIGINT) AS poor_sec, sum(v) AS bad_voice_sec
+  FROM x GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY circle, partition_date ORDER BY harmed DESC, end_cell_id) AS INTEGER) AS impact_rank FROM c
+"""
+)

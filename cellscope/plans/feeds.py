@@ -12,19 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.sources.stores import Stores
 from cellscope.sources.tables import read_table
 
 
 class Feeds:
-    """The input feeds of one data folder, read lazily with declared schemas."""
+    """The input feeds of one data folder, or of other stores, read lazily with declared schemas."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | Stores):
         self.spark = spark
         self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if isinstance(self.data_dir, Stores):
+            return self.data_dir.read(self.spark, name)
         return read_table(self.spark, self.data_dir, name)
 
 

@@ -339,3 +339,28 @@ SELECT l.partition_date, l.end_cell_id, l.hour, l.sessions, l.subscribers, l.vol
 FROM ld l LEFT JOIN bb ON bb.snapshot_date = replace(l.partition_date, '-', '') AND bb.end_cell_id = l.end_cell_id
 """
 )
+
+SUBSCRIBER_JOURNEYS_SQL = """
+WITH s AS (
+  SELECT DISTINCT session_id, imsi, circle, start_time, end_cell_id, strftime(start_time, '%Y-%m-%d') AS day,
+         CASE WHEN end_latitude BETWEEN -90 AND 90 AND end_longitude BETWEEN -180 AND 180 AND NOT (end_latitude = 0 AND end_longitude = 0)
+              THEN {'lat': radians(end_latitude), 'lon': radians(end_longitude)} END AS p
+  FROM radio_sessions WHERE imsi IS NOT NULL
+),
+w AS (
+  SELECT *, lag(circle) OVER o AS c0 FROM s WINDOW o AS (PARTITION BY imsi, day ORDER BY start_time, session_id)
+),
+cells AS (
+  SELECT imsi, day, count(*) FILTER (WHERE end_cell_id <> e0) AS n FROM (
+    SELECT *, lag(end_cell_id) OVER (PARTITION BY imsi, day ORDER BY start_time, session_id) AS e0 FROM s WHERE end_cell_id IS NOT NULL)
+  GROUP BY ALL
+),
+way AS (
+  SELECT imsi, day, sum(2 * 6372800.0 * asin(sqrt(least(1.0, pow(sin((p.lat - q.lat) / 2), 2) + cos(p.lat) * cos(q.lat) * pow(sin((p.lon - q.lon) / 2), 2))))) AS m
+  FROM (SELECT *, lag(p) OVER (PARTITION BY imsi, day ORDER BY start_time, session_id) AS q FROM s WHERE p IS NOT NULL) WHERE q IS NOT NULL
+  GROUP BY ALL
+)
+SELECT imsi, day, count(*) AS sessions, arg_min(circle, (start_time, session_id)) AS first_circle, arg_max(circle, (start_time, session_id)) AS last_circle,
+       count(*) FILTER (WHERE circle <> c0) AS circle_changes, coalesce(any_value(cells.n), 0) AS cell_changes, coalesce(any_value(way.m), 0.0) AS distance_m
+FROM w LEFT JOIN cells USING (imsi, day) LEFT JOIN way USING (imsi, day) GROUP BY imsi, day
+"""

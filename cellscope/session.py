@@ -71,7 +71,7 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def table_dir(spark: SparkSession, name: str, source: str) -> str:
+def table_dir(spark: SparkSession, name: str, source: object) -> str:
     """Default location of a table derived from the feeds in ``source``.
 
     Tables of different feed folders live apart (keyed by a hash of the
@@ -79,7 +79,7 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     """
     import hashlib
 
-    return output_dir(spark, name, hashlib.sha1(source.encode()).hexdigest()[:16])
+    return output_dir(spark, name, hashlib.sha1(str(source).encode()).hexdigest()[:16])
 
 
 def output_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:

@@ -36,9 +36,16 @@ def read_partitioned(spark: SparkSession, root: str, schema, fmt: str = "parquet
     return spark.read.schema(schema).option("basePath", root).format(fmt).load(root)
 
 
-def read_csv_text(spark: SparkSession, path: str, schema=None) -> DataFrame:
+# How CSV files tell NULL from empty text and keep quotes and outer spaces, for readers and writers alike.
+CSV_OPTIONS = {
+    "header": "true", "nullValue": "\\N", "emptyValue": "", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def read_csv_text(spark: SparkSession, path: str, schema=None, **options: str) -> DataFrame:
     """Read a delivered CSV file with its header and every column as text."""
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.option("header", True).option("inferSchema", False).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -105,11 +112,11 @@ def normalise_inventory_headers(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(renames)
 
 
-def dated_snapshot_scan(spark: SparkSession, template: str, day: str) -> DataFrame:
+def dated_snapshot_scan(spark: SparkSession, template: str, day: str, **options: str) -> DataFrame:
     """Read the inventory CSV whose file name carries the day as ``yyyyMMdd``.
 
     ``template`` holds a ``{yyyymmdd}`` placeholder, for example
     ``/landing/inventory/cells_{yyyymmdd}.csv``.
     """
     path = template.format(yyyymmdd=day.replace("-", ""))
-    return normalise_inventory_headers(read_csv_text(spark, path))
+    return normalise_inventory_headers(read_csv_text(spark, path, **options))

@@ -76,3 +76,17 @@ def test_journeys_across_hours(spark):
     assert tuple(got[0])[:7] == (1, DAY, 6, "AA", "AA", 2, 2)
     assert got[0].distance_m == pytest.approx(3 * degree)
     assert tuple(got[1]) == (1, NEXT, 1, "BB", "BB", 0, 0, 0.0)
+
+
+def test_reports_match_sql_at_sf001(spark, sf001):
+    from sqlcheck import diff
+
+    from cellscope.plans import cells as cell_jobs
+    from cellscope.plans import experience as experience_jobs
+    from cellscope.plans import network as network_jobs
+
+    for fn, sql in [(cell_jobs.silent_cells, cell_jobs.SILENT_CELLS_SQL),
+                    (experience_jobs.in_out_experience_pct, experience_jobs.IN_OUT_EXPERIENCE_PCT_SQL),
+                    (experience_jobs.cell_experience_impact, experience_jobs.CELL_EXPERIENCE_IMPACT_SQL),
+                    (network_jobs.subscriber_journeys, network_jobs.SUBSCRIBER_JOURNEYS_SQL)]:
+        assert diff(fn(spark, sf001), sql, sf001) is None, fn.__name__
