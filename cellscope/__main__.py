@@ -15,7 +15,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["usage", "roaming", "cells", "experience", "network", "clustering", "streams", "daily"]
+MODULES = ["usage", "roaming", "cells", "experience", "network", "clustering", "streams", "daily", "warehouse"]
 
 
 def jobs() -> dict:
