@@ -110,7 +110,7 @@ def near(group: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[tuple
             else:
                 yield from descend(level - 1, i[keep], j[keep])
 
-    top = np.flatnonzero(levels[-1][3][1] > 1)  # nodes of one member have no pairs
+    top = np.flatnonzero(np.unique(group, return_counts=True)[1] > 1)  # one top node per group; groups of one have no pairs
     yield from descend(len(levels) - 1, top, top)
 
 

@@ -40,6 +40,23 @@ def test_links_find_every_near_pair_of_a_dense_cluster():
     assert found == wanted
 
 
+def test_links_find_every_near_pair_in_groups_of_mixed_sizes():
+    rng = random.Random(7)
+    rows = []
+    for group, size in enumerate((2, 300, 1, 17, 2)):
+        centre, values = rng.getrandbits(64), set()
+        while len(values) < size:
+            values.add(centre ^ sum(1 << b for b in rng.sample(range(64), rng.choice([0, 1]))) ^ (rng.getrandbits(64) if len(values) > 40 else 0))
+        rows += [(group, v) for v in values]
+    groups, values = np.array([g for g, _ in rows]), np.array([v for _, v in rows], np.uint64)
+    order = np.lexsort((simhash.gray_rank(values), groups))
+    groups, values = groups[order], values[order]
+    found = {(int(i), int(j)) for a, b in simhash.near(groups, values, 2) for i, j in zip(a, b)}
+    pairs = itertools.combinations(range(len(values)), 2)
+    wanted = {(i, j) for i, j in pairs if groups[i] == groups[j] and (int(values[i]) ^ int(values[j])).bit_count() <= 2}
+    assert found == wanted and {int(groups[i]) for i, _ in wanted} == {0, 1, 3, 4}
+
+
 def test_components_of_a_chain_a_star_and_nothing(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, 500 + i) for i in range(1, 40)] + [(7, 7), (3, 900)]
     random.Random(0).shuffle(edges)
