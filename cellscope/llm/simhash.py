@@ -170,8 +170,10 @@ def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
 def near_groups(documents: DataFrame, size: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """Fingerprint and group of every document.
 
-    Takes ``doc_id, text``; returns ``doc_id, text_id, print, component_id``, the
-    last being the smallest ``doc_id`` of the group. Texts without words have
+    Takes ``doc_id, text``; returns ``doc_id, text_id, print, root, component_id``.
+    ``root`` is the smallest fingerprint of the group and tells groups apart;
+    ``component_id`` is its smallest ``doc_id``, which groups share where documents
+    share an id or have none. Texts without words have
     fingerprint 0 and are linked like any other. A NULL ``doc_id`` belongs to a
     group but never names one, unless the group has no other. Repeated rows stay.
     """
@@ -180,9 +182,9 @@ def near_groups(documents: DataFrame, size: int = SHINGLE, distance: int = DISTA
     roots = connected_components(near_links(distinct, distance))
     linked = roots.join(distinct, F.col("node") == F.col("print")).select("node", "root", "first")
     least = linked.groupBy("root").agg(F.min("first").alias("least"))
-    named = linked.join(least, "root").select(F.col("node").alias("print"), "least")
-    groups = distinct.join(named, "print", "left").select("print", F.coalesce("least", "first").alias("component_id"))
-    return prints.join(groups, "print").select("doc_id", "text_id", "print", "component_id")
+    named = linked.join(least, "root").select(F.col("node").alias("print"), "root", "least")
+    groups = distinct.join(named, "print", "left").select("print", F.coalesce("root", "print").alias("root"), F.coalesce("least", "first").alias("component_id"))
+    return prints.join(groups, "print").select("doc_id", "text_id", "print", "root", "component_id")
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:

@@ -37,10 +37,13 @@ def quality_model_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Documents without an id, or with the same id, are told apart by their text.
+    """
     groups = simhash.near_groups(docs)
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_id")).alias("f")).select("f.*")
-    return _keep(docs, first).dropDuplicates(["doc_id"])
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_id")).alias("f")).select("f.*")
+    return _keep(docs, first).dropDuplicates(["doc_id", "text"])
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import odd_rows as plain
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellscope.llm import packing, quality_model, simhash, token_files, toxicity
 from cellscope.llm.components import connected_components
 
@@ -29,6 +30,14 @@ def test_near_groups_match_all_pairs(corpus):
     assert len(rows) == corpus.count()
 
 
+def test_near_duplicate_stage_keeps_different_texts_without_or_with_the_same_id(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (plain.prose(rng, 60) for _ in range(5))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (None, c), (1, d), (1, e), (1, e), (2, d)], "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicate_stage(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("None", a), ("None", b), ("None", c), ("1", d), ("1", e)])
+
+
 def test_links_find_every_near_pair_of_a_dense_cluster():
     rng = random.Random(2)
     centre = rng.getrandbits(64)
