@@ -11,7 +11,10 @@ Operators take and return DataFrames and keep every row they are given:
 * ``simhash`` - groups of near-identical documents;
 * ``quality_model`` - a small neural quality classifier;
 * ``packing`` - length buckets and token-budget batches;
-* ``token_files`` - token ids in Arrow files with random access.
+* ``token_files`` - token ids in Arrow files with random access;
+* ``repeated_text`` - long passages that occur more than once, removed;
+* ``periodic_runs`` - the same few words again and again, found and collapsed;
+* ``search`` - the best documents for each query by the words they share.
 
-``jobs`` applies them to the tables of a folder.
+Each module ends with a job over the tables of a folder.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import zlib
@@ -97,3 +98,7 @@ def components(prints: list[int], distance: int) -> list[int]:
 
 def crc(data: bytes) -> int:
     return zlib.crc32(data)
+
+
+def sha(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
