@@ -13,8 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +85,24 @@ def silhouette(predictions: DataFrame, col: str = "vec") -> float | None:
     return float(ev.evaluate(predictions))
 
 
+def standardised(features: DataFrame) -> DataFrame:
+    """``features`` with mean 0 and deviation 1 in every column; a constant column becomes 0.
+
+    Sums are exact decimals, so the result is the same to the last digit
+    however the rows are partitioned.
+    """
+    exact = "decimal(38, 15)"
+    x = {c: F.col(c).cast("double") for c in FEATURES}
+    n, *sums = features.agg(F.count("*"), *[F.sum(v.cast(exact)) for v in x.values()]).first()
+    means = {c: float(total) / n if n else 0.0 for c, total in zip(FEATURES, sums)}
+    squares = features.agg(*[F.sum(F.pow(x[c] - F.lit(means[c]), 2).cast(exact)) for c in FEATURES], *[F.min(v) == F.max(v) for v in x.values()]).first()
+    scaled = {}
+    for c, square, constant in zip(FEATURES, squares, squares[len(FEATURES) :]):
+        deviation = 0.0 if constant or n < 2 else (float(square) / (n - 1)) ** 0.5
+        scaled[c] = (x[c] - F.lit(means[c])) / F.lit(deviation) if deviation else F.lit(0.0)
+    return features.withColumns(scaled)
+
+
 def cluster_sessions(
     features: DataFrame,
     k: int = K,
@@ -106,12 +123,7 @@ def cluster_sessions(
     unknown = [c for c in used if c not in FEATURES]
     if unknown:
         raise ValueError(f"unknown features: {unknown}")
-    df = assemble(features, FEATURES, "raw_vec")
-    if scale:
-        scaler = StandardScaler(inputCol="raw_vec", outputCol="scaled", withMean=True, withStd=True).fit(df)
-        arr = vector_to_array("scaled")
-        df = scaler.transform(df).withColumns({c: arr[i] for i, c in enumerate(FEATURES)})
-    df = assemble(df.drop("raw_vec", "scaled"), used, "vec")
+    df = assemble(standardised(features) if scale else features, used, "vec")
     # The seeding samples rows by partition and position, so the same rows must
     # lie the same way for the same seed to give the same clusters. Fitting scans
     # the rows once per iteration: keep them in memory.

@@ -1,11 +1,13 @@
 """IoT device data consumption.
 
 The daily job sums upload and download bytes per registered device and
-serving circle. Sessions are aggregated per (imsi, circle) *before* meeting
-the registry: a device listed ``n`` times contributes ``n`` times its sum, so
-``sum over pairs = n * sum over sessions`` and the join runs on one row per
-device instead of one per session. Partial (map-side) aggregation also keeps a
-single very busy device from loading one task.
+serving circle. While the registry is small enough to be sent to every task,
+sessions of other subscribers are dropped where they are read. The others are
+aggregated per (imsi, circle) *before* meeting the registry: a device listed
+``n`` times contributes ``n`` times its sum, so ``sum over pairs = n * sum over
+sessions`` and the join runs on one row per device instead of one per session.
+Partial (map-side) aggregation also keeps a single very busy device from loading
+one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ VOLUMES = ["s1_u_upload_data_volume", "s1_u_download_data_volume"]
 MIB = float(2**20)
 GIB = float(2**30)
 
+# Registry rows up to which the device ids (8 bytes each) are broadcast.
+BROADCAST_DEVICES = 4_000_000
+
 # Upper edges (MiB) of the usage histogram buckets (lo, hi]; the last bucket is open.
 HISTOGRAM_EDGES_MB = [0, 1, 2, 3, 4, 5]
 
@@ -70,8 +75,10 @@ def device_usage(
     """
     s = sessions if day is None else sessions.where(F.col("partition_date") == F.lit(day))
     s = usable_sessions(select_circles(s, circle_registry, circles))
-    per_device = s.groupBy("imsi", "circle", "partition_date").agg(F.sum(session_bytes()).alias("bytes"))
     devices = registry_devices(registry, dedupe)
+    if registry.count() <= BROADCAST_DEVICES:
+        s = s.join(F.broadcast(devices.select("imsi")), "imsi", "left_semi")
+    per_device = s.groupBy("imsi", "circle", "partition_date").agg(F.sum(session_bytes()).alias("bytes"))
     return per_device.join(devices, "imsi").select(
         "imsi",
         (F.col("bytes") * F.col("listings")).alias("total_usage_bytes"),

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from cellscope.functions import cells as fc
 from cellscope.operators import cells as ops
-from cellscope.plans.feeds import Feeds, largest_circle, latest_day, latest_snapshot_day
+from cellscope.operators import names
+from cellscope.operators.experience import cohort_sessions
+from cellscope.plans.feeds import Feeds, circle_slug, largest_circle, latest_day, latest_snapshot_day
 from cellscope.session import shared_dir, table_dir
 from cellscope.sources import sinks
 from cellscope.sources.tables import inventory_snapshot
@@ -137,16 +139,28 @@ def data_voice_cell_throughput(spark: SparkSession, data_dir: str, qcis: Sequenc
 
 
 def hour_slice_throughput(
-    spark: SparkSession, data_dir: str, circle: str | None = None, day: str | None = None, hour: str | None = None
+    spark: SparkSession, data_dir: str, circle: str | None = None, day: str | None = None, hour: str = "11", sessions_table: str | None = None
 ) -> DataFrame:
-    """Cell throughput of one hour (default: the hour with most cell-hours, ties to the earliest)."""
+    """Cell throughput of one hour; the cohort's sessions of the same circle, day and hour go to a second table.
+
+    The second table is versioned: a re-run replaces the hour's sessions. Read it
+    with :func:`cohort_hour_sessions`.
+    """
     f = Feeds(spark, data_dir)
     circle, day = _circle_day(f, circle, day, day_from="counters")
-    tp = ops.cell_throughput(f.cell_counters, f.cell_inventory, f.circle_registry, circle, day)
-    if hour is None:
-        row = tp.groupBy("hour").count().orderBy(F.col("count").desc(), F.col("hour")).first()
-        hour = row["hour"] if row is not None else "00"
-    return tp.where(F.col("hour") == F.lit(hour))
+    sessions = cohort_sessions(f.hourly_sessions, f.cohort, circle_slug(f.circle_registry, circle), day).where(F.col("hour") == hour)
+    slice_key = spark.createDataFrame([(circle, day, hour)], "circle_code string, partition_date string, hour string")
+    table = sessions_table or table_dir(spark, "cohort_hour_sessions", data_dir)
+    sinks.write_version(sessions.withColumn("circle_code", F.lit(circle)), table, sinks.new_version(), slice_key, slice_key.columns)
+    return ops.cell_throughput(f.cell_counters, f.cell_inventory, f.circle_registry, circle, day).where(F.col("hour") == hour)
+
+
+def cohort_hour_sessions(spark: SparkSession, data_dir: str, sessions_table: str | None = None) -> DataFrame:
+    """The cohort's sessions of every hour that :func:`hour_slice_throughput` was run for, with ``circle_code``."""
+    f = Feeds(spark, data_dir)
+    schema = cohort_sessions(f.hourly_sessions, f.cohort, "", "").withColumn("circle_code", F.lit("")).schema
+    table = sessions_table or table_dir(spark, "cohort_hour_sessions", data_dir)
+    return sinks.read_current(spark, table, schema, ["circle_code", "partition_date", "hour"])
 
 
 def low_throughput_cell_hours(
@@ -189,6 +203,13 @@ def counter_inventory_match(spark: SparkSession, data_dir: str, day: str | None
     return ops.counter_match(tp, dims)
 
 
+def counter_name_repair(spark: SparkSession, data_dir: str, max_edits: int = names.MAX_EDITS) -> DataFrame:
+    """The inventory cell meant by each counter name that matches none, per day, so that its throughput is not lost."""
+    f = Feeds(spark, data_dir)
+    dims = ops.all_circle_dimensions(f.cell_inventory, f.circle_registry, None)
+    return names.counter_name_repair(f.cell_counters, dims, max_edits)
+
+
 def silent_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of every circle and snapshot that carried no session and sent no counters that day."""
     f = Feeds(spark, data_dir)
@@ -420,10 +441,7 @@ CELL_THROUGHPUT_SQL = _CT_WITH + "SELECT * FROM ct"
 
 HOUR_SLICE_THROUGHPUT_SQL = (
     _CT_WITH
-    + """,
-ph AS (SELECT hour FROM ct GROUP BY hour ORDER BY count(*) DESC, hour LIMIT 1)
-SELECT * FROM ct WHERE hour = (SELECT hour FROM ph)
-"""
+    + "SELECT * FROM ct WHERE hour = '11'"
 )
 
 LOW_THROUGHPUT_CELL_HOURS_SQL = (
@@ -435,6 +453,29 @@ FROM ct WHERE ipthruavg_kbps < 2024
 """
 )
 
+COUNTER_NAME_REPAIR_SQL = (
+    "WITH"
+    + DECODED_CTE
+    + """,
+names AS (SELECT partition_date AS day, ne_name, cnum, count(*) AS counter_rows FROM cell_counters WHERE cnum IS NOT NULL GROUP BY ALL),
+cells AS (
+  SELECT DISTINCT substr(d.snapshot_date, 1, 4) || '-' || substr(d.snapshot_date, 5, 2) || '-' || substr(d.snapshot_date, 7, 2) AS day, d.ne_name, d.cnum
+  FROM dec d JOIN circle_registry r ON substring(d.ecgi, 4, 3) = r.mnc WHERE d.ne_name IS NOT NULL AND d.cnum IS NOT NULL
+),
+lost AS (SELECT * FROM names n WHERE NOT EXISTS (SELECT 1 FROM cells c WHERE (c.day, c.ne_name, c.cnum) = (n.day, n.ne_name, n.cnum))),
+free AS (SELECT * FROM cells c WHERE NOT EXISTS (SELECT 1 FROM names n WHERE (c.day, c.ne_name, c.cnum) = (n.day, n.ne_name, n.cnum))),
+near AS (
+  SELECT l.day, l.ne_name, l.cnum, f.ne_name AS other, levenshtein(lower(trim(l.ne_name)), lower(trim(f.ne_name))) AS edits
+  FROM lost l JOIN free f ON l.day = f.day AND l.cnum = f.cnum
+),
+best AS (SELECT *, min(edits) OVER (PARTITION BY day, ne_name, cnum) AS least FROM near WHERE edits <= 2),
+found AS (SELECT day, ne_name, cnum, least, list_sort(list(other)) AS candidates FROM best WHERE edits = least GROUP BY ALL)
+SELECT l.day, l.ne_name, l.cnum, l.counter_rows, CAST(f.least AS INT) AS edits, coalesce(f.candidates, []) AS candidates,
+       CASE WHEN len(f.candidates) = 1 THEN f.candidates[1] END AS proposal
+FROM lost l LEFT JOIN found f ON (l.day, l.ne_name, l.cnum) = (f.day, f.ne_name, f.cnum)
+"""
+)
+
 _ALL_CIRCLES = """,
 pday AS (SELECT max(partition_date) AS day FROM cell_counters),
 adim AS (

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators import cells as cell_ops
-from cellscope.operators import mobility, network
+from cellscope.operators import mobility, network, sessions
 from cellscope.plans.cells import DECODED_CTE
 from cellscope.plans.feeds import Feeds, latest_day
 from cellscope.session import table_dir
@@ -81,6 +81,18 @@ def cell_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.cell_session_load(f.radio_sessions, bands)
 
 
+def cell_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions open at the same moment on each cell in each hour, to see which cells need capacity."""
+    return sessions.cell_peak_load(Feeds(spark, data_dir).radio_sessions)
+
+
+def session_throughput(spark: SparkSession, data_dir: str, qcis: Sequence[str] = ("QCI9",)) -> DataFrame:
+    """The serving cell's downlink throughput while each radio session lasted, from the 15-minute counters."""
+    f = Feeds(spark, data_dir)
+    dims = cell_ops.all_circle_dimensions(f.cell_inventory, f.circle_registry, None)
+    return sessions.session_throughput(f.radio_sessions, sessions.period_rates(f.cell_counters, dims, qcis))
+
+
 def circle_day_sessions(
     spark: SparkSession, data_dir: str, day: str | None = None, circles: Iterable[str] | None = None
 ) -> DataFrame:
@@ -364,3 +376,41 @@ SELECT imsi, day, count(*) AS sessions, arg_min(circle, (start_time, session_id)
        count(*) FILTER (WHERE circle <> c0) AS circle_changes, coalesce(any_value(cells.n), 0) AS cell_changes, coalesce(any_value(way.m), 0.0) AS distance_m
 FROM w LEFT JOIN cells USING (imsi, day) LEFT JOIN way USING (imsi, day) GROUP BY imsi, day
 """
+
+CELL_PEAK_LOAD_SQL = """
+WITH s AS (SELECT DISTINCT session_id, end_cell_id, start_time AS a, end_time AS b FROM radio_sessions WHERE end_cell_id IS NOT NULL AND end_time > start_time),
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start FROM s),
+p AS (SELECT end_cell_id, hour_start, greatest(a, hour_start) AS a, least(b, hour_start + INTERVAL 1 HOUR) AS b FROM h),
+moments AS (SELECT DISTINCT end_cell_id, hour_start, a AS moment FROM p),
+counted AS (
+  SELECT m.end_cell_id, m.hour_start, m.moment, count(*) AS n
+  FROM moments m JOIN p ON m.end_cell_id = p.end_cell_id AND m.hour_start = p.hour_start AND p.a <= m.moment AND m.moment < p.b GROUP BY ALL
+),
+peaks AS (SELECT DISTINCT ON (end_cell_id, hour_start) * FROM counted ORDER BY end_cell_id, hour_start, n DESC, moment)
+SELECT end_cell_id, hour_start, k.n AS peak_sessions, k.moment AS peak_at, o.us / 1e6 AS open_s
+FROM peaks k JOIN (SELECT end_cell_id, hour_start, sum(epoch_us(b) - epoch_us(a)) AS us FROM p GROUP BY ALL) o USING (end_cell_id, hour_start)
+"""
+
+SESSION_THROUGHPUT_SQL = (
+    "WITH"
+    + DECODED_CTE
+    + """,
+cells AS (
+  SELECT DISTINCT substr(d.snapshot_date, 1, 4) || '-' || substr(d.snapshot_date, 5, 2) || '-' || substr(d.snapshot_date, 7, 2) AS partition_date,
+         d.ne_name, d.cnum, d.end_cell_id
+  FROM dec d JOIN circle_registry r ON substring(d.ecgi, 4, 3) = r.mnc WHERE d.end_cell_id IS NOT NULL
+),
+rates AS (
+  SELECT end_cell_id, epoch(CAST(event_time AS TIMESTAMP)) AS t, sum(ipthruthpvodlbyte_kbytes) / nullif(sum(ipthruthpdltime_ms), 0) * 8000 AS kbps
+  FROM cell_counters JOIN cells USING (partition_date, ne_name, cnum)
+  WHERE qci = 'QCI9' AND regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') GROUP BY ALL HAVING kbps > 0
+),
+s AS (SELECT DISTINCT ON (session_id) session_id, imsi, end_cell_id, epoch(start_time) AS a, epoch(end_time) AS b FROM radio_sessions),
+shared AS (
+  SELECT session_id, kbps, least(b, t + 900) - greatest(a, t) AS sec FROM s JOIN rates USING (end_cell_id) WHERE a < t + 900 AND t < b AND a < b
+)
+SELECT s.session_id, s.imsi, s.end_cell_id, coalesce(sum(sec), 0.0) AS covered_s, sum(kbps * sec) / sum(sec) AS throughput_kbps,
+       coalesce(sum(sec) FILTER (kbps < 1024), 0.0) AS slow_s
+FROM s LEFT JOIN shared USING (session_id) GROUP BY ALL
+"""
+)

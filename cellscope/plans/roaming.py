@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.time import date_of_seconds
+from cellscope.functions.time import DAY_SECONDS, date_of_seconds
 from cellscope.operators import roaming as ops
 from cellscope.plans.feeds import Feeds
 from cellscope.session import table_dir
@@ -18,11 +18,23 @@ from cellscope.sources import sinks
 
 
 def latest_slot(events: DataFrame) -> int:
-    """Epoch seconds of the latest slot with a usable event."""
-    t = ops.usable_events(events).agg(F.max("t")).first()[0]
-    if t is None:
+    """Epoch seconds of the latest slot with a usable event.
+
+    Looks at the latest two daily partitions, and at earlier ones only while they
+    could hold a later event: by a fast clock, events reach into the day after
+    their partition, but no further.
+    """
+    days = sorted((r[0] for r in events.select("partition_date").distinct().collect()), reverse=True)
+    latest = None
+    for at in range(0, len(days), 2):
+        seen = days[at : at + 2]
+        found = ops.usable_events(events, seen).agg(F.max("t")).first()[0]
+        latest = max((t for t in (latest, found) if t is not None), default=None)
+        if latest is not None and latest >= ops.slot_epoch(f"{seen[-1]} 00:00:00") + DAY_SECONDS:
+            break
+    if latest is None:
         raise ValueError("no usable roaming events")
-    return int(t - t % ops.SLOT_SECONDS)
+    return int(latest - latest % ops.SLOT_SECONDS)
 
 
 def roaming_slot_kpis(

@@ -51,3 +51,7 @@ def hourly(spark, rows):
 
 def counters(spark, rows):
     return frame(spark, schemas.CELL_COUNTERS, rows)
+
+
+def cohort(spark, ids):
+    return frame(spark, schemas.COHORT, [{"imsi": i} for i in ids])
