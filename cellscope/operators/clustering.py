@@ -57,8 +57,12 @@ def assemble(df: DataFrame, cols: Sequence[str] = FEATURES, out: str = "vec") ->
 
 
 def fit_kmeans(features: DataFrame, k: int = K, seed: int = 1, col: str = "vec") -> KMeansModel:
-    """k-means with Euclidean distance and Spark's defaults otherwise (k-means|| init)."""
-    return KMeans(k=k, seed=seed, featuresCol=col, predictionCol="prediction").fit(features)
+    """k-means with Euclidean distance and Spark's defaults otherwise (k-means|| init).
+
+    Rows are assigned one by one, because assignment in blocks fails where the
+    points allow fewer than ``k`` centres.
+    """
+    return KMeans(k=k, seed=seed, featuresCol=col, predictionCol="prediction", solver="row").fit(features)
 
 
 def centres_frame(spark, model: KMeansModel, used: Sequence[str] = FEATURES) -> DataFrame:
