@@ -2,8 +2,11 @@
 
 Documents of similar length share a bucket and are padded to its longest one.
 The bucket boundaries are chosen by dynamic programming over the histogram of all
-lengths, so no other choice of as many buckets pads less. Inside a bucket, a batch
-holds as many documents as fit the token budget at the padded length.
+exact lengths, so no other choice of as many buckets pads less. Inside a bucket, a
+batch holds as many documents as fit the token budget at the padded length.
+
+The histogram is small: ``n`` different lengths take ``n * n / 2`` tokens at least, so a
+corpus of a million million tokens has under 1.5 million of them.
 """
 
 from __future__ import annotations
@@ -15,14 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.common import number_rows, read, stored
 
 BUCKETS, TOKEN_BUDGET = 16, 65_536
-# Lengths up to EXACT stand for themselves in the histogram, longer ones in steps of STEP.
-EXACT, STEP = 256, 1.01
 
 # How the vocabulary's rank files split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,37 +53,43 @@ def count_tokens(documents: DataFrame, rank_file: str) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_id long, n_tokens long")
 
 
-def length_class(length) -> Column:
-    """Ascending class of a length: a few thousand classes at most, whatever the longest document."""
-    steps = F.ceil(F.log(F.greatest(length, F.lit(EXACT)) / EXACT) / float(np.log(STEP)))
-    return F.when(length <= EXACT, length).otherwise(EXACT + steps)
-
-
 def best_buckets(counts: np.ndarray, tokens: np.ndarray, longest: np.ndarray, buckets: int) -> list[int]:
     """Last class of each bucket for the least padding with at most ``buckets`` buckets.
 
     Classes ascend; they have ``counts`` documents with ``tokens`` tokens in all,
-    the longest having ``longest``. ``cost[j]`` is the least padding of classes 0 to j.
+    the longest having ``longest``. ``cost[j]`` is the least padding of the first ``j`` classes.
+    A bucket from class ``i`` to ``j`` pads to ``longest[j]``, so as a function of that
+    length every ``i`` is a line, and the lowest lines so far form a hull that is
+    walked through once per bucket.
     """
     size = len(counts)
-    n, t = np.concatenate(([0], np.cumsum(counts))), np.concatenate(([0], np.cumsum(tokens)))
-    cost = np.full(size + 1, np.inf)
-    cost[0] = 0
+    n, t = ([0, *np.cumsum(x).tolist()] for x in (counts, tokens))
+    cost: list[int | None] = [0] + [None] * size
     cuts = []
     for _ in range(min(buckets, size)):
-        new, cut = cost.copy(), np.full(size + 1, -1)
-        for j in range(1, size + 1):
-            padded = cost[:j] + (n[j] - n[:j]) * longest[j - 1] - (t[j] - t[:j])
-            i = int(np.argmin(padded))
-            if padded[i] < new[j]:
-                new[j], cut[j] = padded[i], i
+        new, cut = list(cost), [-1] * (size + 1)
+        hull: list[tuple[int, int, int]] = []  # height at length 0, documents before, first class
+        at = 0
+        for j, length in enumerate(longest.tolist(), 1):
+            if cost[j - 1] is not None:
+                h, d = cost[j - 1] + t[j - 1], n[j - 1]
+                while len(hull) > 1 and (h - hull[-2][0]) * (hull[-1][1] - hull[-2][1]) <= (hull[-1][0] - hull[-2][0]) * (d - hull[-2][1]):
+                    hull.pop()
+                hull.append((h, d, j - 1))
+                at = min(at, len(hull) - 1)
+            while at + 1 < len(hull) and hull[at + 1][0] - hull[at + 1][1] * length <= hull[at][0] - hull[at][1] * length:
+                at += 1
+            if hull:
+                padding = hull[at][0] + (n[j] - hull[at][1]) * length - t[j]
+                if new[j] is None or padding < new[j]:
+                    new[j], cut[j] = padding, hull[at][2]
         cost = new
         cuts.append(cut)
     ends, j = [], size
     for cut in reversed(cuts):
         if j and cut[j] >= 0:  # else one bucket fewer does as well
             ends.append(j - 1)
-            j = int(cut[j])
+            j = cut[j]
     return ends[::-1]
 
 
@@ -93,20 +100,19 @@ def pack(lengths: DataFrame, key: str = "doc_id", ties: tuple[str, ...] = (), bu
     beyond the budget is a batch of its own and stays whole. Batches are numbered from
     0 in each bucket and only its last one may be smaller. Rows enter batches in
     hashed order of ``key``; NULL keys count as a key. An empty table stays empty.
+    Other columns stay, but columns that already have one of the new names are replaced.
     """
-    lengths = lengths.withColumn("_class", length_class(F.col("n_tokens")).cast("int"))
-    histogram = lengths.groupBy("_class").agg(F.count("*").alias("n"), F.sum("n_tokens").alias("t"), F.max("n_tokens").alias("longest"))
-    rows = sorted(tuple(r) for r in histogram.collect())
-    spark = lengths.sparkSession
-    classes, counts, tokens, longest = np.array(rows, np.int64).reshape(-1, 4).T
-    ends = best_buckets(counts, tokens, longest, buckets)
-    bucket = np.searchsorted(ends, np.arange(len(rows)))
-    table = [(int(c), int(b), int(longest[ends[b]])) for c, b in zip(classes, bucket)]
-    chosen = spark.createDataFrame(table, "_class int, bucket int, padded_length long")
-    placed = number_rows(lengths.join(F.broadcast(chosen), "_class").drop("_class"), key, ties, within=["bucket"])
+    lengths = lengths.drop("bucket", "padded_length", "batch", "slot")
+    histogram = sorted(tuple(r) for r in lengths.groupBy("n_tokens").agg(F.count("*")).collect())
+    length, counts = np.array(histogram, np.int64).reshape(-1, 2).T
+    longest = length[best_buckets(counts, counts * length, length, buckets)].tolist()
+    ends = F.array(*[F.lit(n).cast("long") for n in longest]).cast("array<long>")
+    bucket = F.size(F.filter(ends, lambda end: end < F.col("n_tokens")))
+    lengths = lengths.withColumn("bucket", bucket).withColumn("padded_length", F.get(ends, F.col("bucket")))
+    placed = number_rows(lengths, key, ties, within=["bucket"], out="_row")
     size = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))), F.lit(1))
-    slot = F.pmod("row", size)
-    return placed.withColumns({"batch": ((F.col("row") - slot) / size).cast("long"), "slot": slot.cast("int")}).drop("row")
+    slot = F.pmod("_row", size)
+    return placed.withColumns({"batch": ((F.col("_row") - slot) / size).cast("long"), "slot": slot.cast("int")}).drop("_row")
 
 
 def pack_documents(documents: DataFrame, rank_file: str) -> DataFrame:

@@ -136,6 +136,31 @@ def test_buckets_pad_least(spark):
         assert len(ends) <= buckets and ends[-1] == size - 1 and padding(ends) == least
 
 
+def test_exact_lengths_beyond_a_few_hundred_tokens_pad_least(spark):
+    rows = [(i, 1000 + i % 11) for i in range(11_000)] + [(20_000 + i, 7) for i in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, n_tokens long").withColumn("slot", F.lit("x")).withColumn("bucket", F.lit("x"))
+    packed = packing.pack(df, buckets=2)
+    padding = packed.agg(F.sum(F.col("padded_length") - F.col("n_tokens"))).first()[0]
+    lengths = sorted(n for _, n in rows)
+    least = min(sum((max(p) * len(p) - sum(p)) for p in ([n for n in lengths if n <= c], [n for n in lengths if n > c]) if p) for c in set(lengths))
+    assert padding == least
+    assert packed.count() == len(rows) and set(packed.columns) == {"doc_id", "n_tokens", "bucket", "padded_length", "batch", "slot"}
+
+
+def test_buckets_pad_least_over_many_lengths():
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        size, buckets = int(rng.integers(1, 60)), int(rng.integers(1, 7))
+        lengths, counts = np.sort(rng.choice(5000, size, replace=False)), rng.integers(1, 90, size)
+        cost = np.r_[0.0, np.full(size, np.inf)]  # plain dynamic program over all cuts
+        for _ in range(buckets):
+            cost = np.array([0.0] + [min(cost[j], min(cost[i] + int((counts[i:j] * (lengths[j - 1] - lengths[i:j])).sum()) for i in range(j))) for j in range(1, size + 1)])
+        ends = packing.best_buckets(counts, counts * lengths, lengths, buckets)
+        starts = [0, *(e + 1 for e in ends)]
+        padding = sum(int((counts[a : e + 1] * (lengths[e] - lengths[a : e + 1])).sum()) for a, e in zip(starts, ends))
+        assert len(ends) <= buckets and ends[-1] == size - 1 and padding == cost[-1]
+
+
 def test_batches_hold_the_budget_and_every_document(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([0, 5, 5, 5, 40, 300])) for i in range(3000)] + [(None, 7), (None, 7), (1, 100_000)]
