@@ -148,3 +148,49 @@ def test_every_planted_notice_is_found(spark, sf001):
     planted = docs.where(F.lower("text").rlike("licensed under|under the mit license")).select("doc_id").distinct()
     found = licenses.license_notices(spark, sf001).select("doc_id").distinct()
     assert found.exceptAll(planted).count() == 0 and planted.exceptAll(found).count() == 0
+
+
+def test_licences_of_texts_that_share_an_id_or_have_none(spark):
+    # Made-up files with well-known licence lines.
+    rows = [
+        (None, "x Released under the MIT License"), (None, "y Licensed under the ISC License"), (1, "Licensed under CC0 1.0 Universal"),
+        (1, "// SPDX-License-Identifier: MIT\ncode"), (1, "// SPDX-License-Identifier: MIT\ncode"), (2, "SPDX-License-Identifier: AGPL-3.0-or-later"),
+        (3, "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+        (4, "spdx license identifier"), (5, "mit"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.license) for r in licenses.find_licenses(docs, licenses.notice_table(spark)).collect()), key=repr)
+    assert got == sorted([(None, "MIT"), (None, "ISC"), (1, "CC0-1.0"), (1, "MIT"), (2, "AGPL-3.0-or-later"), (3, "AGPL-3.0")], key=repr)
+    assert licenses.find_licenses(docs.limit(0), licenses.notice_table(spark)).count() == 0
+    assert licenses.find_licenses(docs, licenses.notice_table(spark).limit(0)).count() == 0
+
+
+def test_licences_match_comparing_every_window(spark):
+    import random
+
+    rng = random.Random(6)
+    notices = [n for n in licenses.NOTICES if len(plain.split(plain.lower(n[1]), plain.PUNCTUATION)) >= 12]
+    notices = [n for n in notices if n[0] != "GPL-2.0"]  # differs from version 3 in its last word, and the better match stays
+    rows = []
+    for i in range(120):
+        words = rng.choice(notices)[1].split()
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(len(words))] = rng.choice(["xx", "yy zz"])
+        rows.append((i, " ".join([plain.prose(rng, rng.randint(0, 30)), *words, plain.prose(rng, rng.randint(0, 30))])))
+    rows.append((500, plain.prose(rng, 20_000) + " " + notices[0][1]))  # a very long text
+
+    def shingles(text):
+        words = plain.split(plain.lower(text), plain.PUNCTUATION)
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    wanted = set()
+    for i, text in rows:
+        held = shingles(text)
+        for _, notice in notices:
+            own = set(shingles(notice))
+            hits = [j for j, s in enumerate(held) if s in own]
+            # All shingles of the notice that lie within its length count together.
+            if any(len({held[k] for k in hits if j <= k < j + len(own)}) >= 0.8 * len(own) for j in hits):
+                wanted.add((i, notice))
+    got = {(r.doc_id, r.notice) for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(notices, "license string, notice string")).collect()}
+    assert wanted and got == wanted
