@@ -150,6 +150,7 @@ def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     for width in widths(length):
         named = name_places(looked_at, length, width)
         shared = named.groupBy("bucket", "core").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        shared = stored(shared, "shared-buckets")  # a join of stored tables can be split where one bucket is large
         named = stored(named.join(shared, ["bucket", "core"], "left_semi"), "shared-places")
         alike = named.groupBy("bucket", "core", "wide").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
         alike = stored(alike, "surroundings")
@@ -157,7 +158,7 @@ def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         found = repeated if found is None else found.unionAll(repeated)
         if width > 1:
             # One span for all with the same surroundings stands for them against the others of its bucket.
-            differing = alike.groupBy("bucket", "core").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+            differing = stored(alike.groupBy("bucket", "core").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "mixed-buckets")
             left = alike.join(differing, ["bucket", "core"], "left_semi").select("one.row", F.struct("one.first", "one.last", F.col("core").alias("bucket")).alias("p"))
             places = left.groupBy("row").agg(F.collect_list("p").alias("places"))
             looked_at = texts.select("row", "text").join(places.hint("shuffle_hash"), "row")
