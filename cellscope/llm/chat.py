@@ -120,12 +120,13 @@ def digests(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, newline, text, newline of every turn;
     ``loss_sha256`` all text under the loss mask, with nothing between.
     """
-    turns = F.array_join(F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    formatted = formatted.withColumn("_read", read_turns(F.col("formatted")))
+    turns = F.array_join(F.transform("_read", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     trained = F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescape(s.text))
     out = formatted.select("*", turns.alias("_turns"), F.array_join(trained, "").alias("_loss"))
     return out.select(
         "conv_id",
-        "n_turns",
+        F.size("_read").cast("long").alias("n_turns"),
         F.sha2("_turns", 256).alias("turns_sha256"),
         F.length("_loss").cast("long").alias("loss_chars"),
         F.sha2("_loss", 256).alias("loss_sha256"),

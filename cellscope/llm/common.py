@@ -68,11 +68,6 @@ def shingle_token(parts: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(len(parts)), *parts)
 
 
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast for a table of thin rows whose counted size allows it; else Spark shuffles it."""
-    return F.broadcast(df) if rows <= limit else df
-
-
 def number_rows(
     df: DataFrame, key: str, ties: Sequence[str] = (), within: Sequence[str] = (), out: str = "row", buckets: int = 1024
 ) -> DataFrame:

@@ -11,12 +11,17 @@ bound), and the words there are compared one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.common import PUNCTUATION, ascii_lower, broadcast_if_small, read, shingle_rows, shingle_token, stored, words
+from cellscope.llm.common import PUNCTUATION, ascii_lower, read, shingle_rows, shingle_token, stored, words
 
 WINDOW, SHINGLE = 10, 5
+# Rows of window shingles (hashes and numbers) up to which they are broadcast.
+BROADCAST_ROWS = 2_000_000
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -49,14 +54,22 @@ def find_windows(docs: DataFrame, windows: DataFrame, shingle: int = SHINGLE) ->
     if not sizes:
         return docs.limit(0).select("*", F.lit(0).alias("start"), F.lit(0).alias("length"), F.array().cast(windows.schema["items"].dataType).alias("items"))
     known = tokens.select("token").distinct()
-    known = broadcast_if_small(known, n := tokens.count())
+    n = tokens.count()
+    known = F.broadcast(known) if n <= BROADCAST_ROWS else known
     common = shingle_rows(docs.select("w"), "w", sizes).join(known, "token").groupBy("token").agg(F.count("*").alias("n"))
     ranked = tokens.join(common, "token")  # a window with an unseen shingle occurs nowhere
     rarest = ranked.groupBy("window", "items").agg(
         F.count("*").alias("seen"), F.min(F.struct("n", "token", "offset")).alias("rarest")
     ).where(F.col("seen") == F.greatest(F.size("window") - shingle, F.lit(0)) + 1)
     prefix = stored(rarest.select("window", "items", "rarest.token", "rarest.offset"), "window-prefixes")
-    candidates = shingle_rows(docs, "w", sizes).join(broadcast_if_small(prefix, n), "token")
+    if n <= BROADCAST_ROWS:
+        candidates = shingle_rows(docs, "w", sizes).join(F.broadcast(prefix), "token")
+    else:  # the join shuffles one row per word: send those without the documents' words, and fetch these for the candidates
+        keys = [c for c in docs.columns if c != "w"]
+        places = shingle_rows(docs, "w", sizes).select(*keys, "pos", "token").join(prefix, "token")
+        places = places.withColumnsRenamed({c: f"_{c}" for c in keys})
+        same_row = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+        candidates = docs.dropDuplicates(keys).join(places, same_row)
     start, length = F.col("pos") - F.col("offset"), F.size("window")
     same = (start >= 0) & (F.slice("w", F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
     return candidates.where(same).select(*docs.columns, start.alias("start"), length.alias("length"), "items")

@@ -142,6 +142,8 @@ def judge(documents: DataFrame, labels: DataFrame, alpha: float = ALPHA, delta:
     """
     measured = stored(with_steps(measure(documents)).withColumn("base_failed", base_failed()), "quality-measures")
     holdout = measured.where(~F.col("base_failed")).join(labels.select("doc_id", "quality"), "doc_id")
+    # Copies are no independent trials: every text counts once, as good if any of its labels says so.
+    holdout = holdout.groupBy("stratum", "text_id", *MEASURES).agg(F.max("quality").alias("quality"))
     cutoffs = choose_cutoffs(holdout, alpha, delta).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
     judged = measured.join(F.broadcast(cutoffs), "stratum", "left")
     failed = [F.when(F.col(m) > F.try_element_at("cutoffs", F.lit(m)), F.lit(m)) for m in MEASURES]

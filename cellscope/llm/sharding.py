@@ -59,13 +59,14 @@ def shard_rows(df: DataFrame, shards: int, key: str, ties: tuple[str, ...] = (),
     The same rows, seed and shard count give the same result however the table
     is partitioned. ``key`` should identify rows; rows that share it are told
     apart by ``ties``, and rows equal in both are interchangeable. NULL keys
-    are a key like any other. An empty table stays empty.
+    are a key like any other. An empty table stays empty. Columns of ``df`` that are
+    already named ``shard`` or ``slot`` are replaced, all others stay.
     """
     rows = df.count()
-    place = permute(F.col("row"), rows, seed)
-    out = number_rows(df, key, ties).withColumn("_place", place)
+    place = permute(F.col("_row"), rows, seed)
+    out = number_rows(df, key, ties, out="_row").withColumn("_place", place)
     shard = F.pmod("_place", F.lit(shards).cast("long"))
-    return out.withColumns({"shard": shard.cast("int"), "slot": ((F.col("_place") - shard) / shards).cast("long")}).drop("row", "_place")
+    return out.withColumns({"shard": shard.cast("int"), "slot": ((F.col("_place") - shard) / shards).cast("long")}).drop("_row", "_place")
 
 
 def shuffled_shards(spark, data_dir: str, shards: int = 24) -> DataFrame:

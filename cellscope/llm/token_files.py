@@ -88,8 +88,13 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def arrow_uri(path: str) -> str:
+    """The name under which Arrow knows a folder that Hadoop calls ``s3a://`` or ``s3n://``; others keep theirs."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 class SequenceWriter:
@@ -164,7 +169,9 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, target: str, length:
             files.move(own + ending, name + ending)
         yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([f"{target}/part-{part:06d}"]), pa.array([total])], ["part", "path", "n_ids"])
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # How a text begins splits the rows of an id that very many share; the order stays that of id and text.
+    ranges = documents.select("doc_id", "text").repartitionByRange("doc_id", F.substring("text", 1, 64))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(run, "part long, path string, n_ids long")
 
 

@@ -195,6 +195,11 @@ def test_token_files_round_trip(spark, corpus, scratch):
     assert ids.tolist() == stream[64:128].tolist() and mask.all()
 
 
+def test_arrow_finds_folders_named_for_hadoop():
+    assert token_files.arrow_uri("s3a://bucket/a/s3a://b") == "s3://bucket/a/s3a://b"
+    assert token_files.arrow_uri("file:///tmp/x") == "file:///tmp/x" and token_files.arrow_uri("/tmp/s3a://") == "/tmp/s3a://"
+
+
 @pytest.mark.skipif(not VOCABULARY, reason="TOKENIZER_DIR names no vocabularies")
 def test_odd_white_space_is_encoded_as_a_whole_text(spark):
     from tokenizers import Tokenizer

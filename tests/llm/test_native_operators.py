@@ -103,6 +103,24 @@ def test_shards_are_even_gapless_and_independent_of_partitioning(corpus):
     assert sharding.shard_rows(rows.limit(0), 7, "doc_id", ("t",)).count() == 0
 
 
+def test_shards_keep_other_columns(spark):
+    df = spark.range(40).select("id", (F.col("id") * 2).alias("row"), F.lit("x").alias("slot"))
+    got = sharding.shard_rows(df, 3, "id").collect()
+    assert all(r.row == 2 * r.id for r in got) and sorted(r.slot for r in got if r.shard == 1) == list(range(13))
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    # Made-up texts: too few different good ones to prove a cutoff, though there are many copies.
+    import random
+
+    rng = random.Random(1)
+    good = [plain.prose(rng, 80) for _ in range(20)] * 100
+    bad = [plain.prose(rng, 80).replace(" ", "### ") for _ in range(100)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(good + bad)], "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") < len(good)).cast("int").alias("quality"))
+    assert quality_rules.judge(docs, labels).where("kept").count() == len(good) + len(bad)
+
+
 def test_row_numbers_within_groups(spark):
     df = spark.range(1000).select((F.col("id") % 3 == 0).alias("g"), "id")
     got = {}
@@ -111,7 +129,9 @@ def test_row_numbers_within_groups(spark):
     assert all(sorted(v) == list(range(len(v))) for v in got.values())
 
 
-def test_contamination_matches_plain_python(spark, corpus):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_contamination_matches_plain_python(spark, corpus, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     texts = [t for _, t, _ in plain.documents()]
     long, items = texts[20].split(), [(1, " ".join(texts[20].split()[3:30]).upper()), (2, texts[21]), (3, None), (4, "  "), (5, "x")]
     items += [(6, " ".join(long[5:17])), (6, texts[21]), (7, "naïve ÉTÉ"), (None, "one word one"), (8, "nothing like it anywhere in these documents at all ever")]
