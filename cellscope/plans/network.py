@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators import cells as cell_ops
-from cellscope.operators import mobility, network, sessions
+from cellscope.operators import mobility, network, places, sessions
 from cellscope.plans.cells import DECODED_CTE
 from cellscope.plans.feeds import Feeds, latest_day
 from cellscope.session import table_dir
@@ -93,6 +93,13 @@ def session_throughput(spark: SparkSession, data_dir: str, qcis: Sequence[str] =
     return sessions.session_throughput(f.radio_sessions, sessions.period_rates(f.cell_counters, dims, qcis))
 
 
+def subscriber_places(
+    spark: SparkSession, data_dir: str, radius: float = places.RADIUS_M, min_sessions: int = places.MIN_SESSIONS
+) -> DataFrame:
+    """The places where each subscriber keeps staying, from where their sessions end."""
+    return places.subscriber_places(Feeds(spark, data_dir).radio_sessions, radius, min_sessions)
+
+
 def circle_day_sessions(
     spark: SparkSession, data_dir: str, day: str | None = None, circles: Iterable[str] | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.time import DAY_SECONDS, date_of_seconds
+from cellscope.operators import levels
 from cellscope.operators import roaming as ops
 from cellscope.plans.feeds import Feeds
 from cellscope.session import table_dir
@@ -62,6 +63,11 @@ def roaming_alerts_gap_filled(spark: SparkSession, data_dir: str, current_slot=N
     return ops.alerts_gap_filled(events, slot, min_attempts=min_attempts)
 
 
+def roaming_level_changes(spark: SparkSession, data_dir: str, min_gain: float = levels.MIN_GAIN) -> DataFrame:
+    """When a partner's failure rate or share of traffic changed lastingly, slow declines included."""
+    return levels.level_changes(Feeds(spark, data_dir).roaming_lu_events, min_gain)
+
+
 def roaming_alerts_backfill(
     spark: SparkSession,
     data_dir: str,
