@@ -139,13 +139,18 @@ def cell_movement_flows(sessions: DataFrame) -> DataFrame:
 
     A move is a session in another cell than the same subscriber's session before
     it on that day; sessions without a subscriber or cell are skipped, and
-    re-delivered copies count once.
+    re-delivered copies count once. Days are worked through hour by hour and the hours
+    then joined end to end, so a subscriber with a large share of all sessions is spread over tasks.
     """
     s = sessions.select("session_id", "imsi", "start_time", "end_cell_id").where(F.col("imsi").isNotNull() & F.col("end_cell_id").isNotNull()).distinct()
-    w = Window.partitionBy("imsi", "day").orderBy("start_time", "session_id")
-    steps = s.withColumn("day", utc_day("start_time")).select(
-        "day", "imsi", F.lag("end_cell_id").over(w).alias("from_cell"), F.col("end_cell_id").alias("to_cell"),
-        (F.unix_micros("start_time") - F.unix_micros(F.lag("start_time").over(w))).alias("gap_us"),
+    stop = F.struct("start_time", "session_id", F.col("end_cell_id").alias("cell"))
+    s = s.select("imsi", utc_day("start_time").alias("day"), utc_hour("start_time").alias("hour"), stop.alias("stop"))
+    inside = s.select("day", "imsi", F.lag("stop").over(Window.partitionBy("imsi", "day", "hour").orderBy("stop")).alias("a"), F.col("stop").alias("b"))
+    hours = s.groupBy("imsi", "day", "hour").agg(F.min("stop").alias("b"), F.max("stop").alias("last"))
+    between = hours.select("day", "imsi", F.lag("last").over(Window.partitionBy("imsi", "day").orderBy("hour")).alias("a"), "b")
+    steps = inside.unionByName(between).select(
+        "day", "imsi", F.col("a.cell").alias("from_cell"), F.col("b.cell").alias("to_cell"),
+        (F.unix_micros("b.start_time") - F.unix_micros("a.start_time")).alias("gap_us"),
     )
     # Per subscriber first, so that counting subscribers needs no second copy of the moves.
     own = steps.where(F.col("from_cell") != F.col("to_cell")).groupBy("day", "from_cell", "to_cell", "imsi").agg(F.count("*").alias("n"), F.sum("gap_us").alias("gap_us"))

@@ -121,4 +121,4 @@ def test_daily_run_is_idempotent(spark, sf0001, scratch):
 
     first = sorted((r.step, r.rows) for r in daily_network_run(spark, sf0001, out_dir=f"{scratch}/daily").collect())
     again = sorted((r.step, r.rows) for r in daily_network_run(spark, sf0001, out_dir=f"{scratch}/daily").collect())
-    assert first == again and all(n >= 0 for _, n in first)
+    assert first == again and len(first) > 4 and all(n > 0 for _, n in first)
