@@ -119,7 +119,7 @@ def test_held_out_accuracy_on_the_tables(data_root, spark):
     assert quality.where("predicted = quality").count() >= 0.95 * quality.count()
     # Some labels are wrong by design, so no score can match all of them.
     toxic = toxicity.toxicity_scores(spark, folder).join(labels, "doc_id").where("held_out")
-    assert toxic.where("predicted = toxic").count() >= 0.92 * toxic.count()
+    assert toxic.where("predicted = toxic").count() >= 0.97 * toxic.count()
 
 
 def test_buckets_pad_least(spark):
