@@ -2,9 +2,9 @@
 
 An *expression* is how a word begins, up to ``OPENING`` letters in any script, so the
 inflected forms of a word count together. Scripts written without spaces give
-every pair of letters instead. Each class's model discounts its own counts, and what the
-discount frees goes to a backoff that both share: in how many different texts of
-either class an expression was seen. Where the texts show no clear lean to one
+every letter with the one after it instead. Each class's model discounts its own
+counts, and what the discount frees goes to a backoff that both share: in how many
+different texts of either class an expression was seen. Where the texts show no clear lean to one
 class, both models use that backoff alone, so rare expressions stay neutral. A
 document's evidence is the difference of its two log-likelihoods per expression,
 which labelled documents that the counts have not seen turn into a probability.
@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from cellscope.llm.common import read, stored
 
 OPENING = 5
-LETTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"  # of lower-cased text; digits count as letters
-UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"  # Thai and Lao, Burmese, Khmer, Kana, Han
-EXPRESSION = rf"(?=({UNSPACED}{{2}}|(?<!{LETTER}){LETTER}{{1,{OPENING}}})){LETTER}"
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"  # Thai and Lao, Burmese, Khmer, Kana, Han
+SPACED = rf"[^\x00-\x2F\x3A-\x60\x7B-\x7F{UNSPACED}]"  # other letters of lower-cased text, and digits
+EXPRESSION = rf"(?=([{UNSPACED}]{{1,2}}|{SPACED}{{1,{OPENING}}}))(?:[{UNSPACED}]|{SPACED}++)"
 DISCOUNT = 0.75
 CLEAR_LEAN = 10.83  # likelihood ratio that chance exceeds once in 1,000 expressions (chi-squared, one degree)
 CALIBRATION_ROWS, CALIBRATION_SHARE = 50_000, 0.2
