@@ -95,7 +95,8 @@ def evidence(rows: DataFrame, ratios: DataFrame) -> DataFrame:
     """
     keys = [c for c in rows.columns if c != "text"]
     found = F.posexplode_outer(F.regexp_extract_all(F.lower("text"), F.lit(EXPRESSION), F.lit(1)))
-    pieces = rows.select(*keys, F.xxhash64("text").alias("_text"), found.alias("_pos", "expression"))
+    hashed = rows.withColumn("_text", F.xxhash64("text"))  # before the texts are taken apart, so once per text
+    pieces = hashed.select(*keys, "_text", found.alias("_pos", "expression"))
     mean = F.coalesce(F.sum("ratio"), F.lit(0)) / F.greatest(F.count("expression"), F.lit(1))
     copies = F.count_if(F.coalesce("_pos", F.lit(0)) == 0)
     weighed = pieces.join(ratios, "expression", "left").groupBy(*keys, "_text").agg(mean.alias("evidence"), copies.alias("_copies"))
