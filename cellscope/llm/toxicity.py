op4_toxicity: match expressions by ranges of letters instead of exceptions

Symptom: scoring took 525 CPU seconds per input GB over 0.51 GB (JVM 474, Python 45, GC 4).
Evidence: the stage that takes the documents apart took 206 s of JVM CPU, and profiling its parts showed nearly all of that in the regular expression. Java tests every letter against all ranges of a negated class, and it tried the scripts without spaces first.
Fix: words are matched by a class that lists the ranges of letters, ASCII first, and before the scripts without spaces. It holds the same characters, so expressions and scores stay the same.
Effect: at 0.6 GB of input CPU 791 -> 313 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 6960 -> 1709 s, shuffle 7.08 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 21.96 -> 21.96 GB, longest task 143 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 389 -> 250 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -18,6 +18,7 @@ and shuffles both sides beyond, with equal results.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,8 +32,9 @@ from cellscope.llm.common import read, stored
 
 OPENING = 5
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"  # Thai and Lao, Burmese, Khmer, Kana, Han
-SPACED = rf"[^\x00-\x2F\x3A-\x60\x7B-\x7F{UNSPACED}]"  # other letters of lower-cased text, and digits
-EXPRESSION = rf"(?=([{UNSPACED}]{{1,2}}|{SPACED}{{1,{OPENING}}}))(?:[{UNSPACED}]|{SPACED}++)"
+# Digits and all other letters of lower-cased text. Java matches a list of ranges several times faster than one of exceptions.
+SPACED = rf"[a-z0-9\x80-\u0DFF\u0F00-\u0FFF\u10A0-\u177F\u1800-\u303F\u3100-\u33FF\uA000-{chr(sys.maxunicode)}]"
+EXPRESSION = rf"(?=({SPACED}{{1,{OPENING}}}|[{UNSPACED}]{{1,2}}))(?:{SPACED}++|[{UNSPACED}])"
 DISCOUNT = 0.75
 CLEAR_LEAN = 10.83  # likelihood ratio that chance exceeds once in 1,000 expressions (chi-squared, one degree)
 CALIBRATION_ROWS, CALIBRATION_SHARE = 50_000, 0.2

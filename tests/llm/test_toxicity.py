@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import sys
 from collections import Counter
 
 import pytest
@@ -15,6 +17,21 @@ def openings(text):
     return [word[:5] for word in (text or "").lower().split()]
 
 
+def test_expressions_at_the_edges_of_scripts(spark):
+    unspaced = [range(0x0E00, 0x0F00), range(0x1000, 0x10A0), range(0x1780, 0x1800), range(0x3040, 0x3100), range(0x3400, 0xA000)]
+    edges = [c for r in unspaced for c in (r.start - 1, r.start, r.stop - 1, r.stop)]
+    texts, expected = [], []
+    for c in map(chr, [*range(0x90), *edges, 0xFFFD, 0x10000, 0x1F600, sys.maxunicode]):
+        alone = any(ord(c) in r for r in unspaced)
+        texts.append(c * 6)
+        expected.append([c * 2] * 5 + [c] if alone else [c * 5] if c >= "\x80" or c.isdigit() or c.islower() else [])
+    assert [re.findall(toxicity.EXPRESSION, t) for t in texts] == expected
+    rows = spark.createDataFrame([*enumerate(texts)], "row int, text string")
+    found = rows.select("row", F.regexp_extract_all("text", F.lit(toxicity.EXPRESSION), F.lit(1))).collect()
+    assert [r[1] for r in sorted(found)] == expected
+    assert "[^" not in toxicity.EXPRESSION  # Java tests every letter against all ranges of such a class
+
+
 def test_probabilities_equal_plain_python(spark):
     rng = random.Random(2)
     words = ["да", "нет", "Idiots", "idiotic", "a", "élève", "élèves", "grün", "z9"]
