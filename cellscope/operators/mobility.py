cell_movement_flows: shuffle the sessions once instead of three times

Symptom: over 0.05 GB of sessions the job wrote and read 208 MB of shuffle, about four times its input.
Evidence: the plan scanned the sessions twice and shuffled them three times: to drop copies (28 MB), to order them within an hour (45 MB) and to find the first and last session of each hour (32 MB).
Fix: sessions are dealt out by subscriber and hour once, and both steps read that shuffle. Copies are no longer dropped first: they follow each other in the same cell, so they never make a move. A busy subscriber is still spread over tasks by hour.
Effect: at 1 GB of input CPU 482 -> 417 s, shuffle 2.15 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.15 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 1795 -> 1511 s, shuffle 13.31 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 0.92 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 489 -> 400 s, shuffle 1.91 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -142,7 +142,9 @@ def cell_movement_flows(sessions: DataFrame) -> DataFrame:
     re-delivered copies count once. Days are worked through hour by hour and the hours
     then joined end to end, so a subscriber with a large share of all sessions is spread over tasks.
     """
-    s = sessions.select("session_id", "imsi", "start_time", "end_cell_id").where(F.col("imsi").isNotNull() & F.col("end_cell_id").isNotNull()).distinct()
+    s = sessions.select("session_id", "imsi", "start_time", "end_cell_id").where(F.col("imsi").isNotNull() & F.col("end_cell_id").isNotNull())
+    # One shuffle serves both steps within the hour. Copies of a session follow each other there, in the same cell, so they add no moves.
+    s = s.repartition("imsi", utc_day("start_time"), utc_hour("start_time"))
     stop = F.struct("start_time", "session_id", F.col("end_cell_id").alias("cell"))
     s = s.select("imsi", utc_day("start_time").alias("day"), utc_hour("start_time").alias("hour"), stop.alias("stop"))
     inside = s.select("day", "imsi", F.lag("stop").over(Window.partitionBy("imsi", "day", "hour").orderBy("stop")).alias("a"), F.col("stop").alias("b"))

@@ -84,3 +84,19 @@ def test_moves_between_cells(spark):
             session(5, 1, "08:40", "a"), session(6, 1, "08:50", "b"), session(7, 2, "09:00", "a"), session(8, 2, "09:30", "c"), session(9, None, "09:40", "d")]
     got = {(r.from_cell, r.to_cell): (r.moves, r.subscribers, r.mean_gap_s, round(r.out_share, 3)) for r in mobility.cell_movement_flows(sessions(spark, rows)).collect()}
     assert got == {("a", "b"): (2, 1, 600.0, 0.667), ("b", "a"): (1, 1, 600.0, 1.0), ("a", "c"): (1, 1, 1800.0, 0.333)}
+
+
+def test_moves_with_copies_and_missing_values_from_one_shuffle_of_sessions(spark):
+    def session(i, imsi, time, cell):
+        return dict(session_id=i, imsi=imsi, start_time=time and utc(f"2026-05-11 {time}:00"), end_cell_id=cell, partition_date="2026-05-11", circle="AA")
+
+    # Made-up sessions: equal start times, no id, no start time, and hours without a session between two moves.
+    rows = [session(1, 1, "08:00", "a"), session(2, 1, "08:00", "b"), session(None, 1, "08:00", "c"), session(3, 1, "11:00", "a"),
+            session(4, 2, None, "a"), session(5, 2, None, "b"), session(6, 2, "08:00", "c"), session(7, None, "08:10", "a"), session(8, 2, "08:20", None)]
+    day = "2026-05-11"
+    wanted = {(day, "c", "a", 1, 1, 0.0, 1.0), (day, "a", "b", 1, 1, 0.0, 1.0), (day, "b", "a", 1, 1, 10800.0, 1.0), (None, "a", "b", 1, 1, None, 1.0)}
+    for copies in (1, 3):
+        flows = mobility.cell_movement_flows(sessions(spark, rows * copies).repartition(3))
+        assert {tuple(r) for r in flows.collect()} == wanted
+        plan = flows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "ReusedExchange" in plan and "hashpartitioning(session_id" not in plan
