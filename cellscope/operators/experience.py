@@ -156,27 +156,35 @@ SUMMARY_MEASURES = [
 ]
 
 
-def _hour_set(cond: Column) -> Column:
-    return F.array_sort(F.collect_set(F.when(cond, F.col("hour"))))
+# What makes an hour bad, in SQL.
+BAD_HOURS = {
+    "bad_hsi_1M": "low_1m",
+    "bad_hsi_2M": "low_2m",
+    "bad_coverage": "bad_rsrp_rrc_duration_rsrp > 0",
+    "bad_voice": "voice_any_condition_duration > 0",
+}
+
+
+def _hours(env: str, kind: str) -> Column:
+    """Sorted distinct hours of one environment and kind, from the set of all bad hours."""
+    found = F.filter("bad_hours", lambda h: (h["env"] == env) & h[kind])
+    return F.array_sort(F.array_distinct(F.transform(found, lambda h: h["hour"])))
 
 
 def summary(flagged: DataFrame, group: Sequence[str] = ("partition_date", "imsi")) -> DataFrame:
     """Per subscriber and day, twelve measures per environment plus the dominant environment."""
-    aggs = []
+    # One set for all environments and kinds: a set for each would be shuffled twelve times per subscriber, mostly empty.
+    bad = F.expr(" OR ".join(BAD_HOURS.values())) & F.col("hour").isNotNull()
+    hour = F.struct("env", "hour", *[F.expr(condition).alias(kind) for kind, condition in BAD_HOURS.items()])
+    aggs = [F.collect_set(F.when(bad, hour)).alias("bad_hours")]
     for env in ENV_ORDER:
         here = F.col("env") == env
         for name, src, flag in SUMMARY_MEASURES:
             cond = here if flag is None else here & F.col(flag)
             zero = F.lit(0.0) if src == "voice_any_condition_duration" else F.lit(0).cast("long")
             aggs.append(F.coalesce(F.sum(F.when(cond, F.col(src))), zero).alias(f"{env}_{name}"))
-        aggs += [
-            _hour_set(here & F.col("low_1m")).alias(f"{env}_bad_hsi_1M_hours"),
-            _hour_set(here & F.col("low_2m")).alias(f"{env}_bad_hsi_2M_hours"),
-            _hour_set(here & (F.col("bad_rsrp_rrc_duration_rsrp") > 0)).alias(f"{env}_bad_coverage_hours"),
-            _hour_set(here & (F.col("voice_any_condition_duration") > 0)).alias(f"{env}_bad_voice_hours"),
-        ]
-    out = flagged.groupBy(*group).agg(*aggs)
-    return out.withColumn("dominant_env", dominant_environment())
+    hours = {f"{env}_{kind}_hours": _hours(env, kind) for env in ENV_ORDER for kind in BAD_HOURS}
+    return flagged.groupBy(*group).agg(*aggs).withColumns(hours | {"dominant_env": dominant_environment()}).drop("bad_hours")
 
 
 def dominant_environment() -> Column:

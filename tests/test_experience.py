@@ -46,6 +46,21 @@ def test_summary_flags_and_duplicated_throughput(spark):
     assert r.dominant_env == "IND" and r.circle == "alpha"
 
 
+def test_bad_hours_of_all_kinds_come_from_one_set(spark):
+    other = "999701000256017"
+    rows = [_row(hour="11", misc1="0;0;0;0;7"), _row(hour="10", rsrp_data_poor_duration=5), _row(cell=other, hour="10"), _row(hour="x", env="mobile"),
+            _row(hour=None, rsrp_data_poor_duration=5), _row(hour="09", rsrp_data_poor_duration=-5), _row(imsi=None, hour="12", rsrp_data_poor_duration=5)]
+    tp = _tp(spark, [(DAY, "10", "999701000256016", 1000.0), (DAY, "10", other, 2000.0), (DAY, "11", "999701000256016", 2000.0), (DAY, "x", "999701000256016", 9.0)])
+    df = experience.experience_summary(experience.unpack(hourly(spark, rows * 2).repartition(3)), tp, "alpha")
+    got = {r.imsi: {c: r[c] for c in df.columns if c.endswith("_hours") and r[c]} for r in df.collect()}
+    assert got == {
+        SUB: {"IND_bad_hsi_1M_hours": ["10"], "IND_bad_hsi_2M_hours": ["10", "11"], "IND_bad_coverage_hours": ["10"], "IND_bad_voice_hours": ["11"],
+              "MOB_bad_hsi_1M_hours": ["x"], "MOB_bad_hsi_2M_hours": ["x"]},
+        None: {"IND_bad_coverage_hours": ["12"]},
+    }
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("collect_set(") == 1
+
+
 def test_dominant_environment_tie_is_null(spark):
     rows = [_row(env="indoor", tot=10), _row(env="outdoor stationary", tot=10), _row(env="mobile", tot=3)]
     sessions = experience.unpack(hourly(spark, rows))
